@@ -63,3 +63,10 @@ def contains_any(text: Column, keywords: list[str]) -> Column:
         c = text.contains(kw)
         cond = c if cond is None else (cond | c)
     return cond
+
+
+def zero_pad(number: Column, width: int) -> Column:
+    """An integer written in decimal, left-padded with zeros to ``width``
+    characters; longer values are kept whole, never cut."""
+    text = number.cast("string")
+    return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registro.functions.text import zero_pad
 from registro.functions.dates import is_eight_digit, is_real_day, to_day, year, year_month
 from registro.schemas import KEY
 
@@ -46,8 +47,7 @@ def _set_of(col: Column, name: str, when: Column | None = None) -> Column:
 def division(code: Column) -> Column:
     """Activity division: first two characters of the code written as 7
     digits, zero-padded (NULL for a NULL code)."""
-    text = code.cast("string")
-    return F.substring(F.when(F.length(text) >= 7, text).otherwise(F.lpad(text, 7, "0")), 1, 2)
+    return F.substring(zero_pad(code, 7), 1, 2)
 
 
 def active_stock_by_municipio(sites: DataFrame, municipio: DataFrame) -> DataFrame:
