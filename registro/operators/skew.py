@@ -40,6 +40,7 @@ def salted_join(
     buckets: int = 64,
     min_rows: int = 100_000,
     max_keys: int = 10_000,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` with ``small`` on ``keys``, splitting heavy keys.
 
@@ -47,11 +48,12 @@ def salted_join(
     the site number and check digits); their hash picks the sub-key, so the
     split is deterministic and a retried task rebuilds the same rows.  The
     heavy-key list is broadcast: it has at most ``max_keys`` rows.
-    ``how`` is 'inner' or 'left' (rows of ``large`` are kept).
+    ``how`` is 'inner' or 'left' (rows of ``large`` are kept).  ``hot`` may
+    carry a heavy-key list computed once for several joins.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(heavy_keys(large, keys, min_rows, max_keys))
+    hot = F.broadcast(heavy_keys(large, keys, min_rows, max_keys) if hot is None else hot)
     salted_large = (
         large.join(hot, keys, "left")
         .withColumn(
