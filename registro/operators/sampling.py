@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registro.operators.skew import broadcast_if_small
 from registro.schemas import KEY
 
 _TWO_63 = float(2**63)
@@ -31,10 +32,11 @@ def stratified_site_sample(sites: DataFrame, n: int = 100, seed: int = 17, overs
     sizes = pairs.groupBy("uf").agg(F.approx_count_distinct(F.struct(*KEY), 0.02).alias("_pop"))
     factor = oversample
     while True:
-        cut = sizes.select("uf", F.least(F.lit(1.0), F.lit(factor * n) / F.col("_pop")).alias("_cut"))
-        # One row per state: a small table to broadcast.
+        cut = broadcast_if_small(
+            sizes.select("uf", F.least(F.lit(1.0), F.lit(factor * n) / F.col("_pop")).alias("_cut"))
+        )
         kept = (
-            pairs.join(F.broadcast(cut), pairs["uf"].eqNullSafe(cut["uf"]))
+            pairs.join(cut, pairs["uf"].eqNullSafe(cut["uf"]))
             .drop(cut["uf"])
             .where((F.col("_cut") >= 1.0) | (F.col("_r") < F.col("_cut")))
             .select("uf", *KEY, "_r", "_cut")

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registro.operators.skew import broadcast_if_small
+
 
 def approx_distinct_companies_by_municipio(
     sites: DataFrame, rsd: float = 0.01, exact_below: int = 1_000
@@ -15,14 +17,14 @@ def approx_distinct_companies_by_municipio(
     A HyperLogLog++ sketch per municipality is merged across partitions, so
     only sketches cross the network.  Groups whose estimate is below
     ``exact_below`` are recounted exactly: their distinct (municipality, root)
-    pairs are few by construction.  The small-group list is broadcast; it
-    holds at most one row per municipality code.
+    pairs are few by construction.  The small-group list (one row per such
+    municipality) is broadcast once its size is checked.
     """
     estimates = sites.groupBy("municipio").agg(F.approx_count_distinct("cnpj_basico", rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(F.col("municipio").alias("_m"))
+    small = broadcast_if_small(estimates.where(F.col("_est") < exact_below).select(F.col("municipio").alias("_m")))
     pairs = sites.select("municipio", "cnpj_basico")
     exact = (
-        pairs.join(F.broadcast(small), pairs["municipio"].eqNullSafe(small["_m"]), "left_semi")
+        pairs.join(small, pairs["municipio"].eqNullSafe(small["_m"]), "left_semi")
         .distinct()
         .groupBy(F.col("municipio").alias("_m"))
         .agg(F.count("cnpj_basico").alias("_exact"))

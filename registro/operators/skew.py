@@ -16,6 +16,18 @@ _SALT = "_salt"
 _HOT = "_hot"
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint a broadcast only after checking the table has at most ``max_rows``
+    rows; a larger table is returned as is and joins by shuffle.  Meant for
+    small derived tables (one row per state, per small group), which are
+    checkpointed first so the check does not compute them twice."""
+    from registro.sources.storage import shared_folder
+
+    shared_folder(df.sparkSession)
+    small = df.checkpoint()
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+
+
 def heavy_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int) -> DataFrame:
     """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them
     (the heaviest first).  Counting is partial per partition before the

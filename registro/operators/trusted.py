@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from registro.functions.dates import month, year
 from registro.functions.money import parse_money
-from registro.operators.skew import salted_join
+from registro.operators.skew import heavy_keys, salted_join
 from registro.schemas import ESTABELECIMENTO, KEY, SIMPLES_MEI
 
 COMPANY_COLUMNS = [
@@ -95,6 +95,8 @@ def wide_table(
     sites = _describe(sites, pais, "pais", "desc_pais")
     sites = _describe(sites, cnae, "cnae_fiscal_principal", "desc_cnae_principal")
 
+    # Heavy roots are counted on the root column alone, before any lookup.
+    hot = heavy_keys(estabelecimento.select("cnpj_basico"), ["cnpj_basico"], heavy_root_rows, 10_000)
     with_sites = salted_join(
         sites,
         companies_with_regime,
@@ -102,7 +104,7 @@ def wide_table(
         spread_by=["cnpj_ordem", "cnpj_dv"],
         how="inner",
         buckets=salt_buckets,
-        min_rows=heavy_root_rows,
+        hot=hot,
     ).select(
         *COMPANY_COLUMNS,
         *SITE_COLUMNS,

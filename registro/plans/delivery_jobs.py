@@ -14,7 +14,7 @@ from registro.operators.delivery import ORIGIN
 from registro.plans.refresh import STAGE_DATABASE, Warehouse, default_warehouse
 from registro.schemas import KEY, LAYOUT_KEYS, LAYOUTS
 from registro.sources.register import Register
-from registro.sources.storage import work_folder, write_parquet
+from registro.sources.storage import shared_folder, work_folder, write_parquet
 
 HISTORY_DATABASE = "cadastro_history"
 
@@ -90,11 +90,12 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, warehouse: str |
     into the stage tables (one published version per layout); returns the
     bad lines with their reason."""
     lines = Register(spark, root).remessa_linha
+    shared_folder(spark)
     bad_path = work_folder(spark, "quarantine", "lines", uuid.uuid4().hex)
     bad = D.malformed_lines(lines)
     write_parquet(bad.join(lines, ORIGIN).select(*ORIGIN, "motivo", "conteudo"), bad_path)
     quarantined = spark.read.parquet(bad_path)
-    good = D.clean_lines(lines, quarantined)
+    good = D.clean_lines(lines, quarantined).checkpoint()
     wh = Warehouse(spark, warehouse or default_warehouse(spark))
     run = uuid.uuid4().hex
     for layout in LAYOUTS:

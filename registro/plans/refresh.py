@@ -111,16 +111,27 @@ def raw_fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def check_layout_folders(spark: SparkSession, raw_root: str) -> dict[str, str]:
-    """Make sure every layout folder exists (before anything is written) and
-    return each folder's fingerprint."""
-    prints = {}
-    for layout in LAYOUTS:
-        folder = os.path.join(raw_root, layout)
-        try:
-            prints[layout] = raw_fingerprint(spark, folder)
-        except AnalysisException as exc:
-            raise FileNotFoundError(f"missing layout folder {folder}") from exc
-    return prints
+    """Make sure every layout folder exists and holds files (before anything
+    is written) and return each folder's fingerprint, from one listing."""
+    try:
+        listing = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(raw_root)
+            .select("path", "length", "modificationTime")
+            .collect()
+        )
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"missing delivery folder {raw_root}") from exc
+    by_layout: dict[str, list[str]] = {name: [] for name in LAYOUTS}
+    for r in listing:
+        parent = r.path.rstrip("/").split("/")[-2]
+        if parent in by_layout:
+            by_layout[parent].append(f"{r.path}|{r.length}|{r.modificationTime}")
+    missing = [name for name, files in by_layout.items() if not files]
+    if missing:
+        raise FileNotFoundError(f"missing layout folders under {raw_root}: {missing}")
+    return {name: _digest(*sorted(files)) for name, files in by_layout.items()}
 
 
 def ingest_layout(
