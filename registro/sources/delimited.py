@@ -32,15 +32,14 @@ CSV_OPTIONS = {
 }
 
 
+def read_delimited(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Read headerless register text with a fixed positional schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("encoding", ENCODING).csv(folder)
+
+
 def read_layout_files(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """Read every file of one layout folder with the layout's fixed schema."""
-    schema = layout_schema(layout)
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("encoding", ENCODING)
-        .csv(folder)
-    )
+    return read_delimited(spark, folder, layout_schema(layout))
 
 
 def layout_of(arquivo: Column) -> Column:

@@ -69,13 +69,13 @@ def start_ingest(
 
 
 def read_ingested(spark: SparkSession, stage_root: str, layout: str) -> DataFrame:
-    """Rows a streaming ingest has appended for a layout."""
-    layout_schema(layout)
-    schema = f"{', '.join(['arquivo string', 'linha bigint'])}, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in layout_schema(layout).fields
-    )
+    """Rows a streaming ingest has appended for a layout: origin and the
+    layout's columns."""
+    fields = layout_schema(layout).fields
+    schema = "arquivo string, linha bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+    columns = ORIGIN + [f.name for f in fields]
     try:
-        return spark.read.schema(schema).parquet(os.path.join(stage_root, layout))
+        return spark.read.schema(schema).parquet(os.path.join(stage_root, layout)).select(*columns)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
