@@ -17,7 +17,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from registro.operators import reports
@@ -54,14 +54,17 @@ class Warehouse:
         the manifest (the last step: without it the version is unfinished)."""
         ensure_database(self.spark, database)
         version = os.path.join(self._dir(database, name), f"v-{uuid.uuid4().hex}")
+        # The row count is observed while writing, without a second pass.
+        observed = Observation(f"rows_{uuid.uuid4().hex}")
         (
-            df.write.mode("errorifexists")
+            df.observe(observed, F.count(F.lit(1)).alias("rows"))
+            .write.mode("errorifexists")
             .format("parquet")
             .option("parquet.block.size", ROW_GROUP_BYTES)
             .save(version)
         )
+        rows = observed.get["rows"]
         saved = self.spark.read.parquet(version)
-        rows = saved.count()
         self._register(database, name, version)
         payload = json.dumps({"version": version, "fingerprint": fingerprint, "rows": rows})
         (
@@ -252,8 +255,11 @@ def trusted_refresh(
         "dm_empresa",
         fp,
     )
-    bridge = wh.publish(bridge_table(wide, stage["cnae"]), database, "dm_cnpj_por_cnae", _digest(fp, "bridge"))
-    return _counts(spark, [("dm_empresa", wide.count()), ("dm_cnpj_por_cnae", bridge.count())])
+    wh.publish(bridge_table(wide, stage["cnae"]), database, "dm_cnpj_por_cnae", _digest(fp, "bridge"))
+    return _counts(
+        spark,
+        [(name, wh.manifest(database, name)["rows"]) for name in ("dm_empresa", "dm_cnpj_por_cnae")],
+    )
 
 
 REPORTS = [
