@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registro.operators import delivery as D
 from registro.operators.delivery import ORIGIN
-from registro.plans.refresh import STAGE_DATABASE, Warehouse, default_warehouse
+from registro.plans.refresh import STAGE_DATABASE, Warehouse, default_warehouse, in_parallel
 from registro.schemas import KEY, LAYOUT_KEYS, LAYOUTS
 from registro.sources.register import Register
 from registro.sources.storage import shared_folder, work_folder, write_parquet
@@ -98,9 +98,11 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, warehouse: str |
     good = D.clean_lines(lines, quarantined).checkpoint()
     wh = Warehouse(spark, warehouse or default_warehouse(spark))
     run = uuid.uuid4().hex
-    for layout in LAYOUTS:
-        rows = D.parsed_delivery(good, layout).drop(*ORIGIN)
-        wh.publish(rows, f"{STAGE_DATABASE}_limpo", layout, run)
+
+    def load(layout: str) -> None:
+        wh.publish(D.parsed_delivery(good, layout).drop(*ORIGIN), f"{STAGE_DATABASE}_limpo", layout, run)
+
+    in_parallel(load, list(LAYOUTS))
     return quarantined.select(*ORIGIN, "motivo")
 
 

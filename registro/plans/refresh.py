@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,6 +93,13 @@ class Warehouse:
         return self.spark.read.parquet(m["version"])
 
 
+def in_parallel(fn, items: list, workers: int = 4) -> list:
+    """Run independent Spark jobs from a few driver threads (results in input
+    order); the scheduler shares the executors between them."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def default_warehouse(spark: SparkSession) -> str:
     return work_folder(spark, "warehouse")
 
@@ -189,16 +197,17 @@ def snapshot_refresh(
         m = wh.manifest(db, name)
         return m if m and m.get("fingerprint") == fp else None
 
-    for layout in LAYOUTS:
-        if layout not in wanted:
-            continue
+    def stage(layout: str) -> tuple[str, int]:
         done = fresh(stage_database, layout, prints[layout], [])
         if done is None:
             df = read_layout_files(spark, os.path.join(raw_root, layout), layout)
             wh.publish(df, stage_database, layout, prints[layout])
             rebuilt.add(layout)
             done = wh.manifest(stage_database, layout)
-        counts.append((layout, done["rows"]))
+        return layout, done["rows"]
+
+    # The seven layouts are independent: their jobs run side by side.
+    counts.extend(in_parallel(stage, [x for x in LAYOUTS if x in wanted]))
 
     wide_print = _digest(*[prints[x] for x in LAYOUTS])
     if "dm_empresa" in wanted:
