@@ -239,8 +239,59 @@ def resume_refresh(spark: SparkSession, raw_root: str, warehouse: str | None = N
     return snapshot_refresh(spark, raw_root, warehouse=warehouse, resume=True, **kw)
 
 
-def _stage_fingerprint(spark: SparkSession, root: str) -> str:
-    return _digest(root, *[",".join(sorted(spark.read.parquet(os.path.join(root, f"{x}.parquet")).inputFiles())) for x in LAYOUTS])
+def _stage_fingerprint(spark: SparkSession, database: str) -> str:
+    files = []
+    for x in LAYOUTS:
+        files.append(",".join(sorted(spark.table(f"`{database}`.`{x}`").inputFiles())))
+    return _digest(database, *files)
+
+
+def register_stage(spark: SparkSession, root: str, database: str = STAGE_DATABASE) -> None:
+    """Register the seven stage tables found under ``root`` (``<name>.parquet``)
+    as external catalog tables, without copying them."""
+    ensure_database(spark, database)
+    for name in LAYOUTS:
+        path = os.path.join(root, f"{name}.parquet")
+        qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified):
+            location = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(qualified)
+        else:
+            spark.catalog.createTable(qualified, path=path, source="parquet")
+
+
+def _model_dm_empresa(spark: SparkSession, stage_database: str, wh: Warehouse, trusted_database: str) -> DataFrame:
+    t = {x: spark.table(f"`{stage_database}`.`{x}`") for x in LAYOUTS}
+    return wide_table(
+        t["empresa"], t["estabelecimento"], t["simples_mei"], t["cnae"], t["municipio"], t["natureza_juridica"], t["pais"]
+    )
+
+
+def _model_dm_cnpj_por_cnae(spark: SparkSession, stage_database: str, wh: Warehouse, trusted_database: str) -> DataFrame:
+    return bridge_table(wh.read(trusted_database, "dm_empresa"), spark.table(f"`{stage_database}`.`cnae`"))
+
+
+# Trusted models by name; the bridge reads the wide table as saved.
+MODELS = {"dm_empresa": _model_dm_empresa, "dm_cnpj_por_cnae": _model_dm_cnpj_por_cnae}
+
+
+def materialize(
+    spark: SparkSession,
+    name: str,
+    stage_database: str = STAGE_DATABASE,
+    trusted_database: str = TRUSTED_DATABASE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Build one trusted model by name from the stage tables in the catalog
+    and publish it under that name; unknown names are refused first."""
+    if name not in MODELS:
+        raise ValueError(f"unknown model {name!r}; expected one of {sorted(MODELS)}")
+    check_identifier(stage_database, "database name")
+    check_identifier(trusted_database, "database name")
+    wh = Warehouse(spark, warehouse or default_warehouse(spark))
+    fp = _digest(name, _stage_fingerprint(spark, stage_database))
+    return wh.publish(MODELS[name](spark, stage_database, wh, trusted_database), trusted_database, name, fp)
 
 
 def trusted_refresh(
@@ -248,23 +299,16 @@ def trusted_refresh(
     root: str,
     database: str = TRUSTED_DATABASE,
     warehouse: str | None = None,
+    stage_database: str = STAGE_DATABASE,
 ) -> DataFrame:
-    """Rebuild dm_empresa from the stage tables under ``root`` (Parquet), save
-    it, then build dm_cnpj_por_cnae from the saved wide table."""
-    check_identifier(database, "database name")
-    wh = Warehouse(spark, warehouse or default_warehouse(spark))
-    stage = {x: spark.read.parquet(os.path.join(root, f"{x}.parquet")) for x in LAYOUTS}
-    fp = _stage_fingerprint(spark, root)
-    wide = wh.publish(
-        wide_table(
-            stage["empresa"], stage["estabelecimento"], stage["simples_mei"], stage["cnae"],
-            stage["municipio"], stage["natureza_juridica"], stage["pais"],
-        ),
-        database,
-        "dm_empresa",
-        fp,
-    )
-    wh.publish(bridge_table(wide, stage["cnae"]), database, "dm_cnpj_por_cnae", _digest(fp, "bridge"))
+    """Take the stage tables under ``root`` as the stage layer (registered in
+    the catalog), build and save dm_empresa, then dm_cnpj_por_cnae from the
+    saved wide table; returns both row counts."""
+    base = warehouse or default_warehouse(spark)
+    register_stage(spark, root, stage_database)
+    for name in ("dm_empresa", "dm_cnpj_por_cnae"):
+        materialize(spark, name, stage_database, database, base)
+    wh = Warehouse(spark, base)
     return _counts(
         spark,
         [(name, wh.manifest(database, name)["rows"]) for name in ("dm_empresa", "dm_cnpj_por_cnae")],

@@ -95,3 +95,16 @@ def test_refresh_validates_before_writing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh.snapshot_refresh(spark, partial, warehouse=str(tmp_path / "wh2"))
     assert not os.path.exists(str(tmp_path / "wh2"))
+
+
+def test_materialize_by_name_from_catalog(spark, refreshed, tmp_path):
+    _, wh, _ = refreshed
+    with pytest.raises(ValueError):
+        refresh.materialize(spark, "dm_unknown", warehouse=str(tmp_path))
+    stage = str(tmp_path / "stage")
+    w = refresh.Warehouse(spark, wh)
+    for name in refresh.LAYOUTS:
+        w.read(refresh.STAGE_DATABASE, name).write.parquet(f"{stage}/{name}.parquet")
+    counts = {r.tabela: r.linhas for r in refresh.trusted_refresh(spark, stage, warehouse=str(tmp_path / "wh"), stage_database="golden_stage").collect()}
+    assert counts == {"dm_empresa": 9, "dm_cnpj_por_cnae": 11}
+    assert spark.table("golden_stage.empresa").count() == 5
