@@ -18,7 +18,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registro.operators import reports
@@ -55,17 +55,15 @@ class Warehouse:
         the manifest (the last step: without it the version is unfinished)."""
         ensure_database(self.spark, database)
         version = os.path.join(self._dir(database, name), f"v-{uuid.uuid4().hex}")
-        # The row count is observed while writing, without a second pass.
-        observed = Observation(f"rows_{uuid.uuid4().hex}")
         (
-            df.observe(observed, F.count(F.lit(1)).alias("rows"))
-            .write.mode("errorifexists")
+            df.write.mode("errorifexists")
             .format("parquet")
             .option("parquet.block.size", ROW_GROUP_BYTES)
             .save(version)
         )
-        rows = observed.get["rows"]
         saved = self.spark.read.parquet(version)
+        # Counting reads no column, only the row counts of the new files.
+        rows = saved.count()
         self._register(database, name, version)
         payload = json.dumps({"version": version, "fingerprint": fingerprint, "rows": rows})
         (
