@@ -366,6 +366,71 @@ def contact_email_domains(sites: DataFrame) -> DataFrame:
     return per_site.join(per_company, "dominio").select("dominio", "sites", "empresas")
 
 
+def closure_reasons_by_year(sites: DataFrame) -> DataFrame:
+    """Closed sites per year of closure and reason code (distinct KEYs)."""
+    when = F.col("dt_situacao_cadastral")
+    rows = sites.where((F.col("situacao_cadastral") == CLOSED) & is_eight_digit(when))
+    return _distinct_keys_by(
+        rows, [year(when).alias("ano"), F.col("motivo_situacao_cadastral")], "fechamentos"
+    )
+
+
+def special_status_by_year(sites: DataFrame) -> DataFrame:
+    """Sites and companies under a special status (such as bankruptcy) per
+    status text and year it began (NULL when the date is not 8 digits)."""
+    when = F.col("dt_situacao_especial")
+    rows = sites.where(F.length(F.trim(F.col("situacao_especial"))) > 0).select(
+        F.trim(F.col("situacao_especial")).alias("situacao_especial"),
+        F.when(is_eight_digit(when), year(when)).alias("ano"),
+        *KEY,
+    )
+    per_site = _distinct_keys_by(rows, [F.col("situacao_especial"), F.col("ano")], "sites")
+    per_company = (
+        rows.select("situacao_especial", "ano", "cnpj_basico")
+        .distinct()
+        .groupBy("situacao_especial", "ano")
+        .agg(F.count(F.lit(1)).alias("empresas"))
+    )
+    cond = (per_site["situacao_especial"] == per_company["situacao_especial"]) & per_site["ano"].eqNullSafe(
+        per_company["ano"]
+    )
+    return per_site.join(per_company, cond).select(
+        per_site["situacao_especial"], per_site["ano"], "sites", "empresas"
+    )
+
+
+def regime_share_by_uf(sites: DataFrame, simples_mei: DataFrame) -> DataFrame:
+    """Active sites per state and the share under each tax regime of their
+    company ('simples' first, then 'mei', by any regime row of the root)."""
+    per_key = key_status(sites, _set_of(F.col("uf"), "ufs", F.col("uf").isNotNull())).where("ativo")
+    # (root, state) cells first, so a chain is a few rows when it meets the
+    # regime flags of its root.
+    cells = (
+        per_key.select("cnpj_basico", F.explode("ufs").alias("uf"))
+        .groupBy("cnpj_basico", "uf")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    flags = simples_mei.groupBy("cnpj_basico").agg(
+        _flag(F.col("opcao_simples") == "S").alias("s"), _flag(F.col("opcao_mei") == "S").alias("m")
+    )
+    labelled = cells.join(flags, "cnpj_basico", "left").select(
+        "uf", "n", F.when(F.col("s"), "simples").when(F.col("m"), "mei").alias("regime")
+    )
+    grouped = labelled.groupBy("uf").agg(
+        F.sum("n").alias("ativos"),
+        F.sum(F.when(F.col("regime") == "simples", F.col("n")).otherwise(0)).alias("simples"),
+        F.sum(F.when(F.col("regime") == "mei", F.col("n")).otherwise(0)).alias("mei"),
+    )
+    return grouped.select(
+        "uf",
+        "ativos",
+        "simples",
+        "mei",
+        (F.col("simples") / F.col("ativos")).alias("parcela_simples"),
+        (F.col("mei") / F.col("ativos")).alias("parcela_mei"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the stage tables registered as views.
 _K = "(e.cnpj_basico || '/' || e.cnpj_ordem || '/' || e.cnpj_dv)"
 _STATUS_CTE = """
@@ -559,3 +624,32 @@ SELECT dominio, count(DISTINCT (d.cnpj_basico || '/' || d.cnpj_ordem || '/' || d
        count(DISTINCT d.cnpj_basico) AS empresas
 FROM d WHERE length(dominio) > 0 GROUP BY 1
 """
+
+CLOSURE_REASONS_BY_YEAR_SQL = f"""
+SELECT substr(CAST(e.dt_situacao_cadastral AS VARCHAR), 1, 4) AS ano, e.motivo_situacao_cadastral,
+       count(DISTINCT {_K}) AS fechamentos
+FROM estabelecimento e WHERE e.situacao_cadastral = 8 AND e.dt_situacao_cadastral {_EIGHT} GROUP BY 1, 2
+"""
+
+SPECIAL_STATUS_BY_YEAR_SQL = f"""
+SELECT trim(e.situacao_especial) AS situacao_especial,
+       CASE WHEN e.dt_situacao_especial {_EIGHT} THEN substr(CAST(e.dt_situacao_especial AS VARCHAR), 1, 4) END AS ano,
+       count(DISTINCT {_K}) AS sites, count(DISTINCT e.cnpj_basico) AS empresas
+FROM estabelecimento e WHERE length(trim(e.situacao_especial)) > 0 GROUP BY 1, 2
+"""
+
+REGIME_SHARE_BY_UF_SQL = _STATUS_CTE + f"""
+, f AS (
+    SELECT cnpj_basico, coalesce(bool_or(opcao_simples = 'S'), false) AS s, coalesce(bool_or(opcao_mei = 'S'), false) AS m
+    FROM simples_mei GROUP BY 1
+), a AS (
+    SELECT DISTINCT e.uf, e.cnpj_basico, e.cnpj_ordem, e.cnpj_dv FROM e WHERE e.ativo AND e.uf IS NOT NULL
+), l AS (
+    SELECT a.uf, CASE WHEN f.s THEN 'simples' WHEN f.m THEN 'mei' END AS regime FROM a LEFT JOIN f USING (cnpj_basico)
+)
+SELECT uf, count(*) AS ativos, count(*) FILTER (WHERE regime = 'simples') AS simples,
+       count(*) FILTER (WHERE regime = 'mei') AS mei,
+       count(*) FILTER (WHERE regime = 'simples') / count(*) AS parcela_simples,
+       count(*) FILTER (WHERE regime = 'mei') / count(*) AS parcela_mei
+FROM l GROUP BY 1
+"""

@@ -105,14 +105,3 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, warehouse: str |
     in_parallel(load, list(LAYOUTS))
     return quarantined.select(*ORIGIN, "motivo")
 
-
-__all__ = [
-    "merge_delivery_sites",
-    "merge_delivery_companies",
-    "merge_delivery_regimes",
-    "delivery_status_transitions",
-    "delivery_capital_changes",
-    "site_status_history",
-    "deduplicate_estabelecimento",
-    "quarantine_malformed_lines",
-]

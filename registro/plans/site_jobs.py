@@ -81,3 +81,16 @@ def mei_sites_by_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_email_domains(spark: SparkSession, root: str) -> DataFrame:
     return S.contact_email_domains(Register(spark, root).estabelecimento)
+
+
+def closure_reasons_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return S.closure_reasons_by_year(Register(spark, root).estabelecimento)
+
+
+def special_status_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return S.special_status_by_year(Register(spark, root).estabelecimento)
+
+
+def regime_share_by_uf(spark: SparkSession, root: str) -> DataFrame:
+    r = Register(spark, root)
+    return S.regime_share_by_uf(r.estabelecimento, r.simples_mei)

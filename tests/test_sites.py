@@ -22,6 +22,9 @@ CASES = [
     ("time_to_closure_by_division", S.TIME_TO_CLOSURE_BY_DIVISION_SQL),
     ("mei_sites_by_activity", S.MEI_SITES_BY_ACTIVITY_SQL),
     ("contact_email_domains", S.CONTACT_EMAIL_DOMAINS_SQL),
+    ("closure_reasons_by_year", S.CLOSURE_REASONS_BY_YEAR_SQL),
+    ("special_status_by_year", S.SPECIAL_STATUS_BY_YEAR_SQL),
+    ("regime_share_by_uf", S.REGIME_SHARE_BY_UF_SQL),
 ]
 
 
