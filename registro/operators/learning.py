@@ -116,16 +116,23 @@ def closure_risk_model(sites: DataFrame, empresa: DataFrame, simples_mei: DataFr
 
 def division_examples(sites: DataFrame) -> DataFrame:
     """KEYs whose rows all carry the same trade name and primary code."""
+    # "All rows carry the same value" is min == max over non-NULL values with
+    # no NULL row: plain aggregates, no distinct-count expansion.
     per_key = sites.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count("nome_fantasia").alias("_nn"),
         F.count("cnae_fiscal_principal").alias("_nc"),
-        F.count_distinct("nome_fantasia").alias("_dn"),
-        F.count_distinct("cnae_fiscal_principal").alias("_dc"),
-        F.first("nome_fantasia", ignorenulls=True).alias("nome_fantasia"),
-        F.first("cnae_fiscal_principal", ignorenulls=True).alias("codigo"),
+        F.min("nome_fantasia").alias("nome_fantasia"),
+        F.max("nome_fantasia").alias("_nome_max"),
+        F.min("cnae_fiscal_principal").alias("codigo"),
+        F.max("cnae_fiscal_principal").alias("_codigo_max"),
+    )
+    ok = (
+        (F.col("_n") == F.col("_nn"))
+        & (F.col("_n") == F.col("_nc"))
+        & (F.col("nome_fantasia") == F.col("_nome_max"))
+        & (F.col("codigo") == F.col("_codigo_max"))
     )
-    ok = (F.col("_n") == F.col("_nn")) & (F.col("_n") == F.col("_nc")) & (F.col("_dn") == 1) & (F.col("_dc") == 1)
     return per_key.where(ok).select(
         *KEY, "nome_fantasia", division(F.col("codigo")).alias("real"),
         F.lower(fold_accents(F.col("nome_fantasia"))).alias("_texto"),
