@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from registro.functions.text import SPACE_RUN
+
 MONEY_TYPE = "decimal(16,2)"
 
 # After every ',' becomes '.', a readable amount is an optional sign and digits
@@ -19,7 +21,7 @@ def parse_money(text: Column) -> Column:
     separators are not understood, so ``'1.000,00'`` is NULL, as are ``'N/D'``
     and ``''``.  Built from JVM expressions only, so it stays in generated code.
     """
-    dotted = F.regexp_replace(F.translate(text, ",", "."), r"^\s+|\s+$", "")
+    dotted = F.regexp_replace(F.translate(text, ",", "."), rf"^{SPACE_RUN}|{SPACE_RUN}$", "")
     return F.when(dotted.rlike(_READABLE), dotted.try_cast(MONEY_TYPE))
 
 

@@ -28,7 +28,7 @@ def _folding_table() -> tuple[str, str]:
 _FOLD_FROM, _FOLD_TO = _folding_table()
 
 # White space as the register writes it, the no-break space included.
-_SPACE = r"[\s\u00a0\u2007\u202f\u3000]+"
+SPACE_RUN = r"[\s\u00a0\u2007\u202f\u3000]+"
 
 
 def fold_accents(text: Column) -> Column:
@@ -39,7 +39,7 @@ def fold_accents(text: Column) -> Column:
 
 def squash_spaces(text: Column) -> Column:
     """Trim and turn every run of white space into one space."""
-    return F.trim(F.regexp_replace(text, _SPACE, " "))
+    return F.trim(F.regexp_replace(text, SPACE_RUN, " "))
 
 
 def normalise(text: Column) -> Column:
