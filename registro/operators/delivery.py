@@ -35,8 +35,9 @@ def incomplete_key_rows(lines: DataFrame, layout: str) -> DataFrame:
     return parsed_delivery(lines, layout).where(~_complete(LAYOUT_KEYS[layout]))
 
 
-def winning_rows(lines: DataFrame, layout: str) -> DataFrame:
-    """One row per delivered key: the line with the greatest (arquivo, linha).
+def latest_per_key(rows: DataFrame, layout: str) -> DataFrame:
+    """Among parsed rows with their origin, keep per key the one with the
+    greatest (arquivo, linha).
 
     Done as a max over a struct ordered by origin, which aggregates partially
     before the shuffle; a key delivered many times costs one row per partition.
@@ -44,11 +45,16 @@ def winning_rows(lines: DataFrame, layout: str) -> DataFrame:
     keys = LAYOUT_KEYS[layout]
     columns = [f.name for f in layout_schema(layout).fields]
     rest = [c for c in columns if c not in keys]
-    rows = parsed_delivery(lines, layout).where(_complete(keys))
     best = rows.groupBy(*keys).agg(F.max(F.struct(*ORIGIN, *rest)).alias("_w"))
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in ORIGIN + rest]).select(*ORIGIN, *columns)
 
 
+def winning_rows(lines: DataFrame, layout: str) -> DataFrame:
+    """One row per delivered key (key complete): the line with the greatest
+    (arquivo, linha)."""
+    return latest_per_key(parsed_delivery(lines, layout).where(_complete(LAYOUT_KEYS[layout])), layout)
+
+
 def upsert(stored: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key was not delivered (repeats kept) plus one
     delivered row per key, in the stored layout."""

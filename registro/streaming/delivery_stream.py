@@ -21,12 +21,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registro.functions.dates import is_eight_digit, year_month
-from registro.operators.delivery import ORIGIN
+from registro.operators.delivery import ORIGIN, latest_per_key, winning_rows
 from registro.schemas import KEY, LAYOUTS, layout_schema
 from registro.sources.delimited import parse_lines
 
@@ -113,66 +113,44 @@ def start_closure_counts(
 def read_closure_counts(spark: SparkSession, output: str) -> DataFrame:
     """Latest count per (uf, ano_mes) over all emitted batches."""
     updates = spark.read.parquet(output)
-    latest = Window.partitionBy("uf", "ano_mes").orderBy(F.col("_batch").desc())
-    return (
-        updates.withColumn("_rn", F.row_number().over(latest))
-        .where("_rn = 1")
-        .select("uf", "ano_mes", F.col("fechamentos").cast("bigint").alias("fechamentos"))
+    return updates.groupBy("uf", "ano_mes").agg(
+        F.max_by("fechamentos", "_batch").cast("bigint").alias("fechamentos")
     )
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    columns = [f.name for f in layout_schema("estabelecimento").fields]
-    rest = [c for c in columns if c not in KEY]
-    best = rows.groupBy(*KEY).agg(F.max(F.struct(*ORIGIN, *rest)).alias("_w"))
-    return best.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in ORIGIN + rest]).select(*ORIGIN, *columns)
-
-
-def _overlay_version(spark: SparkSession, overlay: str, before: int) -> DataFrame | None:
-    """The overlay written by the latest batch before ``before``."""
-    try:
-        found = spark.read.format("binaryFile").load(overlay).select("path").collect()
-    except AnalysisException:
-        return None
-    ids = sorted(
-        {
-            int(p.split("batch=")[1].split("/")[0])
-            for (p,) in found
-            if "batch=" in p and p.endswith(".parquet")
-        }
-    )
-    ids = [i for i in ids if i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(_batch_folder(overlay, ids[-1]))
-
-
 def start_site_merge(
     spark: SparkSession, source: str, overlay: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep, per delivered KEY, the winning delivered row.
-
-    Each batch merges its winners with the previous overlay version and writes
-    the result as the version of its batch id; replaying a batch rebuilds the
-    same version.  The site table is the stored rows of undelivered KEYs plus
-    the overlay (``merged_sites``).
+    """Upsert delivered sites, batch by batch, into an overlay of the site
+    table.
+
+    Each micro-batch writes the winning row per KEY among its own lines to
+    the folder of its batch id (a replay rewrites the same folder).  Keeping
+    the line with the greatest (arquivo, linha) is associative and repeatable,
+    so the overlay's current rows are the winners over all batch folders,
+    whatever order the lines arrived in; ``merged_sites`` applies them.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_lines(batch, "estabelecimento").where(
-            F.col("cnpj_basico").isNotNull() & F.col("cnpj_ordem").isNotNull() & F.col("cnpj_dv").isNotNull()
-        )
-        previous = _overlay_version(spark, overlay, batch_id)
-        merged = rows if previous is None else previous.unionByName(rows)
-        _winners(merged).write.mode("overwrite").parquet(_batch_folder(overlay, batch_id))
+        winning_rows(batch, "estabelecimento").write.mode("overwrite").parquet(_batch_folder(overlay, batch_id))
 
     return _start(line_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
+def overlay_rows(spark: SparkSession, overlay: str) -> DataFrame | None:
+    """Current overlay: the winning delivered row per KEY over all batches."""
+    try:
+        deltas = spark.read.parquet(overlay)
+    except AnalysisException:
+        return None
+    columns = ORIGIN + [f.name for f in layout_schema("estabelecimento").fields]
+    return latest_per_key(deltas.select(*columns), "estabelecimento")
+
+
 def merged_sites(spark: SparkSession, stored: DataFrame, overlay: str) -> DataFrame:
     """The site table: stored rows of KEYs never delivered, plus the latest
     overlay row of every delivered KEY."""
-    latest = _overlay_version(spark, overlay, before=2**62)
+    latest = overlay_rows(spark, overlay)
     columns = stored.columns
     if latest is None:
         return stored
