@@ -38,11 +38,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        # Manifests this instance wrote, so a job does not read them back.
+        self._written: dict[tuple[str, str], dict] = {}
 
     def _dir(self, database: str, name: str) -> str:
         return os.path.join(self.base, check_identifier(database, "database name"), check_identifier(name, "table name"))
 
     def manifest(self, database: str, name: str) -> dict | None:
+        if (database, name) in self._written:
+            return self._written[(database, name)]
         path = os.path.join(self._dir(database, name), "_manifest")
         try:
             row = self.spark.read.text(path).first()
@@ -65,13 +69,15 @@ class Warehouse:
         # Counting reads no column, only the row counts of the new files.
         rows = saved.count()
         self._register(database, name, version)
-        payload = json.dumps({"version": version, "fingerprint": fingerprint, "rows": rows})
+        manifest = {"version": version, "fingerprint": fingerprint, "rows": rows}
+        payload = json.dumps(manifest)
         (
             self.spark.createDataFrame([(payload,)], "value string")
             .coalesce(1)
             .write.mode("overwrite")
             .text(os.path.join(self._dir(database, name), "_manifest"))
         )
+        self._written[(database, name)] = manifest
         return saved
 
     def _register(self, database: str, name: str, version: str) -> None:
