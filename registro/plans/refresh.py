@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,20 +46,24 @@ class Warehouse:
         return os.path.join(self.base, check_identifier(database, "database name"), check_identifier(name, "table name"))
 
     def manifest(self, database: str, name: str) -> dict | None:
+        """The latest finished version of a table, or None."""
         if (database, name) in self._written:
             return self._written[(database, name)]
-        path = os.path.join(self._dir(database, name), "_manifest")
+        path = os.path.join(self._dir(database, name), "_manifests")
         try:
-            row = self.spark.read.text(path).first()
+            rows = self.spark.read.option("recursiveFileLookup", "true").text(path).collect()
         except AnalysisException:
             return None
-        return json.loads(row[0]) if row else None
+        found = [json.loads(r[0]) for r in rows]
+        return max(found, key=lambda m: m["written_at"]) if found else None
 
     def publish(self, df: DataFrame, database: str, name: str, fingerprint: str) -> DataFrame:
-        """Write ``df`` as a new version, point the catalog at it, then record
-        the manifest (the last step: without it the version is unfinished)."""
+        """Write ``df`` as a new version, point the catalog at it, then add a
+        manifest (the last step: without it the version is unfinished).
+        Earlier versions and manifests are left in place."""
         ensure_database(self.spark, database)
-        version = os.path.join(self._dir(database, name), f"v-{uuid.uuid4().hex}")
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        version = os.path.join(self._dir(database, name), f"v-{stamp}")
         (
             df.write.mode("errorifexists")
             .format("parquet")
@@ -69,13 +74,12 @@ class Warehouse:
         # Counting reads no column, only the row counts of the new files.
         rows = saved.count()
         self._register(database, name, version)
-        manifest = {"version": version, "fingerprint": fingerprint, "rows": rows}
-        payload = json.dumps(manifest)
+        manifest = {"version": version, "fingerprint": fingerprint, "rows": rows, "written_at": time.time_ns()}
         (
-            self.spark.createDataFrame([(payload,)], "value string")
+            self.spark.createDataFrame([(json.dumps(manifest),)], "value string")
             .coalesce(1)
-            .write.mode("overwrite")
-            .text(os.path.join(self._dir(database, name), "_manifest"))
+            .write.mode("errorifexists")
+            .text(os.path.join(self._dir(database, name), "_manifests", f"m-{stamp}"))
         )
         self._written[(database, name)] = manifest
         return saved

@@ -3,16 +3,12 @@ stage tables.  Each takes a session and the folder and returns a DataFrame."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from registro.operators import reports
 from registro.operators.trusted import bridge_table, site_activities, wide_table
+from registro.plans.refresh import TRUSTED_DATABASE, Warehouse, default_warehouse
 from registro.sources.register import Register
-from registro.sources.storage import ensure_database, save_table, work_folder
-
-TRUSTED_DATABASE = "cadastro_trusted"
 
 
 def wide_from_stage(reg: Register) -> DataFrame:
@@ -37,23 +33,23 @@ def activities_from_stage(reg: Register) -> DataFrame:
 def build_dm_empresa(
     spark: SparkSession, root: str, database: str = TRUSTED_DATABASE, warehouse: str | None = None
 ) -> DataFrame:
-    """Build the wide table from the stage tables under ``root``, overwrite it
-    as Parquet and register it as ``database.dm_empresa``."""
-    base = warehouse or work_folder(spark, "warehouse", database)
-    ensure_database(spark, database)
+    """Build the wide table from the stage tables under ``root`` and publish
+    it as the new version of ``database.dm_empresa`` (Parquet, registered in
+    the catalog); returns the saved table."""
+    wh = Warehouse(spark, warehouse or default_warehouse(spark))
     wide = wide_from_stage(Register(spark, root))
-    return save_table(wide, spark, database, "dm_empresa", os.path.join(base, "dm_empresa"))
+    return wh.publish(wide, database, "dm_empresa", f"stage:{root}")
 
 
 def build_dm_cnpj_por_cnae(
     spark: SparkSession, root: str, database: str = TRUSTED_DATABASE, warehouse: str | None = None
 ) -> DataFrame:
-    """Build the bridge from the saved wide table (building and saving that
-    first), overwrite it as Parquet and register it as ``database.dm_cnpj_por_cnae``."""
-    base = warehouse or work_folder(spark, "warehouse", database)
+    """Build and publish the wide table, then build the bridge from the saved
+    wide table and publish it as ``database.dm_cnpj_por_cnae``."""
+    base = warehouse or default_warehouse(spark)
     wide = build_dm_empresa(spark, root, database, base)
     bridge = bridge_table(wide, Register(spark, root).cnae)
-    return save_table(bridge, spark, database, "dm_cnpj_por_cnae", os.path.join(base, "dm_cnpj_por_cnae"))
+    return Warehouse(spark, base).publish(bridge, database, "dm_cnpj_por_cnae", f"stage:{root}")
 
 
 def report_active_industries(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Tables are written as Parquet under a folder that every executor can reach.
 By default that is the cluster's shared ``spark.checkpoint.dir``; a caller may
-pass any other shared folder.  Each table is registered in the session catalog
-as an external table at its path.
+pass any other shared folder.  Writes always go to new folders; nothing
+written earlier is replaced or removed.
 """
 
 from __future__ import annotations
@@ -55,44 +55,11 @@ def ensure_database(spark: SparkSession, database: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to a new folder; an existing folder is an error,
+    never replaced."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .format("parquet")
         .option("parquet.block.size", ROW_GROUP_BYTES)
         .save(path)
     )
-
-
-def save_table(df: DataFrame, spark: SparkSession, database: str, name: str, path: str) -> DataFrame:
-    """Overwrite ``database.name`` with ``df`` as Parquet at ``path`` and
-    register it in the catalog; returns the table as saved."""
-    ensure_database(spark, database)
-    qualified = f"`{database}`.`{check_identifier(name, 'table name')}`"
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("parquet.block.size", ROW_GROUP_BYTES)
-        .option("path", path)
-        .saveAsTable(qualified)
-    )
-    return spark.table(qualified)
-
-
-def publish_version(df: DataFrame, spark: SparkSession, database: str, name: str, base: str) -> DataFrame:
-    """Write ``df`` to a new version folder under ``base``, then point the
-    catalog table at it in one metadata step.
-
-    Readers see the old version or the new one, never a half-written table,
-    and a job may read the table it is replacing.
-    """
-    ensure_database(spark, database)
-    qualified = f"`{database}`.`{check_identifier(name, 'table name')}`"
-    path = os.path.join(base, f"v-{uuid.uuid4().hex}")
-    write_parquet(df, path)
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        location = path.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(f"{database}.{name}")
-    else:
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    return spark.table(qualified)
