@@ -33,7 +33,7 @@ def py_money(text):
 def test_parse_money_against_python(spark):
     rng = random.Random(3)
     alphabet = "0123456789,.-+ N/Dx "
-    # Amounts as the register writes them, and deliberately broken ones.
+    # Amounts made up for the test, as the register writes them and deliberately broken.
     values = ["1500,00", "1.000,00", "N/D", "", " 150,00", "12,345", "12,355", "-0,005", "+5", ".5", "5.", ",",
               "99999999999999,99", "99999999999999,995", "100000000000000", "1e3", "  7,1 ", None]
     values += ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
