@@ -126,20 +126,19 @@ _FIELD = r'"(?:[^"]|"")*"|[^;"]*'
 _CLEAN_LINE = rf"^(?:{_FIELD})(?:;(?:{_FIELD}))*$"
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Lines that would not parse cleanly into their layout, with the reason
-    (the first that applies): 'aspas' for a quote left open or quoted and
-    unquoted text in one field, 'campos' for a field count other than the
-    layout's, 'numero' for a non-empty integer field that is not plain digits.
-    Both halves of a line broken inside quotes are reported.
-    """
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Delivery lines with ``motivo``: NULL for a clean line, else the first
+    reason that applies: 'aspas' for a quote left open or quoted and unquoted
+    text in one field, 'campos' for a field count other than the layout's,
+    'numero' for a non-empty integer field that is not plain digits.  Both
+    halves of a line broken inside quotes are bad."""
     text = decode_line(F.col("conteudo"))
     layout = layout_of(F.col("arquivo"))
     field_counts = F.create_map(*[x for name, s in LAYOUTS.items() for x in (F.lit(name), F.lit(len(s.fields)))])
     int_positions = F.create_map(
         *[x for name in LAYOUTS for x in (F.lit(name), F.array(*[F.lit(i) for i in integer_positions(name)]))]
     )
-    rows = lines.select("arquivo", "linha", text.alias("_t"), layout.alias("_layout"))
+    rows = lines.select("arquivo", "linha", "conteudo", text.alias("_t"), layout.alias("_layout"))
     raw_fields = F.regexp_extract_all(F.concat(F.lit(";"), F.col("_t")), F.lit(rf";({_FIELD})"), F.lit(1))
     values = F.transform(
         raw_fields,
@@ -147,7 +146,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
         ).otherwise(f),
     )
-    rows = rows.select("arquivo", "linha", "_t", "_layout", values.alias("_v"))
+    rows = rows.select("arquivo", "linha", "conteudo", "_t", "_layout", values.alias("_v"))
     bad_number = F.exists(
         F.coalesce(F.element_at(int_positions, F.col("_layout")), F.array().cast("array<int>")),
         lambda i: (F.length(F.element_at(F.col("_v"), i + 1)) > 0)
@@ -158,9 +157,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_v") != F.element_at(field_counts, F.col("_layout")), F.lit("campos"))
         .when(bad_number, F.lit("numero"))
     )
-    return rows.select("arquivo", "linha", motivo.alias("motivo")).where(F.col("motivo").isNotNull())
+    return rows.select("arquivo", "linha", "conteudo", motivo.alias("motivo"))
 
 
-def clean_lines(lines: DataFrame, bad: DataFrame) -> DataFrame:
-    """The delivery lines that are not in ``bad``."""
-    return lines.join(bad.select(*ORIGIN), ORIGIN, "left_anti")
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The bad delivery lines, with their reason (see ``classify_lines``)."""
+    return classify_lines(lines).where(F.col("motivo").isNotNull()).select("arquivo", "linha", "motivo")

@@ -92,10 +92,11 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, warehouse: str |
     lines = Register(spark, root).remessa_linha
     shared_folder(spark)
     bad_path = work_folder(spark, "quarantine", "lines", uuid.uuid4().hex)
-    bad = D.malformed_lines(lines)
-    write_parquet(bad.join(lines, ORIGIN).select(*ORIGIN, "motivo", "conteudo"), bad_path)
+    # Each line is classified once; both the quarantine and the load read that.
+    classified = D.classify_lines(lines).checkpoint()
+    write_parquet(classified.where(F.col("motivo").isNotNull()).select(*ORIGIN, "motivo", "conteudo"), bad_path)
     quarantined = spark.read.parquet(bad_path)
-    good = D.clean_lines(lines, quarantined).checkpoint()
+    good = classified.where(F.col("motivo").isNull()).select(*ORIGIN, "conteudo")
     wh = Warehouse(spark, warehouse or default_warehouse(spark))
     run = uuid.uuid4().hex
 

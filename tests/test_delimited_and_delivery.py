@@ -122,3 +122,18 @@ def test_status_history_incremental_equals_full(spark):
     assert rows[(10, 20200601)].valido_ate == 20210905 and not rows[(10, 20200601)].atual
     assert rows[(10, 20210905)].atual and rows[(10, 20210905)].situacao_cadastral == 8
     assert rows[(30, None)].valido_ate == 20190101
+
+
+def test_quarantine_job_splits_every_line_once(spark, medium, tmp_path):
+    from registro.plans import delivery_jobs
+    from registro.plans.refresh import STAGE_DATABASE, Warehouse
+
+    lines = spark.read.parquet(os.path.join(medium, "remessa_linha.parquet"))
+    bad = delivery_jobs.quarantine_malformed_lines(spark, medium, warehouse=str(tmp_path))
+    expected = D.malformed_lines(lines)
+    assert bad.exceptAll(expected).count() == 0 and expected.exceptAll(bad).count() == 0
+    wh = Warehouse(spark, str(tmp_path))
+    bad_keys = bad.select(*D.ORIGIN)
+    for layout in ["empresa", "estabelecimento", "cnae"]:
+        good = lines.where(F.col("arquivo").startswith(f"{layout}/")).join(bad_keys, D.ORIGIN, "left_anti")
+        assert wh.read(f"{STAGE_DATABASE}_limpo", layout).count() == good.count()
