@@ -11,14 +11,17 @@ read it:
 * ``start_site_merge``: apply delivered sites to the site table, the line with
   the greatest (arquivo, linha) winning whatever the arrival order.
 
-Each job writes one output folder per micro-batch id and overwrites it when a
-batch is replayed after a failure, so together with the checkpoint a restart
-neither loses nor repeats a line.
+Each job writes its micro-batches through a ``BatchSink``: a batch goes to a
+new attempt folder and is then marked committed; a batch replayed after a
+restart is skipped if it was committed, and readers see committed attempts
+only.  Together with the stream checkpoint a restart neither loses nor
+repeats a line, and nothing written earlier is replaced.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,22 +49,60 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return writer.start()
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id}")
+class BatchSink:
+    """Exactly-once output of micro-batches under one folder."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def _markers(self, spark: SparkSession, batch_id: int | None = None) -> list[tuple[int, str]]:
+        path = os.path.join(self.root, "_committed")
+        if batch_id is not None:
+            path = os.path.join(path, f"batch={batch_id}")
+        try:
+            rows = spark.read.option("recursiveFileLookup", "true").text(path).collect()
+        except AnalysisException:
+            return []
+        return [(int(v.split(":")[0]), v.split(":")[1]) for (v,) in rows]
+
+    def write(self, spark: SparkSession, batch_id: int, frames: dict[str, DataFrame]) -> None:
+        if self._markers(spark, batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        for name, df in frames.items():
+            df.write.mode("errorifexists").parquet(self._path(name, batch_id, attempt))
+        marker = os.path.join(self.root, "_committed", f"batch={batch_id}", f"attempt={attempt}")
+        spark.createDataFrame([(f"{batch_id}:{attempt}",)], "value string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(marker)
+
+    def _path(self, name: str, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.root, name, f"batch={batch_id}", f"attempt={attempt}")
+
+    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        committed = dict(sorted(self._markers(spark)))
+        paths = [self._path(name, b, a) for b, a in committed.items()]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+
+def _layout_ddl(layout: str) -> str:
+    fields = layout_schema(layout).fields
+    return "arquivo string, linha bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
 
 
 def start_ingest(
     spark: SparkSession, source: str, stage_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Parse every arriving line by its layout and append the rows, with
-    their origin, to ``<stage_root>/<layout>/batch=<id>``."""
+    their origin, to that layout's stage folder under ``stage_root``."""
+    sink = BatchSink(stage_root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for layout in LAYOUTS:
-                rows = parse_lines(batch, layout)
-                rows.write.mode("overwrite").parquet(_batch_folder(os.path.join(stage_root, layout), batch_id))
+            sink.write(spark, batch_id, {layout: parse_lines(batch, layout) for layout in LAYOUTS})
         finally:
             batch.unpersist()
 
@@ -71,13 +112,7 @@ def start_ingest(
 def read_ingested(spark: SparkSession, stage_root: str, layout: str) -> DataFrame:
     """Rows a streaming ingest has appended for a layout: origin and the
     layout's columns."""
-    fields = layout_schema(layout).fields
-    schema = "arquivo string, linha bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-    columns = ORIGIN + [f.name for f in fields]
-    try:
-        return spark.read.schema(schema).parquet(os.path.join(stage_root, layout)).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return BatchSink(stage_root).read(spark, layout, _layout_ddl(layout))
 
 
 def closure_events(lines: DataFrame) -> DataFrame:
@@ -104,15 +139,19 @@ def start_closure_counts(
         .agg(F.count(F.lit(1)).alias("fechamentos"))
     )
 
+    sink = BatchSink(output)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        sink.write(spark, batch_id, {"contagens": batch.withColumn("_batch", F.lit(batch_id))})
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
 
 
 def read_closure_counts(spark: SparkSession, output: str) -> DataFrame:
     """Latest count per (uf, ano_mes) over all emitted batches."""
-    updates = spark.read.parquet(output)
+    updates = BatchSink(output).read(
+        spark, "contagens", "uf string, ano_mes string, fechamentos bigint, _batch bigint"
+    )
     return updates.groupBy("uf", "ano_mes").agg(
         F.max_by("fechamentos", "_batch").cast("bigint").alias("fechamentos")
     )
@@ -124,27 +163,26 @@ def start_site_merge(
     """Upsert delivered sites, batch by batch, into an overlay of the site
     table.
 
-    Each micro-batch writes the winning row per KEY among its own lines to
-    the folder of its batch id (a replay rewrites the same folder).  Keeping
+    Each micro-batch writes the winning row per KEY among its own lines as
+    one committed batch (a committed batch replayed after a restart is
+    skipped).  Keeping
     the line with the greatest (arquivo, linha) is associative and repeatable,
     so the overlay's current rows are the winners over all batch folders,
     whatever order the lines arrived in; ``merged_sites`` applies them.
     """
 
+    sink = BatchSink(overlay)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        winning_rows(batch, "estabelecimento").write.mode("overwrite").parquet(_batch_folder(overlay, batch_id))
+        sink.write(spark, batch_id, {"vencedores": winning_rows(batch, "estabelecimento")})
 
     return _start(line_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def overlay_rows(spark: SparkSession, overlay: str) -> DataFrame | None:
+def overlay_rows(spark: SparkSession, overlay: str) -> DataFrame:
     """Current overlay: the winning delivered row per KEY over all batches."""
-    try:
-        deltas = spark.read.parquet(overlay)
-    except AnalysisException:
-        return None
-    columns = ORIGIN + [f.name for f in layout_schema("estabelecimento").fields]
-    return latest_per_key(deltas.select(*columns), "estabelecimento")
+    deltas = BatchSink(overlay).read(spark, "vencedores", _layout_ddl("estabelecimento"))
+    return latest_per_key(deltas, "estabelecimento")
 
 
 def merged_sites(spark: SparkSession, stored: DataFrame, overlay: str) -> DataFrame:
@@ -152,7 +190,5 @@ def merged_sites(spark: SparkSession, stored: DataFrame, overlay: str) -> DataFr
     overlay row of every delivered KEY."""
     latest = overlay_rows(spark, overlay)
     columns = stored.columns
-    if latest is None:
-        return stored
     kept = stored.join(latest.select(*KEY), KEY, "left_anti")
     return kept.select(*columns).unionByName(latest.select(*columns))

@@ -43,3 +43,15 @@ def test_stream_site_merge_matches_batch_merge(spark, medium, tmp_path):
     stored = spark.read.parquet(os.path.join(medium, "estabelecimento.parquet"))
     batch = D.upsert(stored, D.winning_rows(lines, "estabelecimento"), KEY)
     assert _same(S.merged_sites(spark, stored, out), batch)
+
+
+def test_batch_sink_skips_a_replayed_committed_batch(spark, tmp_path):
+    sink = S.BatchSink(str(tmp_path / "out"))
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    sink.write(spark, 0, {"t": first})
+    # The same batch id again, as after a restart that replays the batch.
+    sink.write(spark, 0, {"t": spark.createDataFrame([(9, "z")], "k int, v string")})
+    sink.write(spark, 1, {"t": spark.createDataFrame([(3, "c")], "k int, v string")})
+    rows = sorted(tuple(r) for r in sink.read(spark, "t", "k int, v string").collect())
+    assert rows == [(1, "a"), (2, "b"), (3, "c")]
+    assert S.BatchSink(str(tmp_path / "none")).read(spark, "t", "k int, v string").count() == 0
