@@ -33,3 +33,9 @@ def exact_mean(amount: Column) -> Column:
     once keeps cents exact.  An all-NULL group gives NULL.
     """
     return F.round(F.try_divide(F.sum(amount), F.count(amount)), 2).cast(MONEY_TYPE)
+
+
+def exact_mean_of(total: Column, count: Column) -> Column:
+    """``total / count`` of decimals, rounded half up to cents once (NULL
+    when the count is zero); for means assembled from partial sums."""
+    return F.round(F.try_divide(total, count), 2).cast(MONEY_TYPE)

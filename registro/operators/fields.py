@@ -10,7 +10,7 @@ from registro.functions.dates import digits
 from registro.functions.money import parse_money
 from registro.functions.regime import regime_label
 from registro.functions.text import squash_spaces, zero_pad
-from registro.operators.skew import salted_join
+from registro.operators.skew import ROW, salted_join, with_row_position
 from registro.schemas import KEY
 
 
@@ -30,7 +30,8 @@ def site_regime_label(sites: DataFrame, simples_mei: DataFrame) -> DataFrame:
     regime row, NULL label when none).  Salted on the root, which chains skew."""
     regimes = simples_mei.select("cnpj_basico", "opcao_simples", "opcao_mei")
     joined = salted_join(
-        sites.select(*KEY), regimes, keys=["cnpj_basico"], spread_by=["cnpj_ordem", "cnpj_dv"], how="left"
+        with_row_position(sites).select(*KEY, ROW), regimes, keys=["cnpj_basico"],
+        spread_by=["cnpj_ordem", "cnpj_dv", ROW], how="left",
     )
     return joined.select(*KEY, regime_label(F.col("opcao_simples"), F.col("opcao_mei")).alias("regime"))
 

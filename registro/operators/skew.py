@@ -9,6 +9,7 @@ small side to every sub-key.  Other keys join as usual.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
 
 
+ROW = "_row"
+
+
+def with_row_position(df: DataFrame) -> DataFrame:
+    """Add ``_row``, a value that differs between rows, even between exact
+    copies, and is the same when a task is recomputed: a hash of the source
+    file and the row's position in it (file scans only).  It keeps filters
+    pushable, unlike a generated id.  Other inputs get a hash of the row,
+    which spreads everything but exact copies."""
+    try:
+        position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return df.select("*", position.alias(ROW))
+    except AnalysisException:
+        return df.select("*", F.xxhash64(*df.columns).alias(ROW))
+
+
 def heavy_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int) -> DataFrame:
     """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them
     (the heaviest first).  Counting is partial per partition before the

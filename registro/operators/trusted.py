@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from registro.functions.dates import month, year
 from registro.functions.money import parse_money
-from registro.operators.skew import heavy_keys, salted_join
+from registro.operators.skew import ROW, heavy_keys, salted_join, with_row_position
 from registro.schemas import ESTABELECIMENTO, KEY, SIMPLES_MEI
 
 COMPANY_COLUMNS = [
@@ -90,7 +90,9 @@ def wide_table(
         regimes, companies[_ROOT] == regimes["_regime_root"], "left"
     ).drop("_regime_root").withColumnRenamed(_ROOT, "cnpj_basico")
 
-    sites = estabelecimento.select(*SITE_COLUMNS)
+    # The row position spreads a heavy root's rows over the salt buckets even
+    # when they are exact copies of one site.
+    sites = with_row_position(estabelecimento).select(*SITE_COLUMNS, ROW)
     sites = _describe(sites, municipio, "municipio", "desc_municipio")
     sites = _describe(sites, pais, "pais", "desc_pais")
     sites = _describe(sites, cnae, "cnae_fiscal_principal", "desc_cnae_principal")
@@ -101,7 +103,7 @@ def wide_table(
         sites,
         companies_with_regime,
         keys=["cnpj_basico"],
-        spread_by=["cnpj_ordem", "cnpj_dv"],
+        spread_by=["cnpj_ordem", "cnpj_dv", ROW],
         how="inner",
         buckets=salt_buckets,
         hot=hot,

@@ -39,3 +39,20 @@ def test_broadcast_if_small_checks_size(spark):
     assert small.count() == 10 and big.count() == 11
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_row_position_separates_exact_copies(spark, tmp_path):
+    from registro.operators.skew import ROW, with_row_position
+
+    path = str(tmp_path / "copies")
+    spark.range(0, 1000).select(F.lit(7).alias("k"), F.lit("same").alias("v")).repartition(3).write.parquet(path)
+    copies = spark.read.parquet(path)
+    positions = with_row_position(copies)
+    assert positions.select(ROW).distinct().count() == 1000
+    # Recomputing gives the same positions.
+    assert positions.select(ROW).exceptAll(with_row_position(spark.read.parquet(path)).select(ROW)).count() == 0
+    # Copies spread over every bucket of a salted join and all still match.
+    small = spark.createDataFrame([(7, "x")], "k int, s string")
+    joined = salted_join(positions, small, ["k"], ["v", ROW], buckets=8, min_rows=10)
+    assert joined.count() == 1000
+    assert with_row_position(spark.createDataFrame([(1, "a")], "k int, v string")).count() == 1
