@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registro.functions.money import parse_money
+from registro.operators.skew import ROW, salted_join, with_row_position
 from registro.schemas import KEY, LAYOUT_KEYS, LAYOUTS, integer_positions, layout_schema
 from registro.sources.delimited import decode_line, layout_of, parse_lines
 
@@ -57,9 +58,13 @@ def winning_rows(lines: DataFrame, layout: str) -> DataFrame:
 
 def upsert(stored: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key was not delivered (repeats kept) plus one
-    delivered row per key, in the stored layout."""
+    delivered row per key, in the stored layout.
+
+    The anti join is salted on heavy keys and spread by row position, since
+    one key may be stored as a great many copies."""
     columns = stored.columns
-    kept = stored.join(winners.select(*keys), keys, "left_anti")
+    positioned = with_row_position(stored)
+    kept = salted_join(positioned, winners.select(*keys), keys, [ROW], how="left_anti")
     return kept.select(*columns).unionByName(winners.select(*columns))
 
 

@@ -77,11 +77,13 @@ def salted_join(
     the site number and check digits); their hash picks the sub-key, so the
     split is deterministic and a retried task rebuilds the same rows.  The
     heavy-key list is broadcast: it has at most ``max_keys`` rows.
-    ``how`` is 'inner' or 'left' (rows of ``large`` are kept).  ``hot`` may
-    carry a heavy-key list computed once for several joins.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (each row of
+    ``large`` meets exactly one copy of its key's ``small`` rows, so all four
+    keep their meaning).  ``hot`` may carry a heavy-key list computed once
+    for several joins.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("salted_join supports inner, left, left_semi and left_anti joins")
     hot = F.broadcast(heavy_keys(large, keys, min_rows, max_keys) if hot is None else hot)
     salted_large = (
         large.join(hot, keys, "left")
@@ -99,4 +101,6 @@ def salted_join(
         )
         .drop(_HOT)
     )
+    if how in ("left_semi", "left_anti"):
+        salted_small = salted_small.select(*keys, _SALT)
     return salted_large.join(salted_small, keys + [_SALT], how).drop(_SALT)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registro.functions.dates import is_eight_digit, year_month
-from registro.operators.delivery import ORIGIN, latest_per_key, winning_rows
+from registro.operators.delivery import ORIGIN, latest_per_key, upsert, winning_rows
 from registro.schemas import KEY, LAYOUTS, layout_schema
 from registro.sources.delimited import parse_lines
 
@@ -188,7 +188,4 @@ def overlay_rows(spark: SparkSession, overlay: str) -> DataFrame:
 def merged_sites(spark: SparkSession, stored: DataFrame, overlay: str) -> DataFrame:
     """The site table: stored rows of KEYs never delivered, plus the latest
     overlay row of every delivered KEY."""
-    latest = overlay_rows(spark, overlay)
-    columns = stored.columns
-    kept = stored.join(latest.select(*KEY), KEY, "left_anti")
-    return kept.select(*columns).unionByName(latest.select(*columns))
+    return upsert(stored, overlay_rows(spark, overlay), KEY)

@@ -56,3 +56,12 @@ def test_row_position_separates_exact_copies(spark, tmp_path):
     joined = salted_join(positions, small, ["k"], ["v", ROW], buckets=8, min_rows=10)
     assert joined.count() == 1000
     assert with_row_position(spark.createDataFrame([(1, "a")], "k int, v string")).count() == 1
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_salted_semi_and_anti_joins(spark, how):
+    large = spark.range(0, 2000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    small = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c")], "k long, s string")
+    plain = sorted(map(tuple, large.join(small, "k", how).collect()))
+    salted = sorted(map(tuple, salted_join(large, small, ["k"], ["v"], how=how, buckets=8, min_rows=100).collect()))
+    assert salted == plain
