@@ -146,13 +146,15 @@ def code_tokens(principal, secundaria):
     return F.split(F.concat_ws(",", principal.cast("string"), secundaria), ",")
 
 
-def site_activities(rows: DataFrame, cnae: DataFrame) -> DataFrame:
+def site_activities(rows: DataFrame, cnae: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct (KEY, cnae, desc_cnae) over rows carrying KEY and both code
     columns.
 
     Tokens compare with the lookup code written in decimal, so a zero-padded
     secondary code such as '0111301' or an empty token matches nothing.  A code
     listed twice, as primary and secondary, or on repeated rows appears once.
+    With ``distinct=False`` the same rows may repeat: enough for questions
+    that only ask whether a site has some activity, and one shuffle cheaper.
     """
     tokens = rows.where(F.col("cnpj_basico").isNotNull()).select(
         *KEY,
@@ -161,11 +163,8 @@ def site_activities(rows: DataFrame, cnae: DataFrame) -> DataFrame:
         ).alias("cnae"),
     )
     described = cnae.select(F.col("codigo").cast("string").alias("_code"), F.col("descricao").alias("desc_cnae"))
-    return (
-        tokens.join(described, tokens["cnae"] == described["_code"], "inner")
-        .select(*BRIDGE_COLUMNS)
-        .distinct()
-    )
+    matched = tokens.join(described, tokens["cnae"] == described["_code"], "inner").select(*BRIDGE_COLUMNS)
+    return matched.distinct() if distinct else matched
 
 
 def bridge_table(wide: DataFrame, cnae: DataFrame) -> DataFrame:

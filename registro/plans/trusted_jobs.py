@@ -23,11 +23,12 @@ def wide_from_stage(reg: Register) -> DataFrame:
     )
 
 
-def activities_from_stage(reg: Register) -> DataFrame:
+def activities_from_stage(reg: Register, distinct: bool = True) -> DataFrame:
     """Described activities of every site.  Reports join it to the wide table
     by KEY, which drops the sites without a company exactly as the bridge does,
-    without first building the whole wide table."""
-    return site_activities(reg.estabelecimento, reg.cnae)
+    without first building the whole wide table.  Reports that only test
+    whether a site has a matching activity skip the set's distinct."""
+    return site_activities(reg.estabelecimento, reg.cnae, distinct)
 
 
 def build_dm_empresa(
@@ -54,12 +55,12 @@ def build_dm_cnpj_por_cnae(
 
 def report_active_industries(spark: SparkSession, root: str) -> DataFrame:
     reg = Register(spark, root)
-    return reports.active_industries(wide_from_stage(reg), activities_from_stage(reg))
+    return reports.active_industries(wide_from_stage(reg), activities_from_stage(reg, distinct=False))
 
 
 def report_closed_commerce(spark: SparkSession, root: str) -> DataFrame:
     reg = Register(spark, root)
-    return reports.closed_commerce(wide_from_stage(reg), activities_from_stage(reg))
+    return reports.closed_commerce(wide_from_stage(reg), activities_from_stage(reg, distinct=False))
 
 
 def report_new_registrations(spark: SparkSession, root: str) -> DataFrame:
@@ -82,4 +83,4 @@ def report_capital_by_legal_form(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
     reg = Register(spark, root)
-    return reports.sector_cohort_counts(wide_from_stage(reg), activities_from_stage(reg))
+    return reports.sector_cohort_counts(wide_from_stage(reg), activities_from_stage(reg, distinct=False))
