@@ -65,9 +65,9 @@ def wide_table(
 ) -> DataFrame:
     """Build the wide table (48 columns, in order).
 
-    Plan: companies are joined to their regime options first (both hold about
-    one row per root, so that join is balanced), then to their sites with a
-    salted join, because a few national chains own a large share of all sites.
+    Plan: companies are joined to their regime options first, then to their
+    sites; both joins are salted on heavy roots (a few national chains own a
+    large share of all sites, and a root's regime row may be repeated).
     Companies without sites come from an anti join against the distinct site
     roots, which are pre-aggregated before the shuffle.
     """
@@ -85,10 +85,21 @@ def wide_table(
         "natureza_juridica",
         "desc_natureza_juridica",
     )
-    regimes = simples_mei.select(F.col("cnpj_basico").alias("_regime_root"), *REGIME_COLUMNS)
-    companies_with_regime = companies.join(
-        regimes, companies[_ROOT] == regimes["_regime_root"], "left"
-    ).drop("_regime_root").withColumnRenamed(_ROOT, "cnpj_basico")
+    # Companies with their regime rows: a salted inner join (a root may have
+    # many repeated regime rows) plus the companies without any regime row.
+    companies_by_root = companies.withColumnRenamed(_ROOT, "cnpj_basico")
+    regimes = with_row_position(simples_mei).select("cnpj_basico", *REGIME_COLUMNS, ROW)
+    regime_hot = heavy_keys(simples_mei.select("cnpj_basico"), ["cnpj_basico"], heavy_root_rows, 10_000)
+    with_regime = salted_join(
+        regimes, companies_by_root, keys=["cnpj_basico"], spread_by=[ROW], buckets=salt_buckets, hot=regime_hot
+    )
+    regime_roots = simples_mei.select("cnpj_basico").distinct()
+    regime_types = {f.name: f.dataType for f in SIMPLES_MEI.fields}
+    without_regime = companies_by_root.join(regime_roots, "cnpj_basico", "left_anti").select(
+        "*", *[F.lit(None).cast(regime_types[c]).alias(c) for c in REGIME_COLUMNS]
+    )
+    company_columns = companies_by_root.columns + REGIME_COLUMNS
+    companies_with_regime = with_regime.select(*company_columns).unionByName(without_regime.select(*company_columns))
 
     # The row position spreads a heavy root's rows over the salt buckets even
     # when they are exact copies of one site.
@@ -120,7 +131,6 @@ def wide_table(
     site_roots = estabelecimento.select(F.col("cnpj_basico").alias(_ROOT)).distinct()
     without_sites = companies.join(site_roots, _ROOT, "left_anti")
     site_types = {f.name: f.dataType for f in ESTABELECIMENTO.fields}
-    regime_types = {f.name: f.dataType for f in SIMPLES_MEI.fields}
     without_sites = without_sites.select(
         *COMPANY_COLUMNS,
         *[F.lit(None).cast(site_types[c]).alias(c) for c in SITE_COLUMNS],
