@@ -108,3 +108,16 @@ def test_materialize_by_name_from_catalog(spark, refreshed, tmp_path):
     counts = {r.tabela: r.linhas for r in refresh.trusted_refresh(spark, stage, warehouse=str(tmp_path / "wh"), stage_database="golden_stage").collect()}
     assert counts == {"dm_empresa": 9, "dm_cnpj_por_cnae": 11}
     assert spark.table("golden_stage.empresa").count() == 5
+
+
+def test_command_line_refresh_and_model(spark, tmp_path, capsys):
+    from registro.__main__ import main
+
+    raw = golden.write_register(str(tmp_path / "raw"))
+    wh = str(tmp_path / "wh")
+    main(["refresh", raw, "--warehouse", wh])
+    assert "dm_cnpj_por_cnae" in capsys.readouterr().out
+    main(["model", "dm_empresa", "--warehouse", wh])
+    assert capsys.readouterr().out.strip() == "dm_empresa\t9"
+    with pytest.raises(ValueError):
+        main(["ingest", "not_a_layout", raw, "--warehouse", wh])
