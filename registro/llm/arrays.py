@@ -15,6 +15,9 @@ BASE_INVERSE = U64(pow(int(BASE), -1, 1 << 64))
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
+# Bytes of a long text that are hashed at a time.
+PIECE = 1 << 21
+
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SEPARATORS)] = False
 
@@ -74,9 +77,19 @@ def word_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(raw: np.ndarray, ignore_case: bool = False) -> np.ndarray:
-    """One hash for each word; ``ignore_case`` folds A-Z only."""
-    starts, ends = word_spans(raw)
-    return span_hashes(prefix_hash(raw, LOWER_VALUE if ignore_case else BYTE_VALUE), starts, ends)
+    """One hash for each word; ``ignore_case`` folds A-Z only.  A very long text is
+    hashed in pieces cut at white space."""
+    values = LOWER_VALUE if ignore_case else BYTE_VALUE
+    found, at = [], 0
+    while at < len(raw) or not found:
+        end = at + PIECE
+        while end < len(raw) and IS_WORD[raw[end]]:
+            gap = np.flatnonzero(~IS_WORD[raw[end : end + PIECE]])
+            end += int(gap[0]) if len(gap) else PIECE
+        piece = raw[at:end]
+        found.append(span_hashes(prefix_hash(piece, values), *word_spans(piece)))
+        at = end
+    return np.concatenate(found)
 
 
 def ngram_hashes(items: np.ndarray, n: int) -> np.ndarray:

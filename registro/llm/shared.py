@@ -19,7 +19,7 @@ from registro.llm.arrays import U64, column, flat, lists, mix, run_bounds
 
 # Postings that a task gathers before it packs them, and that a bucket holds on average.
 PACK = 1_000_000
-BUCKET_POSTINGS = 2_000_000
+BUCKET_POSTINGS = 1_000_000
 
 PACKED = "bucket int, known boolean, keys array<long>, owners array<long>, notes array<long>"
 SHARED = "owner long, keys array<long>, notes array<long>"
