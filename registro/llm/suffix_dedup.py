@@ -190,22 +190,30 @@ def _repeated(width: int):
     return repeated
 
 
-def _keep_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    keep = np.ones(len(raw), bool)
-    for start, end in zip(starts, ends):
-        keep[start:end] = False
-    spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
-    return len(raw), int(len(raw) - keep.sum()), spans, raw[keep].tobytes()
-
-
-def remove_repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def _keep_bytes(whole_characters: bool):
+    def keep_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        keep = np.ones(len(raw), bool)
+        for start, end in zip(starts, ends):
+            keep[start:end] = False
+        removed = int(len(raw) - keep.sum())
+        if removed and whole_characters:
+            first = np.flatnonzero((raw & 0xC0) != 0x80)
+            keep = np.repeat(np.minimum.reduceat(keep, first), np.diff(np.append(first, len(raw))))
+        spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
+        return len(raw), removed, spans, raw[keep].tobytes()
+
+    return keep_bytes
+
+
+def remove_repeated_strings(docs: DataFrame, width: int = WIDTH, whole_characters: bool = False) -> DataFrame:
     """Adds n_bytes, n_removed, removed_spans and kept_bytes to all rows of ``docs`` (doc_id, text, ...).
 
     A byte of the UTF-8 text is removed when it lies in a string of ``width`` bytes that
     also starts in a document with a smaller doc_id, in the texts as given.  Spans that
     touch are one.  A null text is empty; a row without a doc_id is kept whole and
     removes nothing; columns of ``docs`` with the added names are replaced.  Removal may
-    cut a character of several bytes: see ``kept_text``.
+    cut a character of several bytes; with ``whole_characters``, kept_bytes leaves out
+    what is left of it, and is valid UTF-8.
 
     Windows are compared within their bucket, by a 64-bit hash."""
     docs = docs.drop(*ADDED.names).withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -213,4 +221,4 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     found = candidates(docs, _minima(width, GROUP), 2 / (width - GROUP + 2))
     runs = found.mapInArrow(_sorted_runs(width, GROUP, buckets), RUNS)
     ranges = runs.groupBy("bucket").applyInArrow(_repeated(width), RANGES)
-    return cut_out(docs, ranges, _keep_bytes, ADDED)
+    return cut_out(docs, ranges, _keep_bytes(whole_characters), ADDED)
