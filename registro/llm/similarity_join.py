@@ -9,6 +9,7 @@ are whole sets compared.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -17,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registro.llm.arrays import U64, column, lists, mix, ngram_hashes, texts, word_hashes
+from registro.llm.arrays import U64, lists, mix, ngram_hashes, texts, word_hashes
 from registro.llm.graph import connected_components
 from registro.llm.shared import Postings, bucket_count, shared_keys, text_bytes
-from registro.sources.storage import shared_folder
+from registro.sources.storage import shared_folder, work_folder
 
 WORDS = 5
 PERCENT = 80
 # Shingle counts are kept in this many cells (4 MB), whatever the corpus size.
 CELLS, BLOCK = 1 << 20, 1 << 16
 BYTES_PER_WORD = 6
+# Shingles of the first order's prefixes for each bucket of saved sets.
+SETS_IN_A_BUCKET = 1_000_000
 
 SCAN = "doc_id long, n_shingles long, shingle_set long, block int, counts binary"
 SETS = "shingle_set long, shingles array<long>, second array<int>, third array<int>"
@@ -121,16 +124,25 @@ def _prefix_postings(levels, words: int, percent: int):
 def _whole_sets(levels, words: int, percent: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_hashes(raw, words) for raw in texts(batch)]
-            columns = [[x.view(np.int64) for x in found]]
-            columns += [[_prefix(x, levels.value, order, percent).astype(np.uint32).view(np.int32) for x in found] for order in (1, 2)]
-            packed = [lists(np.concatenate(x), np.cumsum([0, *map(len, x)])) for x in columns if x]
-            if len(packed) == 3:
-                yield pa.RecordBatch.from_arrays([pa.array(column(batch, "shingle_set")), *packed], names=["shingle_set", "shingles", "second", "third"])
+            found = [x for x in (shingle_hashes(raw, words) for raw in texts(batch)) if len(x)]
+            if found:
+                columns = [[x.view(np.int64) for x in found]]
+                columns += [[_prefix(x, levels.value, order, percent).astype(np.uint32).view(np.int32) for x in found] for order in (1, 2)]
+                packed = [lists(np.concatenate(x), np.cumsum([0, *map(len, x)])) for x in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([_set_hash(x) for x in found])), *packed], names=["shingle_set", "shingles", "second", "third"])
 
     return sets
 
 
+def _save_by_set(sets: DataFrame, buckets: int) -> DataFrame:
+    """Save the sets bucketed by their hash: joins on it then move pairs, not sets."""
+    spark = sets.sparkSession
+    name = f"shingle_sets_{uuid.uuid4().hex}"
+    writer = sets.write.bucketBy(buckets, "shingle_set").option("path", work_folder(spark, name))
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that agree in the other orders, and then in their whole sets."""
     right = sets.select(*(F.col(x).alias(f"b_{x}") for x in sets.columns))
@@ -142,29 +154,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _join_sets(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _undecided(waiting: DataFrame, percent: int) -> DataFrame:
+    """Postings of keys that hold sets of several components, without the sets that are
+    too large or too late in the order for any other one there: n - pos bounds what two
+    sets share, if this key is the first that they share."""
+    keys = waiting.groupBy("key").agg(F.min("n").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return (
+        waiting.join(keys.where("_low <> _high"), "key")
+        .where((100 + percent) * (F.col("n") - F.col("pos")) >= percent * (F.col("n") + F.col("_n")))
+        .drop("_n", "_low", "_high")
+        .checkpoint()
+    )
+
+
+def _join_sets(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Components (id, component) of the sets that are similar enough.
 
-    ``postings`` has key, shingle_set, n (set size) and pos (place in the order).
+    ``waiting`` has key, shingle_set, n (set size), pos (place in the order) and component.
     Each round compares a few sets of every key, those with the fewest rare
     shingles, with all others there, and takes them out.  Sets that are linked by
     then need no comparison, so a group of near copies costs about one comparison
     for each member, not one for each pair.  It ends when no key holds two sets
     that are neither linked nor compared: every link counts."""
-    waiting = postings.withColumn("component", F.col("shingle_set"))
     links = components = None
     pivots = 1
-    while True:
-        # n - pos bounds what two sets share, if this key is the first that they share.
-        keys = waiting.groupBy("key").agg(F.min("n").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-        waiting = (
-            waiting.join(keys.where("_low <> _high"), "key")
-            .where((100 + percent) * (F.col("n") - F.col("pos")) >= percent * (F.col("n") + F.col("_n")))
-            .drop("_n", "_low", "_high")
-            .checkpoint()
-        )
-        if waiting.isEmpty():
-            break
+    while not waiting.isEmpty():
         place = F.row_number().over(Window.partitionBy("key").orderBy("pos", "shingle_set"))
         chosen = waiting.withColumn("_place", place).where(F.col("_place") <= pivots).drop("_place")
         chosen = chosen.select("key", *(F.col(x).alias(f"a_{x}") for x in ("shingle_set", "n", "pos", "component"))).checkpoint()
@@ -181,12 +195,9 @@ def _join_sets(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         found = _confirmed(pairs, sets, percent)
         links = (found if links is None else links.union(found)).checkpoint()
         components = connected_components(links).checkpoint()
-        waiting = (
-            marked.where("_chosen is null")
-            .select("key", "shingle_set", "n", "pos")
-            .join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
-            .withColumn("component", F.coalesce("component", "shingle_set"))
-        )
+        rest = marked.where("_chosen is null").select("key", "shingle_set", "n", "pos")
+        rest = rest.join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
+        waiting = _undecided(rest.withColumn("component", F.coalesce("component", "shingle_set")), percent)
         pivots = min(pivots * 8, 512)
     return components
 
@@ -215,14 +226,14 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         live.select(F.col("owner").alias("shingle_set"), F.explode(F.arrays_zip("keys", "notes")).alias("_p"))
         .select(F.col("_p.keys").alias("key"), "shingle_set", F.shiftright("_p.notes", 32).alias("n"), F.col("_p.notes").bitwiseAND(0xFFFFFFFF).alias("pos"))
         .distinct()
-        .checkpoint()
     )
+    waiting = _undecided(postings.withColumn("component", F.col("shingle_set")), percent)
     classes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
-    one_of_each = classes.join(postings.select("shingle_set").distinct(), "shingle_set", "left_semi")
-    wanted = docs.join(one_of_each, "doc_id").select("shingle_set", "text")
-    sets = wanted.mapInArrow(_whole_sets(levels, words, percent), SETS).dropDuplicates(["shingle_set"]).checkpoint()
+    one_of_each = classes.join(waiting.select("shingle_set").distinct(), "shingle_set", "left_semi")
+    wanted = docs.join(one_of_each, "doc_id", "left_semi").select("text")
+    sets = _save_by_set(wanted.mapInArrow(_whole_sets(levels, words, percent), SETS), 1 + int(expected) // SETS_IN_A_BUCKET)
 
-    components = _join_sets(postings, sets, percent)
+    components = _join_sets(waiting, sets, percent)
     if components is not None:
         classes = classes.join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
         classes = classes.withColumn("component", F.coalesce("component", "shingle_set"))
