@@ -25,8 +25,9 @@ from registro.sources.storage import shared_folder, work_folder
 
 WORDS = 5
 PERCENT = 80
-# Shingle counts are kept in this many cells (4 MB), whatever the corpus size.
-CELLS, BLOCK = 1 << 20, 1 << 16
+# How common shingles are is kept in at most this many cells, of a byte each, whatever
+# the corpus size.  Fewer shingles to a cell tell common ones better; results don't depend on it.
+MOST_CELLS, BLOCK = 1 << 24, 1 << 16
 BYTES_PER_WORD = 6
 # Shingles of the first order's prefixes for each bucket of saved sets.
 SETS_IN_A_BUCKET = 1_000_000
@@ -47,13 +48,13 @@ def _set_hash(shingles: np.ndarray) -> np.ndarray:
     return mix(np.add.reduce(mix(shingles + U64(7)), dtype=U64, keepdims=True) + U64(len(shingles))).view(np.int64)
 
 
-def _scan(words: int):
+def _scan(words: int, cells: int):
     """Each document's set as one hash, and how often each cell's shingles occur."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen = np.zeros(CELLS, np.int32), set()
+        counts, seen = np.zeros(cells, np.int32), set()
         for batch in batches:
-            ids, sizes, sets, cells = batch.column(0), [], [], []
+            ids, sizes, sets, hit = batch.column(0), [], [], []
             for raw in texts(batch):
                 shingles = shingle_hashes(raw, words)
                 found = int(_set_hash(shingles)[0])
@@ -61,9 +62,10 @@ def _scan(words: int):
                 sets.append(found)
                 if found not in seen:
                     seen.add(found)
-                    cells.append((shingles % U64(CELLS)).astype(np.int32))
-            if cells:
-                counts += np.bincount(np.concatenate(cells), minlength=CELLS).astype(np.int32)
+                    hit.append((shingles % U64(cells)).astype(np.int32))
+            if hit:
+                at, n = np.unique(np.concatenate(hit), return_counts=True)
+                counts[at] += n.astype(np.int32)
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
@@ -92,11 +94,11 @@ def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([block, pa.array([level.tobytes()], pa.binary())], names=["block", "levels"])
 
 
-def _popularity(scanned: DataFrame) -> np.ndarray:
-    """How common the shingles of each cell are: a megabyte, whatever the corpus size."""
+def _popularity(scanned: DataFrame, cells: int) -> np.ndarray:
+    """How common the shingles of each cell are: 16 MB at most, whatever the corpus size."""
     counted = scanned.where("block is not null").select("block", "counts")
     rows = counted.groupBy("block").applyInArrow(_total, "block int, levels binary").collect()
-    levels = np.zeros(CELLS, np.uint8)
+    levels = np.zeros(cells, np.uint8)
     for block, found in rows:
         levels[block * BLOCK : (block + 1) * BLOCK] = np.frombuffer(found, np.uint8)
     return levels
@@ -105,7 +107,7 @@ def _popularity(scanned: DataFrame) -> np.ndarray:
 def _prefix(shingles: np.ndarray, levels: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The first shingles in the given order: so many that a set without any of
     them can't reach the similarity."""
-    rank = (levels[shingles % U64(CELLS)].astype(U64) << U64(56)) | (mix(shingles + U64(order)) >> U64(8))
+    rank = (levels[shingles % U64(len(levels))].astype(U64) << U64(56)) | (mix(shingles + U64(order)) >> U64(8))
     least_shared = -(-percent * len(shingles) // 100)
     return np.sort(rank)[: len(shingles) - least_shared + 1]
 
@@ -216,11 +218,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     spark = docs.sparkSession
     shared_folder(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    scanned = docs.mapInArrow(_scan(words), SCAN).checkpoint()
+    n_words = text_bytes(docs) / BYTES_PER_WORD
+    cells = min(MOST_CELLS, max(BLOCK, 1 << int(n_words / 4).bit_length()))
+    scanned = docs.mapInArrow(_scan(words, cells), SCAN).checkpoint()
     rows = scanned.where("block is null").select("doc_id", "n_shingles", "shingle_set")
-    levels = spark.sparkContext.broadcast(_popularity(scanned))
+    levels = spark.sparkContext.broadcast(_popularity(scanned, cells))
 
-    expected = text_bytes(docs) / BYTES_PER_WORD * (100 - percent) / 100
+    expected = n_words * (100 - percent) / 100
     live = shared_keys(docs, _prefix_postings(levels, words, percent), bucket_count(expected))
     postings = (
         live.select(F.col("owner").alias("shingle_set"), F.explode(F.arrays_zip("keys", "notes")).alias("_p"))
