@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registro.llm.arrays import column, flat, lists
-from registro.llm.graph import connected_components
+from registro.llm.graph import connected_components, smallest_linked
 from registro.sources.storage import shared_folder
 
 COSINE = 0.9
@@ -51,21 +51,6 @@ def _codes(tables: int, bits: int, seed: int):
     return codes
 
 
-def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The first member that links lead to, for each of ``n`` members."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        for end in (a, b):
-            np.minimum.at(new, end, low)
-            np.minimum.at(new, label[end], low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _compare(cosine: float):
     """Count the links in one bucket, or between two parts of a large one."""
 
@@ -89,7 +74,7 @@ def _compare(cosine: float):
             np.add.at(links, b, weights[a])
             ends.append(np.unique(np.stack([a, b], 1), axis=0))
         a, b = np.concatenate(ends).T
-        first = _smallest_linked(n, a, b)
+        first = smallest_linked(n, a, b)
         linked = links > 0
         return pa.table({"id": ids[linked], "links": links[linked], "tied_to": ids[first[linked]]})
 

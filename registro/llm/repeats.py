@@ -71,7 +71,7 @@ def candidates(docs: DataFrame, minima: Minima, per_byte: float) -> DataFrame:
 
     given = docs.where("doc_id is not null").select("doc_id", "text")
     shared = shared_keys(given, postings, bucket_count(text_bytes(given) * per_byte))
-    keys = shared.groupBy("owner").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    keys = shared.groupBy("owner").agg(F.collect_list("key").alias("keys"))
     return with_content(docs.select("doc_id", "text")).join(keys, F.col("doc_id") == F.col("owner")).drop("owner")
 
 

@@ -22,7 +22,7 @@ PACK = 1_000_000
 BUCKET_POSTINGS = 1_000_000
 
 PACKED = "bucket int, known boolean, keys array<long>, owners array<long>, notes array<long>"
-SHARED = "owner long, keys array<long>, notes array<long>"
+SHARED = "owner long, key long, note long"
 
 Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -71,28 +71,20 @@ def _pack(postings: Postings, buckets: int) -> pa.RecordBatch:
     )
 
 
-def _by_owner(keys: np.ndarray, owners: np.ndarray, notes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(owners, kind="stable")
-    bounds = run_bounds(owners[order])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(owners[order][bounds[:-1]]), lists(keys[order], bounds), lists(notes[order], bounds)], names=["owner", "keys", "notes"]
-    )
-
-
 def _shared_in_bucket(table: pa.Table) -> pa.Table:
     known = np.repeat(column(table, "known"), flat(table, "keys")[1])
     keys, owners, notes = (flat(table, name)[0] for name in ("keys", "owners", "notes"))
     order, bounds, shared = _order_by_key(keys[~known], owners[~known])
     keep = known.copy()
     keep[np.flatnonzero(~known)[order[np.repeat(shared, np.diff(bounds))]]] = True
-    return pa.Table.from_batches([_by_owner(keys[keep], owners[keep], notes[keep])])
+    return pa.table({"owner": owners[keep], "key": keys[keep], "note": notes[keep]})
 
 
 def shared_keys(docs: DataFrame, postings: Callable[[pa.RecordBatch], Iterator[Postings]], buckets: int) -> DataFrame:
-    """Rows (owner, keys, notes) with the keys that at least two owners hold.
+    """Rows (owner, key, note) for the keys that at least two owners hold.
 
     ``postings`` turns a batch of rows into arrays of keys, owners and notes,
-    all 64-bit integers.  An owner has up to one row for each bucket."""
+    all 64-bit integers."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Postings] = []

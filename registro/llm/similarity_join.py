@@ -31,6 +31,9 @@ MOST_CELLS, BLOCK = 1 << 24, 1 << 16
 BYTES_PER_WORD = 6
 # Shingles of the first order's prefixes for each bucket of saved sets.
 SETS_IN_A_BUCKET = 1_000_000
+POSTINGS_IN_A_TASK = 200_000
+# Bits of the filter that spares most texts a shuffle: 2 MB, whatever the corpus size.
+FILTER_BITS = 1 << 24
 
 SCAN = "doc_id long, n_shingles long, shingle_set long, block int, counts binary"
 SETS = "shingle_set long, shingles array<long>, second array<int>, third array<int>"
@@ -145,6 +148,19 @@ def _save_by_set(sets: DataFrame, buckets: int) -> DataFrame:
     return spark.table(name)
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids``.  A bitmap of hashed ids drops most
+    others where they are read; the join decides."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.select(place.alias("_place")).groupBy(F.expr("bitmap_bucket_number(_place)").alias("_bucket"))
+    bits = bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(_place))").alias("_bits"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, int(bitmap_bit_position(_place) div 8) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, int(bitmap_bit_position(_place) % 8)) % 2 = 1")
+    near = docs.withColumn("_place", place).withColumn("_bucket", F.expr("bitmap_bucket_number(_place)"))
+    near = near.join(F.broadcast(bits), "_bucket").withColumn("_byte", byte).where(is_set)
+    return near.select(docs.columns).join(ids, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that agree in the other orders, and then in their whole sets."""
     right = sets.select(*(F.col(x).alias(f"b_{x}") for x in sets.columns))
@@ -161,12 +177,13 @@ def _undecided(waiting: DataFrame, percent: int) -> DataFrame:
     too large or too late in the order for any other one there: n - pos bounds what two
     sets share, if this key is the first that they share."""
     keys = waiting.groupBy("key").agg(F.min("n").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-    return (
+    left = (
         waiting.join(keys.where("_low <> _high"), "key")
         .where((100 + percent) * (F.col("n") - F.col("pos")) >= percent * (F.col("n") + F.col("_n")))
         .drop("_n", "_low", "_high")
         .checkpoint()
     )
+    return left.coalesce(1 + left.count() // POSTINGS_IN_A_TASK)
 
 
 def _join_sets(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
@@ -227,14 +244,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     expected = n_words * (100 - percent) / 100
     live = shared_keys(docs, _prefix_postings(levels, words, percent), bucket_count(expected))
     postings = (
-        live.select(F.col("owner").alias("shingle_set"), F.explode(F.arrays_zip("keys", "notes")).alias("_p"))
-        .select(F.col("_p.keys").alias("key"), "shingle_set", F.shiftright("_p.notes", 32).alias("n"), F.col("_p.notes").bitwiseAND(0xFFFFFFFF).alias("pos"))
+        live.select("key", F.col("owner").alias("shingle_set"), F.shiftright("note", 32).alias("n"), F.col("note").bitwiseAND(0xFFFFFFFF).alias("pos"))
         .distinct()
     )
     waiting = _undecided(postings.withColumn("component", F.col("shingle_set")), percent)
     classes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
     one_of_each = classes.join(waiting.select("shingle_set").distinct(), "shingle_set", "left_semi")
-    wanted = docs.join(one_of_each, "doc_id", "left_semi").select("text")
+    wanted = _with_ids(docs, one_of_each.select("doc_id")).select("text")
     sets = _save_by_set(wanted.mapInArrow(_whole_sets(levels, words, percent), SETS), 1 + int(expected) // SETS_IN_A_BUCKET)
 
     components = _join_sets(waiting, sets, percent)
