@@ -58,9 +58,12 @@ def with_content(docs: DataFrame) -> DataFrame:
 
 
 def candidates(docs: DataFrame, minima: Minima, per_byte: float) -> DataFrame:
-    """Documents (doc_id, text, _content) that share a window minimum with another one,
-    with the shared minima in ``keys``.  Equal windows have equal minima, so nothing
-    else can repeat.  ``per_byte`` is about how many minima a byte of text has."""
+    """Documents (doc_id, text, _content) with the window minima that they share with
+    another one in ``keys``.  Equal windows have equal minima, so nothing else can
+    repeat.  ``per_byte`` is about how many minima a byte of text has.
+
+    All documents stay, so that the texts are shuffled as they are for ``cut_out``, and
+    Spark does it once for both."""
 
     def postings(batch: pa.RecordBatch) -> Iterator[Postings]:
         for doc, raw in zip(column(batch, "doc_id"), texts(batch)):
@@ -72,11 +75,14 @@ def candidates(docs: DataFrame, minima: Minima, per_byte: float) -> DataFrame:
     given = docs.where("doc_id is not null").select("doc_id", "text")
     shared = shared_keys(given, postings, bucket_count(text_bytes(given) * per_byte))
     keys = shared.groupBy("owner").agg(F.collect_list("key").alias("keys"))
-    return with_content(docs.select("doc_id", "text")).join(keys, F.col("doc_id") == F.col("owner")).drop("owner")
+    joined = with_content(docs.select("doc_id", "text")).join(keys, F.col("doc_id") == F.col("owner"), "left").drop("owner")
+    return joined.withColumns({"doc_id": F.coalesce("doc_id", F.lit(0)), "keys": F.coalesce("keys", F.array().cast("array<bigint>"))})
 
 
 def shared_runs(raw: np.ndarray, keys: np.ndarray, minima: Minima) -> Iterator[tuple[int, int, int]]:
     """Consecutive windows with the same shared minimum, as (minimum, first window, windows)."""
+    if not len(keys):
+        return
     keys = np.sort(keys.view(U64))
     for offset, found in minima(raw):
         if len(found):
