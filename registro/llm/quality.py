@@ -78,6 +78,9 @@ def at_most(k: int, n: int, rate: float) -> float:
     """The chance of ``k`` or fewer among ``n`` when each has the chance ``rate``."""
     if k >= n:
         return 1.0
+    if k > n * rate:
+        # Terms fall away from the mean: sum those on the other side.
+        return 1.0 - at_most(n - k - 1, n, 1 - rate)
     term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(rate) + (n - k) * math.log1p(-rate))
     total = 0.0
     while k >= 0 and term > total * 1e-17:
