@@ -60,7 +60,8 @@ def fit_margin(x: np.ndarray, sign: np.ndarray, penalty: float = 1e-4, steps: in
     Both sides count the same, whatever their number of rows."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     share = np.where(sign > 0, 0.5 / max(1, (sign > 0).sum()), 0.5 / max(1, (sign < 0).sum()))
-    weights = ahead = np.zeros(x.shape[1])
+    sign, share = sign.astype(x.dtype), share.astype(x.dtype)
+    weights = ahead = np.zeros(x.shape[1], x.dtype)
     rate = 1 / (4 + penalty)
     for step in range(steps):
         short = np.maximum(0, 1 - sign * (x @ ahead))
