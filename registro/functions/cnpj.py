@@ -22,11 +22,13 @@ def _check(total: Column) -> Column:
     return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
 
 
-def expected_check_digits(cnpj_basico: Column, cnpj_ordem: Column) -> Column:
+def expected_check_digits(cnpj_basico: Column, cnpj_ordem: Column, cnpj_dv: Column | None = None) -> Column:
     """The two check digits as a number (10 * d1 + d2), or NULL when the root
-    has more than 8 digits, the site number more than 4, or either is negative."""
+    has more than 8 digits, the site number more than 4, or any part is negative."""
     digits = [_digit(cnpj_basico, i, 8) for i in range(8)] + [_digit(cnpj_ordem, i, 4) for i in range(4)]
     d1 = _check(sum((d * w for d, w in zip(digits, FIRST_DIGIT_WEIGHTS)), F.lit(0)))
     d2 = _check(sum((d * w for d, w in zip(digits + [d1], SECOND_DIGIT_WEIGHTS)), F.lit(0)))
     valid = cnpj_basico.between(0, 99_999_999) & cnpj_ordem.between(0, 9_999)
+    if cnpj_dv is not None:
+        valid = valid & (cnpj_dv >= 0)
     return F.when(valid, (d1 * 10 + d2).cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,14 +30,17 @@ def parse_money(text: Column) -> Column:
 def exact_mean(amount: Column) -> Column:
     """Mean of a ``decimal(16,2)`` over non-NULL values, rounded half up to cents.
 
-    ``avg`` on decimals keeps six places, and rounding that again can move a
-    value across a half cent; dividing the exact sum by the count and rounding
-    once keeps cents exact.  An all-NULL group gives NULL.
+    An all-NULL group gives NULL.
     """
-    return F.round(F.try_divide(F.sum(amount), F.count(amount)), 2).cast(MONEY_TYPE)
+    return exact_mean_of(F.sum(amount), F.count(amount))
 
 
 def exact_mean_of(total: Column, count: Column) -> Column:
-    """``total / count`` of decimals, rounded half up to cents once (NULL
-    when the count is zero); for means assembled from partial sums."""
-    return F.round(F.try_divide(total, count), 2).cast(MONEY_TYPE)
+    """``total / count``, rounded half up to cents; NULL when the count is zero.
+
+    Decimal division keeps only some places, and rounding those again can move a
+    value across a half cent, so this counts whole cents."""
+    cents = (F.abs(total) * 100).cast("decimal(37,0)")
+    count = F.when(count > 0, count)
+    rounded = F.call_function("div", 2 * cents + count, 2 * count)
+    return (F.signum(total).cast("int") * rounded * F.lit(Decimal("0.01"))).cast(MONEY_TYPE)

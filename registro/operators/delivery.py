@@ -127,8 +127,9 @@ def apply_to_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
 
 # A field is either quoted (with "" for a quote inside) or plain text without
 # quotes or separators; a clean line is such fields joined by ';'.
-_FIELD = r'"(?:[^"]|"")*"|[^;"]*'
-_CLEAN_LINE = rf"^(?:{_FIELD})(?:;(?:{_FIELD}))*$"
+# Possessive, so that a long field needs no stack; \A and \z are the ends of the text, not of a line.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^;"]*+'
+_CLEAN_LINE = rf"\A(?:{_FIELD})(?:;(?:{_FIELD}))*+\z"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -148,14 +149,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     values = F.transform(
         raw_fields,
         lambda f: F.when(
-            f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+            f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'(?s)\A"(.*)"\z', 1), '""', '"')
         ).otherwise(f),
     )
     rows = rows.select("arquivo", "linha", "conteudo", "_t", "_layout", values.alias("_v"))
     bad_number = F.exists(
         F.coalesce(F.element_at(int_positions, F.col("_layout")), F.array().cast("array<int>")),
         lambda i: (F.length(F.element_at(F.col("_v"), i + 1)) > 0)
-        & ~F.element_at(F.col("_v"), i + 1).rlike("^[0-9]+$"),
+        & ~F.element_at(F.col("_v"), i + 1).rlike(r"\A[0-9]+\z"),
     )
     motivo = (
         F.when(~F.col("_t").rlike(_CLEAN_LINE), F.lit("aspas"))

@@ -150,6 +150,7 @@ def activity_division_from_name(sites: DataFrame, smoothing: float = 1.0) -> Dat
     tokens = RegexTokenizer(inputCol="_texto", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2)
     tf = HashingTF(inputCol="_words", outputCol="features", numFeatures=1 << 14, binary=True)
     nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    model = Pipeline(stages=[label, tokens, tf, nb]).fit(train)
+    # Only training needs the label; a division that it never saw still gets a prediction.
+    model = Pipeline(stages=[tokens, tf, nb]).fit(label.transform(train))
     back = IndexToString(inputCol="prediction", outputCol="previsto", labels=label.labels)
     return back.transform(model.transform(test)).select(*KEY, "previsto", "real")

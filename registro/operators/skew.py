@@ -45,19 +45,11 @@ def with_row_position(df: DataFrame) -> DataFrame:
         return df.select("*", F.xxhash64(*df.columns).alias(ROW))
 
 
-def heavy_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them
-    (the heaviest first).  Counting is partial per partition before the
-    shuffle, so the hot key itself does not skew this step.  Any key left out
-    holds fewer rows than each of the ``max_keys`` kept."""
-    return (
-        df.groupBy(*keys)
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .select(*keys, F.lit(True).alias(_HOT))
-    )
+def heavy_keys(df: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
+    """Keys with at least ``min_rows`` rows, so at most one for every ``min_rows`` rows of
+    ``df``.  Counting is partial per partition before the shuffle, so the hot key
+    itself does not skew this step.  The same rows always give the same keys."""
+    return df.groupBy(*keys).count().where(F.col("count") >= min_rows).select(*keys, F.lit(True).alias(_HOT))
 
 
 def salted_join(
@@ -68,7 +60,6 @@ def salted_join(
     how: str = "inner",
     buckets: int = 64,
     min_rows: int = 100_000,
-    max_keys: int = 10_000,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` with ``small`` on ``keys``, splitting heavy keys.
@@ -76,7 +67,7 @@ def salted_join(
     ``spread_by`` are columns of ``large`` that vary within a key (for sites,
     the site number and check digits); their hash picks the sub-key, so the
     split is deterministic and a retried task rebuilds the same rows.  The
-    heavy-key list is broadcast: it has at most ``max_keys`` rows.
+    heavy-key list is broadcast: it has at most one row for every ``min_rows`` rows.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (each row of
     ``large`` meets exactly one copy of its key's ``small`` rows, so all four
     keep their meaning).  ``hot`` may carry a heavy-key list computed once
@@ -84,7 +75,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("salted_join supports inner, left, left_semi and left_anti joins")
-    hot = F.broadcast(heavy_keys(large, keys, min_rows, max_keys) if hot is None else hot)
+    hot = F.broadcast(heavy_keys(large, keys, min_rows) if hot is None else hot)
     salted_large = (
         large.join(hot, keys, "left")
         .withColumn(

@@ -137,3 +137,13 @@ def test_quarantine_job_splits_every_line_once(spark, medium, tmp_path):
     for layout in ["empresa", "estabelecimento", "cnae"]:
         good = lines.where(F.col("arquivo").startswith(f"{layout}/")).join(bad_keys, D.ORIGIN, "left_anti")
         assert wh.read(f"{STAGE_DATABASE}_limpo", layout).count() == good.count()
+
+
+def test_long_fields_and_line_ends_inside_a_line(spark):
+    from registro.operators.delivery import classify_lines
+
+    # Made-up lines of a lookup layout: code and description.
+    lines = [b'"1";"' + b"a" * 20_000 + b'"', b'"1";"' + b'""' * 5_000 + b'"', b'"1";"b"\r', b'"5x\x85";"b"', b'"5\n";"b"', b'"1";"b"']
+    df = spark.createDataFrame([("pais/a", i, bytearray(x)) for i, x in enumerate(lines)], "arquivo string, linha long, conteudo binary")
+    found = {x.linha: x.motivo for x in classify_lines(df).collect()}
+    assert found == {0: None, 1: None, 2: "aspas", 3: "numero", 4: "numero", 5: None}

@@ -107,3 +107,13 @@ def test_text_folding_against_unicodedata(spark):
 def test_zero_pad_never_cuts(spark):
     df = spark.createDataFrame([(5,), (123456789,), (None,)], "v bigint")
     assert [r[0] for r in df.select(zero_pad(F.col("v"), 8)).collect()] == ["00000005", "123456789", None]
+
+
+def test_means_round_once(spark):
+    from decimal import Decimal
+
+    from registro.functions.money import exact_mean_of
+
+    rows = [("199.99", 40_000, "0.00"), ("-199.99", 40_000, "0.00"), ("0.01", 2, "0.01"), ("-0.01", 2, "-0.01"), ("10.00", 3, "3.33"), ("5.00", 0, None), (None, 3, None)]
+    df = spark.createDataFrame([(t and Decimal(t), n) for t, n, _ in rows], "t decimal(38,2), n long")
+    assert [x[0] for x in df.select(exact_mean_of(F.col("t"), F.col("n"))).collect()] == [m and Decimal(m) for *_, m in rows]

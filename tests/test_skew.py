@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from registro.operators.skew import broadcast_if_small, heavy_keys, salted_join
-from registro.operators.trusted import DM_EMPRESA_SQL, wide_table
+from registro.operators.trusted import wide_table
+from registro.plans import trusted_jobs
 from registro.sources.register import Register
-from tests.oracle import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -18,8 +18,10 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark, how):
     plain = large.join(small, "k", how)
     salted = salted_join(large, small, ["k"], ["v"], how=how, buckets=8, min_rows=100)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.select(*salted.columns).collect()), key=str)
-    assert {r.k for r in heavy_keys(large, ["k"], 101, 10).collect()} == {1, 2}
-    assert {r.k for r in heavy_keys(large, ["k"], 101, 1).collect()} == {1}
+    assert {r.k for r in heavy_keys(large, ["k"], 101).collect()} == {1, 2}
+    # However many keys tie, all of them are split.
+    ties = spark.range(0, 60_000).select((F.col("id") % 12_000).alias("k"))
+    assert heavy_keys(ties, ["k"], 5).count() == 12_000
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -30,7 +32,8 @@ def test_wide_table_with_every_root_salted(spark, data_dir, folder):
         r.empresa, r.estabelecimento, r.simples_mei, r.cnae, r.municipio, r.natureza_juridica, r.pais,
         salt_buckets=4, heavy_root_rows=2,
     )
-    assert_same_rows(wide, duck(root), DM_EMPRESA_SQL)
+    plain = trusted_jobs.wide_from_stage(r)
+    assert wide.count() == plain.count() and wide.exceptAll(plain).isEmpty()
 
 
 def test_broadcast_if_small_checks_size(spark):

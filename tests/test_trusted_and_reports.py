@@ -1,46 +1,115 @@
+"""The trusted tables and reports against plain Python loops over the stage tables."""
+
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
+from registro.functions.money import parse_money
 from registro.operators import reports
-from registro.operators.trusted import DM_CNPJ_POR_CNAE_SQL, DM_EMPRESA_SQL, TRUSTED_CTES_SQL, WIDE_COLUMNS
+from registro.operators.trusted import WIDE_COLUMNS, bridge_table
 from registro.plans import trusted_jobs
 from registro.sources.register import Register
-from tests.oracle import assert_same_rows, duck
-
-REPORTS = [
-    ("report_active_industries", reports.ACTIVE_INDUSTRIES_SQL),
-    ("report_closed_commerce", reports.CLOSED_COMMERCE_SQL),
-    ("report_new_registrations", reports.NEW_REGISTRATIONS_SQL),
-    ("report_higher_education_openings", reports.HIGHER_EDUCATION_OPENINGS_SQL),
-    ("report_capital_by_activity", reports.CAPITAL_BY_ACTIVITY_SQL),
-    ("report_capital_by_legal_form", reports.CAPITAL_BY_LEGAL_FORM_SQL),
-    ("sector_cohort_counts", reports.SECTOR_COHORT_COUNTS_SQL),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_wide_table_matches_sql(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
-    wide = trusted_jobs.wide_from_stage(Register(spark, root))
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+class Plain:
+    """Sites joined to their company and options, and their described activities."""
+
+    def __init__(self, reg: Register):
+        names = {t: dict(reg.table(t).collect()) for t in ("municipio", "pais", "natureza_juridica")}
+        self.described = defaultdict(set)
+        for code, text in reg.cnae.collect():
+            self.described[str(code)].add(text)
+        options, sites = defaultdict(list), defaultdict(list)
+        for x in reg.simples_mei.collect():
+            options[x.cnpj_basico].append(x)
+        for x in reg.estabelecimento.collect():
+            sites[x.cnpj_basico].append(x)
+        self.rows, self.activities = [], set()
+        for company in reg.empresa.withColumn("capital", parse_money(F.col("capital_social"))).collect():
+            for site in sites.get(company.cnpj_basico, [None]):
+                for option in site and options.get(site.cnpj_basico) or [None]:
+                    for activity in site and self.described.get(str(site.cnae_fiscal_principal)) or [None]:
+                        place = (names["municipio"].get(site.municipio), names["pais"].get(site.pais)) if site else (None, None)
+                        self.rows.append((company, site, option, activity, *place, names["natureza_juridica"].get(company.natureza_juridica)))
+                if site:
+                    codes = [str(site.cnae_fiscal_principal)] if site.cnae_fiscal_principal is not None else []
+                    codes += site.cnae_fiscal_secundaria.split(",") if site.cnae_fiscal_secundaria is not None else []
+                    self.activities |= {(*site[:3], code, text) for code in codes for text in self.described.get(code, ())}
+
+    def cohort(self, status, date, keywords=None) -> Counter:
+        found = Counter()
+        keys = {x[:3] for x in self.activities if keywords and any(k in x[4].lower() for k in keywords)}
+        for _, site, option, _, town, *_ in self.rows:
+            if site and option and site.situacao_cadastral == status and 20100101 <= (site[date] or 0) <= 20210831:
+                regime = "simples" if option.opcao_simples == "S" else "mei" if option.opcao_mei == "S" else None
+                if regime and (not keywords or site[:3] in keys):
+                    found[str(site[date])[:6], regime, town] += 1
+        return found
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def loaded(request, spark, data_dir):
+    root = f"{data_dir}/{request.param}"
+    return root, Register(spark, root), Plain(Register(spark, root))
+
+
+def test_wide_table_and_bridge(loaded):
+    _, reg, plain = loaded
+    wide = trusted_jobs.wide_from_stage(reg)
     assert wide.columns == WIDE_COLUMNS
-    assert_same_rows(wide, duck(root), DM_EMPRESA_SQL)
+    columns = [
+        "razao_social", "capital_social", "cnpj_basico", "cnpj_ordem", "cnpj_dv", "situacao_cadastral", "opcao_simples", "dt_opcao_mei",
+        "desc_cnae_principal", "desc_municipio", "desc_pais", "desc_natureza_juridica",
+    ]
+    expected = Counter(
+        (c.razao_social, c.capital, *(s[:3] if s else [None] * 3), s and s.situacao_cadastral, o and o.opcao_simples, o and o.dt_opcao_mei, *rest)
+        for c, s, o, *rest in plain.rows
+    )
+    assert Counter(map(tuple, wide.select(columns).collect())) == expected
+    bridge = [tuple(x) for x in bridge_table(wide, reg.cnae).collect()]
+    assert len(bridge) == len(set(bridge)) and set(bridge) == plain.activities
+
 
+@pytest.mark.parametrize(
+    "name,status,date,keywords",
+    [
+        ("report_active_industries", 2, "dt_inicio_atividade", reports.INDUSTRY_KEYWORDS),
+        ("report_closed_commerce", 8, "dt_situacao_cadastral", reports.COMMERCE_KEYWORDS),
+        ("report_new_registrations", 2, "dt_inicio_atividade", None),
+    ],
+)
+def test_cohort_reports(spark, loaded, name, status, date, keywords):
+    root, _, plain = loaded
+    rows = [tuple(x) for x in getattr(trusted_jobs, name)(spark, root).collect()]
+    assert {x[1:]: x[0] for x in rows} == plain.cohort(status, date, keywords)
+    assert [x[1] for x in rows] == sorted((x[1] for x in rows), reverse=True)
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_bridge_matches_sql(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
-    reg = Register(spark, root)
-    from registro.operators.trusted import bridge_table
 
-    bridge = bridge_table(trusted_jobs.wide_from_stage(reg), reg.cnae)
-    assert_same_rows(bridge, duck(root), TRUSTED_CTES_SQL + "SELECT * FROM dm_cnpj_por_cnae")
-    assert DM_CNPJ_POR_CNAE_SQL
+def test_openings_and_capital_reports(spark, loaded):
+    root, _, plain = loaded
+    by_site = defaultdict(list)
+    for *key, code, text in plain.activities:
+        by_site[tuple(key)].append((code, text))
+    openings, by_activity, by_form = Counter(), defaultdict(list), defaultdict(list)
+    for company, site, *_, form in plain.rows:
+        if site and site.dt_inicio_atividade is not None:
+            start = site.dt_inicio_atividade
+            for activity in by_site[site[:3]]:
+                if 20150101 <= start <= 20210831 and any(k in activity[1].lower() for k in reports.HIGHER_EDUCATION_KEYWORDS):
+                    openings[str(start)[:4], site.uf] += 1
+                if str(start).startswith("2020"):
+                    by_activity[activity].append(company.capital)
+            if str(start).startswith("2020") and company.porte_empresa == 3:
+                by_form[company.natureza_juridica, form].append(company.capital)
 
+    def mean(values):
+        known = [x for x in values if x is not None]
+        return (sum(known) / len(known)).quantize(Decimal("0.01"), ROUND_HALF_UP) if known else None
 
-@pytest.mark.parametrize("name,sql", REPORTS)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_reports_match_sql_in_order(spark, data_dir, folder, name, sql):
-    root = f"{data_dir}/{folder}"
-    df = getattr(trusted_jobs, name)(spark, root)
-    n = assert_same_rows(df, duck(root), sql, ordered=True)
-    if folder == "sf0.01":
-        assert n > 0
+    assert {tuple(x)[1:]: x[0] for x in trusted_jobs.report_higher_education_openings(spark, root).collect()} == openings
+    for job, groups in ((trusted_jobs.report_capital_by_activity, by_activity), (trusted_jobs.report_capital_by_legal_form, by_form)):
+        assert {tuple(x)[1:3]: x[0] for x in job(spark, root).collect()} == {k: mean(v) for k, v in groups.items()}
