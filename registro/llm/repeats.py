@@ -54,7 +54,7 @@ def flagged_ranges(flags: np.ndarray, of: np.ndarray, first: np.ndarray, width:
 
 def with_content(docs: DataFrame) -> DataFrame:
     """``content`` tells rows apart that repeat a doc_id with another text."""
-    return docs.withColumn("_content", F.xxhash64("text"))
+    return docs.withColumn("_content", F.hash("text").cast("long"))
 
 
 def candidates(docs: DataFrame, minima: Minima, per_byte: float) -> DataFrame:

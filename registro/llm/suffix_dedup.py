@@ -27,9 +27,9 @@ WIDTH = 50
 GROUP = 16
 BYTES_IN_A_BUCKET = 8 << 20
 # Suffixes that a task sorts at a time.
-RUN = 200_000
+RUN = 50_000
 
-RUNS = "bucket long, docs array<long>, contents array<long>, starts array<long>, lengths array<long>, common array<long>, rest binary"
+RUNS = "bucket long, docs array<long>, contents array<int>, starts array<int>, lengths array<int>, common array<int>, rest binary"
 ADDED = (
     StructType().add("n_bytes", LongType()).add("n_removed", LongType())
     .add("removed_spans", ArrayType(StructType().add("start", LongType()).add("end", LongType())))
@@ -134,7 +134,7 @@ def _sorted_runs(width: int, group: int, buckets: int):
                 places = zip(*(place for _, place in suffixes))
                 for name, values in zip(out, (bucket, *map(list, places), [len(x) for x, _ in suffixes], common, rest)):
                     out[name].append(values)
-        kinds = [pa.int64(), *[pa.list_(pa.int64())] * 5, pa.binary()]
+        kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 4, pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out.values(), kinds)], names=list(out))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
