@@ -15,10 +15,19 @@ def test_run_all_reports_matches_the_reports(spark, medium, tmp_path):
         assert saved.count() == rows
 
 
-def test_adhoc_sql_default_is_new_registrations(spark, medium, tmp_path):
-    adhoc = refresh.adhoc_sql_over_trusted(spark, medium, warehouse=str(tmp_path))
-    expected = trusted_jobs.report_new_registrations(spark, medium)
-    assert [tuple(r) for r in adhoc.collect()] == [tuple(r) for r in expected.collect()]
+def test_adhoc_sql_default_counts_companies_by_state(spark, small):
+    towns = {}
+    for site in spark.read.parquet(f"{small}/estabelecimento.parquet").join(
+        spark.read.parquet(f"{small}/empresa.parquet").select("cnpj_basico"), "cnpj_basico"
+    ).where("uf is not null").collect():
+        towns.setdefault((site.uf, site.cnpj_basico), set()).add(site.municipio)
+    states = sorted({uf for uf, _ in towns})
+    several = lambda uf: [len(found - {None}) > 1 for (state, _), found in towns.items() if state == uf]
+    expected = [(uf, len(several(uf)), sum(several(uf))) for uf in states]
+    assert [tuple(x) for x in refresh.adhoc_sql_over_trusted(spark, small).collect()] == expected
+
+
+def test_adhoc_sql_sees_the_trusted_tables(spark, medium, tmp_path):
     custom = refresh.adhoc_sql_over_trusted(
         spark, medium, "SELECT count(*) AS n FROM dm_cnpj_por_cnae", warehouse=str(tmp_path)
     )
