@@ -17,6 +17,7 @@ from registro.sources.storage import shared_folder
 
 _SALT = "_salt"
 _HOT = "_hot"
+_MET = "_met"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -68,13 +69,15 @@ def salted_join(
     the site number and check digits); their hash picks the sub-key, so the
     split is deterministic and a retried task rebuilds the same rows.  The
     heavy-key list is broadcast: it has at most one row for every ``min_rows`` rows.
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (each row of
-    ``large`` meets exactly one copy of its key's ``small`` rows, so all four
-    keep their meaning).  ``hot`` may carry a heavy-key list computed once
-    for several joins.
+    ``how`` is 'inner', 'left', 'left_semi', 'left_anti' or 'right' (each row
+    of ``large`` meets exactly one copy of its key's ``small`` rows, so the
+    first four keep their meaning).  For 'right', a heavy key has rows in
+    ``large`` by definition, so its copies that met none are dropped and only
+    other keys' unmatched rows stay.  ``hot`` may carry a heavy-key list
+    computed once for several joins; it must come from ``large``'s own rows.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError("salted_join supports inner, left, left_semi and left_anti joins")
+    if how not in ("inner", "left", "left_semi", "left_anti", "right"):
+        raise ValueError("salted_join supports inner, left, left_semi, left_anti and right joins")
     hot = F.broadcast(heavy_keys(large, keys, min_rows) if hot is None else hot)
     salted_large = (
         large.join(hot, keys, "left")
@@ -90,8 +93,11 @@ def salted_join(
             _SALT,
             F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
         )
-        .drop(_HOT)
     )
+    if how == "right":
+        joined = salted_large.withColumn(_MET, F.lit(True)).join(salted_small, keys + [_SALT], "right")
+        return joined.where(F.col(_MET).isNotNull() | F.col(_HOT).isNull()).drop(_MET, _HOT, _SALT)
+    salted_small = salted_small.drop(_HOT)
     if how in ("left_semi", "left_anti"):
         salted_small = salted_small.select(*keys, _SALT)
     return salted_large.join(salted_small, keys + [_SALT], how).drop(_SALT)

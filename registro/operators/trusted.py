@@ -38,8 +38,6 @@ WIDE_COLUMNS = (
 )
 BRIDGE_COLUMNS = KEY + ["cnae", "desc_cnae"]
 
-_ROOT = "_root"
-
 
 def _describe(df: DataFrame, lookup: DataFrame, code_col: str, name: str) -> DataFrame:
     """Left-join a code lookup and add its description as ``name``.
@@ -67,13 +65,13 @@ def wide_table(
 
     Plan: companies are joined to their regime options first, then to their
     sites; both joins are salted on heavy roots (a few national chains own a
-    large share of all sites, and a root's regime row may be repeated).
-    Companies without sites come from an anti join against the distinct site
-    roots, which are pre-aggregated before the shuffle.
+    large share of all sites, and a root's regime row may be repeated).  The
+    sites are read twice: once to count the rows of each root, which gives
+    both the heavy roots and the companies without sites, and once to join.
     """
     companies = _describe(
         empresa.select(
-            F.col("cnpj_basico").alias(_ROOT),
+            "cnpj_basico",
             "razao_social",
             "natureza_juridica",
             "qualificacao_responsavel",
@@ -85,21 +83,16 @@ def wide_table(
         "natureza_juridica",
         "desc_natureza_juridica",
     )
-    # Companies with their regime rows: a salted inner join (a root may have
-    # many repeated regime rows) plus the companies without any regime row.
-    companies_by_root = companies.withColumnRenamed(_ROOT, "cnpj_basico")
     regimes = with_row_position(simples_mei).select("cnpj_basico", *REGIME_COLUMNS, ROW)
-    regime_hot = heavy_keys(simples_mei.select("cnpj_basico"), ["cnpj_basico"], heavy_root_rows)
-    with_regime = salted_join(
-        regimes, companies_by_root, keys=["cnpj_basico"], spread_by=[ROW], buckets=salt_buckets, hot=regime_hot
-    )
-    regime_roots = simples_mei.select("cnpj_basico").distinct()
-    regime_types = {f.name: f.dataType for f in SIMPLES_MEI.fields}
-    without_regime = companies_by_root.join(regime_roots, "cnpj_basico", "left_anti").select(
-        "*", *[F.lit(None).cast(regime_types[c]).alias(c) for c in REGIME_COLUMNS]
-    )
-    company_columns = companies_by_root.columns + REGIME_COLUMNS
-    companies_with_regime = with_regime.select(*company_columns).unionByName(without_regime.select(*company_columns))
+    with_regimes = salted_join(
+        regimes,
+        companies,
+        keys=["cnpj_basico"],
+        spread_by=[ROW],
+        how="right",
+        buckets=salt_buckets,
+        hot=heavy_keys(simples_mei, ["cnpj_basico"], heavy_root_rows),
+    ).drop(ROW)
 
     # The row position spreads a heavy root's rows over the salt buckets even
     # when they are exact copies of one site.
@@ -107,41 +100,19 @@ def wide_table(
     sites = _describe(sites, municipio, "municipio", "desc_municipio")
     sites = _describe(sites, pais, "pais", "desc_pais")
     sites = _describe(sites, cnae, "cnae_fiscal_principal", "desc_cnae_principal")
-
-    # Heavy roots are counted on the root column alone, before any lookup.
-    hot = heavy_keys(estabelecimento.select("cnpj_basico"), ["cnpj_basico"], heavy_root_rows)
     with_sites = salted_join(
         sites,
-        companies_with_regime,
+        with_regimes,
         keys=["cnpj_basico"],
         spread_by=["cnpj_ordem", "cnpj_dv", ROW],
-        how="inner",
         buckets=salt_buckets,
-        hot=hot,
-    ).select(
-        *COMPANY_COLUMNS,
-        *SITE_COLUMNS,
-        "desc_municipio",
-        "desc_pais",
-        "desc_natureza_juridica",
-        *REGIME_COLUMNS,
-        "desc_cnae_principal",
-    )
-
-    site_roots = estabelecimento.select(F.col("cnpj_basico").alias(_ROOT)).distinct()
-    without_sites = companies.join(site_roots, _ROOT, "left_anti")
-    site_types = {f.name: f.dataType for f in ESTABELECIMENTO.fields}
-    without_sites = without_sites.select(
-        *COMPANY_COLUMNS,
-        *[F.lit(None).cast(site_types[c]).alias(c) for c in SITE_COLUMNS],
-        F.lit(None).cast("string").alias("desc_municipio"),
-        F.lit(None).cast("string").alias("desc_pais"),
-        "desc_natureza_juridica",
-        *[F.lit(None).cast(regime_types[c]).alias(c) for c in REGIME_COLUMNS],
-        F.lit(None).cast("string").alias("desc_cnae_principal"),
-    )
+        hot=heavy_keys(estabelecimento, ["cnpj_basico"], heavy_root_rows),
+    ).drop(ROW)
 
-    wide = with_sites.unionByName(without_sites)
+    # The same count of rows for each root as above, so Spark runs it once.
+    site_roots = heavy_keys(estabelecimento, ["cnpj_basico"], 1).select("cnpj_basico")
+    without_sites = companies.join(site_roots, "cnpj_basico", "left_anti").drop("cnpj_basico")
+    wide = with_sites.unionByName(without_sites, allowMissingColumns=True)
     return wide.select(
         *wide.columns,
         year(F.col("dt_situacao_cadastral")).alias("ano_situacao_cadastral"),

@@ -26,9 +26,11 @@ from registro.operators import reports
 from registro.operators.trusted import bridge_table, wide_table
 from registro.schemas import LAYOUTS, check_identifier, layout_schema
 from registro.sources.delimited import read_layout_files
-from registro.sources.storage import ROW_GROUP_BYTES, ensure_database, work_folder
+from registro.sources.storage import ROW_GROUP_BYTES, ensure_database, register_external, text_values
 
 STAGE_DATABASE = "cadastro_stage"
+# Tables read in place from a folder; apart, so that they never hide published stage tables.
+FOLDER_DATABASE = "cadastro_folder"
 TRUSTED_DATABASE = "cadastro_trusted"
 REPORTS_DATABASE = "cadastro_reports"
 
@@ -49,18 +51,25 @@ class Warehouse:
         """The latest finished version of a table, or None."""
         if (database, name) in self._written:
             return self._written[(database, name)]
-        path = os.path.join(self._dir(database, name), "_manifests")
-        try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").text(path).collect()
-        except AnalysisException:
-            return None
-        found = [json.loads(r[0]) for r in rows]
-        return max(found, key=lambda m: m["written_at"]) if found else None
-
-    def publish(self, df: DataFrame, database: str, name: str, fingerprint: str) -> DataFrame:
-        """Write ``df`` as a new version, point the catalog at it, then add a
-        manifest (the last step: without it the version is unfinished).
-        Earlier versions and manifests are left in place."""
+        return max(self.manifests(database, name), key=lambda m: m["written_at"], default=None)
+
+    def manifests(self, database: str, name: str) -> list[dict]:
+        """All finished versions of a table, in no order."""
+        return [json.loads(v) for v in text_values(self.spark, os.path.join(self._dir(database, name), "_manifests"))]
+
+    def finished(self, database: str, name: str, fingerprint: str) -> dict | None:
+        """The latest finished version built from the given inputs, or None."""
+        same = [m for m in self.manifests(database, name) if m["fingerprint"] == fingerprint]
+        return max(same, key=lambda m: m["written_at"], default=None)
+
+    def publish(
+        self, df: DataFrame, database: str, name: str, fingerprint: str, details: dict | None = None
+    ) -> DataFrame:
+        """Write ``df`` as a new version, add its manifest (without it the
+        version is unfinished), then point the catalog at it, so the catalog
+        never shows a version that a resumed run would build again.
+        ``details`` are kept in the manifest.  Earlier versions and manifests
+        are left in place."""
         ensure_database(self.spark, database)
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         version = os.path.join(self._dir(database, name), f"v-{stamp}")
@@ -73,8 +82,13 @@ class Warehouse:
         saved = self.spark.read.parquet(version)
         # Counting reads no column, only the row counts of the new files.
         rows = saved.count()
-        self._register(database, name, version)
-        manifest = {"version": version, "fingerprint": fingerprint, "rows": rows, "written_at": time.time_ns()}
+        manifest = {
+            "version": version,
+            "fingerprint": fingerprint,
+            "rows": rows,
+            "written_at": time.time_ns(),
+            **(details or {}),
+        }
         (
             self.spark.createDataFrame([(json.dumps(manifest),)], "value string")
             .coalesce(1)
@@ -82,16 +96,14 @@ class Warehouse:
             .text(os.path.join(self._dir(database, name), "_manifests", f"m-{stamp}"))
         )
         self._written[(database, name)] = manifest
+        register_external(self.spark, database, name, version)
         return saved
 
-    def _register(self, database: str, name: str, version: str) -> None:
-        qualified = f"{database}.{name}"
-        if self.spark.catalog.tableExists(qualified):
-            location = version.replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(qualified)
-        else:
-            self.spark.catalog.createTable(qualified, path=version, source="parquet")
+    def show(self, database: str, name: str) -> None:
+        """Point the catalog at the latest finished version: a session may
+        have ended before it did so, or keep no catalog between sessions."""
+        ensure_database(self.spark, database)
+        register_external(self.spark, database, name, self.manifest(database, name)["version"])
 
     def read(self, database: str, name: str) -> DataFrame:
         """The published version of a table (pinned to its folder)."""
@@ -109,48 +121,46 @@ def in_parallel(fn, items: list, workers: int = 4) -> list:
 
 
 def default_warehouse(spark: SparkSession) -> str:
-    return work_folder(spark, "warehouse")
+    """Where published tables live unless the caller names a folder: beside
+    the catalog's own tables, so a later session finds them again."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "registro")
 
 
 def _digest(*parts: str) -> str:
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
 
 
-def raw_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Fingerprint of a raw layout folder from its file names, sizes and
-    modification times (file contents are not read)."""
-    listing = (
+def file_fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Fingerprint of each layout folder at or under ``folder``, from its
+    files' names, sizes and modification times (contents are not read).  The
+    executors combine them, so a delivery of many files costs one row for each
+    layout."""
+    parent = F.element_at(F.split("path", "/"), -2)
+    each = F.xxhash64("path", "length", "modificationTime")
+    found = (
         spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
+        .where(parent.isin(*LAYOUTS))
+        .groupBy(parent.alias("layout"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.bit_xor(each).alias("names"))
     )
-    return _digest(*[f"{r.path}|{r.length}|{r.modificationTime}" for r in listing])
+    return {r.layout: _digest(str(r.files), str(r.bytes), str(r.names)) for r in found.collect()}
 
 
 def check_layout_folders(spark: SparkSession, raw_root: str) -> dict[str, str]:
     """Make sure every layout folder exists and holds files (before anything
     is written) and return each folder's fingerprint, from one listing."""
     try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(raw_root)
-            .select("path", "length", "modificationTime")
-            .collect()
-        )
+        prints = file_fingerprints(spark, raw_root)
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"missing delivery folder {raw_root}") from exc
-    by_layout: dict[str, list[str]] = {name: [] for name in LAYOUTS}
-    for r in listing:
-        parent = r.path.rstrip("/").split("/")[-2]
-        if parent in by_layout:
-            by_layout[parent].append(f"{r.path}|{r.length}|{r.modificationTime}")
-    missing = [name for name, files in by_layout.items() if not files]
+    missing = [name for name in LAYOUTS if name not in prints]
     if missing:
         raise FileNotFoundError(f"missing layout folders under {raw_root}: {missing}")
-    return {name: _digest(*sorted(files)) for name, files in by_layout.items()}
+    return prints
 
 
 def ingest_layout(
@@ -166,7 +176,10 @@ def ingest_layout(
     check_identifier(database, "database name")
     folder = os.path.join(raw_root, layout)
     wh = Warehouse(spark, warehouse or default_warehouse(spark))
-    return wh.publish(read_layout_files(spark, folder, layout), database, layout, raw_fingerprint(spark, folder))
+    prints = file_fingerprints(spark, folder)
+    if layout not in prints:
+        raise FileNotFoundError(f"no files in {folder}")
+    return wh.publish(read_layout_files(spark, folder, layout), database, layout, prints[layout])
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
@@ -203,7 +216,10 @@ def snapshot_refresh(
         if not resume or any(u in rebuilt for u in upstream):
             return None
         m = wh.manifest(db, name)
-        return m if m and m.get("fingerprint") == fp else None
+        if not m or m["fingerprint"] != fp:
+            return None
+        wh.show(db, name)
+        return m
 
     def stage(layout: str) -> tuple[str, int]:
         done = fresh(stage_database, layout, prints[layout], [])
@@ -254,19 +270,12 @@ def _stage_fingerprint(spark: SparkSession, database: str) -> str:
     return _digest(database, *files)
 
 
-def register_stage(spark: SparkSession, root: str, database: str = STAGE_DATABASE) -> None:
+def register_stage(spark: SparkSession, root: str, database: str = FOLDER_DATABASE) -> None:
     """Register the seven stage tables found under ``root`` (``<name>.parquet``)
     as external catalog tables, without copying them."""
     ensure_database(spark, database)
     for name in LAYOUTS:
-        path = os.path.join(root, f"{name}.parquet")
-        qualified = f"{database}.{name}"
-        if spark.catalog.tableExists(qualified):
-            location = path.replace("'", "\\'")
-            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{location}'")
-            spark.catalog.refreshTable(qualified)
-        else:
-            spark.catalog.createTable(qualified, path=path, source="parquet")
+        register_external(spark, database, name, os.path.join(root, f"{name}.parquet"))
 
 
 def _model_dm_empresa(spark: SparkSession, stage_database: str, wh: Warehouse, trusted_database: str) -> DataFrame:
@@ -307,7 +316,7 @@ def trusted_refresh(
     root: str,
     database: str = TRUSTED_DATABASE,
     warehouse: str | None = None,
-    stage_database: str = STAGE_DATABASE,
+    stage_database: str = FOLDER_DATABASE,
 ) -> DataFrame:
     """Take the stage tables under ``root`` as the stage layer (registered in
     the catalog), build and save dm_empresa, then dm_cnpj_por_cnae from the

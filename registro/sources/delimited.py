@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from registro.schemas import layout_schema
 
@@ -32,9 +33,21 @@ CSV_OPTIONS = {
 }
 
 
-def read_delimited(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read headerless register text with a fixed positional schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("encoding", ENCODING).csv(folder)
+def _typed(lines: DataFrame, schema: StructType, keep: list[str]) -> DataFrame:
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = F.from_csv(decode_line(F.col("conteudo")), ddl, CSV_OPTIONS)
+    return lines.select(*keep, parsed.alias("_row")).select(
+        *keep, *[F.col("_row")[f.name].alias(f.name) for f in schema.fields]
+    )
+
+
+def read_delimited(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read headerless register text with a fixed positional schema.
+
+    Only a line feed ends a line: a blank line is a row of NULLs and a carriage
+    return stays in its field.  Large files are still split between tasks."""
+    lines = spark.read.option("lineSep", "\n").text(folder)
+    return _typed(lines.select(F.col("value").cast("binary").alias("conteudo")), schema, [])
 
 
 def read_layout_files(spark: SparkSession, folder: str, layout: str) -> DataFrame:
@@ -58,12 +71,5 @@ def parse_lines(lines: DataFrame, layout: str, keep: list[str] | None = None) ->
     layout's typed columns.  Only lines whose file lies in the layout's folder
     are parsed.
     """
-    schema = layout_schema(layout)
     keep = ["arquivo", "linha"] if keep is None else keep
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = F.from_csv(decode_line(F.col("conteudo")), ddl, CSV_OPTIONS)
-    return (
-        lines.where(F.col("arquivo").startswith(f"{layout}/"))
-        .select(*keep, parsed.alias("_row"))
-        .select(*keep, *[F.col("_row")[f.name].alias(f.name) for f in schema.fields])
-    )
+    return _typed(lines.where(F.col("arquivo").startswith(f"{layout}/")), layout_schema(layout), keep)

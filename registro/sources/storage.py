@@ -1,9 +1,10 @@
 """Where tables live: the shared work folder, Parquet writes and the catalog.
 
 Tables are written as Parquet under a folder that every executor can reach.
-By default that is the cluster's shared ``spark.checkpoint.dir``; a caller may
-pass any other shared folder.  Writes always go to new folders; nothing
-written earlier is replaced or removed.
+Tables that last live under the session's ``spark.sql.warehouse.dir`` or a
+folder the caller names; intermediate results go to the cluster's shared
+``spark.checkpoint.dir``.  Writes always go to new folders; nothing written
+earlier is replaced or removed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from registro.schemas import check_identifier
@@ -54,6 +56,34 @@ def ensure_database(spark: SparkSession, database: str) -> str:
     return database
 
 
+def register_external(spark: SparkSession, database: str, name: str, folder: str) -> None:
+    """Point the catalog's external table ``database.name`` at a Parquet
+    folder.  A table whose columns changed is registered anew, so SQL sees the
+    folder's columns; dropping an external entry leaves its files in place."""
+    qualified = f"{check_identifier(database, 'database name')}.{check_identifier(name, 'table name')}"
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} is a managed table or view; it is not replaced")
+        if spark.table(qualified).schema.simpleString() == spark.read.parquet(folder).schema.simpleString():
+            location = folder.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(qualified)
+            return
+        spark.sql(f"DROP TABLE `{database}`.`{name}`")
+    spark.catalog.createTable(qualified, path=folder, source="parquet")
+
+
+def text_values(spark: SparkSession, folder: str) -> list[str]:
+    """All lines of the small text files under ``folder``; none if the folder
+    does not exist.  Any other failure to read it is raised."""
+    try:
+        return [r[0] for r in spark.read.option("recursiveFileLookup", "true").text(folder).collect()]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet to a new folder; an existing folder is an error,
     never replaced."""

@@ -23,7 +23,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +31,7 @@ from registro.functions.dates import is_eight_digit, year_month
 from registro.operators.delivery import ORIGIN, latest_per_key, upsert, winning_rows
 from registro.schemas import KEY, LAYOUTS, layout_schema
 from registro.sources.delimited import parse_lines
+from registro.sources.storage import text_values
 
 LINE_SCHEMA = "arquivo string, linha bigint, conteudo binary"
 
@@ -59,11 +59,7 @@ class BatchSink:
         path = os.path.join(self.root, "_committed")
         if batch_id is not None:
             path = os.path.join(path, f"batch={batch_id}")
-        try:
-            rows = spark.read.option("recursiveFileLookup", "true").text(path).collect()
-        except AnalysisException:
-            return []
-        return [(int(v.split(":")[0]), v.split(":")[1]) for (v,) in rows]
+        return [(int(v.split(":")[0]), v.split(":")[1]) for v in text_values(spark, path)]
 
     def write(self, spark: SparkSession, batch_id: int, frames: dict[str, DataFrame]) -> None:
         if self._markers(spark, batch_id):

@@ -1,6 +1,7 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from registro.operators import delivery as D
 from registro.schemas import KEY
@@ -19,10 +20,13 @@ READER_LINES = [
     'lines";"9"',
     '"8";" pad ";" 5"',
     '"x";"badkey";"4"',
+    "",
+    '"9";"a\rb";"1"',
 ]
 READER_ROWS = [
     (1, 'Ação; "x"', 7), (2, None, None), (3, "ok", None), (4, "short", None), (5, "long", 1),
     (6, "back\\", 0), (7, "two", None), (None, "9", None), (8, " pad ", None), (None, "badkey", 4),
+    (None, None, None), (9, "a\rb", 1),
 ]
 
 
@@ -32,7 +36,7 @@ def test_reader_byte_cases(spark, tmp_path):
     with open(folder / "f.csv", "wb") as fh:
         for line in READER_LINES:
             fh.write(line.encode("iso-8859-1") + b"\n")
-    rows = [tuple(r) for r in read_delimited(spark, str(folder), "a BIGINT, b STRING, c BIGINT").collect()]
+    rows = [tuple(r) for r in read_delimited(spark, str(folder), StructType.fromDDL("a BIGINT, b STRING, c BIGINT")).collect()]
     assert sorted(rows, key=str) == sorted(READER_ROWS, key=str)
 
 

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from registro.plans import quality_jobs, site_jobs, trusted_jobs
+from registro.sources.register import Register
 
 READ_ONLY_JOBS = [
     (module, name)
@@ -51,3 +52,13 @@ def test_site_counts_read_only_the_columns_they_use(spark, medium):
         "ReadSchema: struct<cnpj_basico:bigint,cnpj_ordem:bigint,cnpj_dv:bigint,"
         "dt_inicio_atividade:bigint,uf:string>"
     )
+
+
+def test_wide_table_reads_the_sites_twice(spark, medium):
+    wide = trusted_jobs.wide_from_stage(Register(spark, medium))
+    wide.collect()
+    plan = wide._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "cnpj_basico" in line]
+    by_root = [line for line in scans if "/estabelecimento.parquet" in line or "cnpj_ordem" in line]
+    assert len(by_root) <= 2
+    assert "ReusedExchange [cnpj_basico" in plan
