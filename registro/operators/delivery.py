@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registro.functions.money import parse_money
-from registro.operators.skew import ROW, salted_join, with_row_position
+from registro.operators.skew import ROW, has_at_most, salted_join, with_row_position
 from registro.schemas import KEY, LAYOUT_KEYS, LAYOUTS, integer_positions, layout_schema
 from registro.sources.delimited import decode_line, layout_of, parse_lines
 
@@ -56,15 +56,20 @@ def winning_rows(lines: DataFrame, layout: str) -> DataFrame:
     return latest_per_key(parsed_delivery(lines, layout).where(_complete(LAYOUT_KEYS[layout])), layout)
 
 
-def upsert(stored: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(stored: DataFrame, winners: DataFrame, keys: list[str], broadcast_keys: int = 1_000_000) -> DataFrame:
     """Stored rows whose key was not delivered (repeats kept) plus one
     delivered row per key, in the stored layout.
 
-    The anti join is salted on heavy keys and spread by row position, since
-    one key may be stored as a great many copies."""
+    The keys of an ordinary delivery are few and are broadcast, so the stored
+    rows stay where they are.  Beyond ``broadcast_keys`` of them the join is
+    salted on heavy keys and spread by row position, since one key may be
+    stored as a great many copies."""
     columns = stored.columns
-    positioned = with_row_position(stored)
-    kept = salted_join(positioned, winners.select(*keys), keys, [ROW], how="left_anti")
+    delivered = winners.select(*keys)
+    if has_at_most(delivered, broadcast_keys):
+        kept = stored.join(F.broadcast(delivered), keys, "left_anti")
+    else:
+        kept = salted_join(with_row_position(stored), delivered, keys, [ROW], how="left_anti")
     return kept.select(*columns).unionByName(winners.select(*columns))
 
 

@@ -27,7 +27,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     checkpointed first so the check does not compute them twice."""
     shared_folder(df.sparkSession)
     small = df.checkpoint()
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+    return F.broadcast(small) if has_at_most(small, max_rows) else small
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    return df.limit(rows + 1).count() <= rows
 
 
 ROW = "_row"

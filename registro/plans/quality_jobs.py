@@ -109,6 +109,11 @@ def near_duplicate_company_names(spark: SparkSession, root: str) -> DataFrame:
     return C.near_duplicate_company_names(Register(spark, root).empresa)
 
 
+def regime_transitions_by_size(spark: SparkSession, root: str) -> DataFrame:
+    r = Register(spark, root)
+    return C.regime_transitions_by_size(r.simples_mei, r.empresa)
+
+
 def regime_as_of_date(spark: SparkSession, root: str) -> DataFrame:
     return C.regime_as_of_date(Register(spark, root).simples_mei)
 

@@ -19,7 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registro.operators import reports
@@ -130,22 +130,36 @@ def _digest(*parts: str) -> str:
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
 
 
+def _summaries(files: DataFrame, *by: Column) -> list:
+    """What tells two sets of files apart without reading them; combined on
+    the executors, so that many files cost the driver one row for each set."""
+    return (
+        files.groupBy(*by)
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("length").alias("bytes"),
+            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("names"),
+        )
+        .collect()
+    )
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
 def file_fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
     """Fingerprint of each layout folder at or under ``folder``, from its
-    files' names, sizes and modification times (contents are not read).  The
-    executors combine them, so a delivery of many files costs one row for each
-    layout."""
+    files' names, sizes and modification times."""
     parent = F.element_at(F.split("path", "/"), -2)
-    each = F.xxhash64("path", "length", "modificationTime")
-    found = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .where(parent.isin(*LAYOUTS))
-        .groupBy(parent.alias("layout"))
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.bit_xor(each).alias("names"))
-    )
-    return {r.layout: _digest(str(r.files), str(r.bytes), str(r.names)) for r in found.collect()}
+    found = _summaries(_files(spark, folder).where(parent.isin(*LAYOUTS)), parent.alias("layout"))
+    return {r.layout: _digest(str(r.files), str(r.bytes), str(r.names)) for r in found}
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """Fingerprint of one stored table, from its files."""
+    (r,) = _summaries(_files(spark, path))
+    return _digest(str(r.files), str(r.bytes), str(r.names))
 
 
 def check_layout_folders(spark: SparkSession, raw_root: str) -> dict[str, str]:

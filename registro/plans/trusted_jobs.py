@@ -84,3 +84,8 @@ def report_capital_by_legal_form(spark: SparkSession, root: str) -> DataFrame:
 def sector_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
     reg = Register(spark, root)
     return reports.sector_cohort_counts(wide_from_stage(reg), activities_from_stage(reg, distinct=False))
+
+
+def active_industries_monthly_stock(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return reports.active_industries_monthly_stock(wide_from_stage(reg), activities_from_stage(reg, distinct=False))
