@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registro.functions.dates import is_eight_digit, year_month
-from registro.operators.delivery import ORIGIN, latest_per_key, upsert, winning_rows
+from registro.operators.delivery import latest_per_key, upsert, winning_rows
 from registro.schemas import KEY, LAYOUTS, layout_schema
 from registro.sources.delimited import parse_lines
 from registro.sources.storage import text_values
