@@ -105,3 +105,26 @@ def test_near_duplicate_names_against_brute_force(spark):
     assert got == expected
     assert got[1] == (1, 3) and got[4] == (4, 2) and 7 not in got
     assert duckdb  # DuckDB is not needed for this brute-force check
+
+
+def test_near_duplicate_names_with_typos_and_swapped_words(spark):
+    # Legal names made up for the test, in the groups that they should form.
+    groups = [
+        ["Padaria São João LTDA", "João Padaria São", "Padria Sao Joao ME", "Xadaria São João", "PADARIA SAOJOAO", "Padaria Sao Jaoo", "Padaria São João LTAD"],
+        ["Oficina Boa Vista S/A", "Vista Boa Oficyna"],
+        ["Mercado Central"],
+        ["Mercado Oriental"],
+        ["Edifício Aurora 12"],
+        ["Edifício Aurora 13"],
+        ["Casa LTDA"],
+        ["Cama LTDA"],
+    ]
+    rows, expected = [], {}
+    for names in groups:
+        first = len(rows) + 1
+        for name in names:
+            rows.append((len(rows) + 1, name, 2062, 49, "10,00", 1, None))
+            if len(names) > 1:
+                expected[len(rows)] = (first, len(names))
+    found = near_duplicate_company_names(spark.createDataFrame(rows, EMPRESA)).collect()
+    assert {r.cnpj_basico: (r.grupo, r.tamanho) for r in found} == expected and len(found) == len(expected)
