@@ -100,14 +100,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit on rows (text, lang), on at most ``sample`` of them: as many of each language,
-    those with the smallest text hashes.  None if no row has both a letter and a language."""
+    """Fit on rows (text, lang), on at most ``sample`` different ones: as many of each
+    language, those with the smallest text hashes.  None if no row has both a letter and a language."""
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     languages = sorted(x[0] for x in labelled.select("lang").distinct().collect())
     if not languages:
         return None
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    chosen = labelled.withColumn("_place", place).where(F.col("_place") <= max(1, sample // len(languages))).drop("_place")
+    labelled = labelled.withColumn("_hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
+    # Copies count once, or a large group of them would take the place of other texts.
+    wanted = labelled.select("lang", "_hash").distinct().withColumn("_place", place)
+    wanted = wanted.where(F.col("_place") <= max(1, sample // len(languages))).drop("_place")
+    chosen = labelled.join(F.broadcast(wanted), ["lang", "_hash"]).groupBy("lang", "_hash").agg(F.min("text").alias("text"))
     rows = sorted((lang, bytes(cells)) for lang, cells in chosen.mapInArrow(_features, "lang string, cells binary").collect())
     x = np.array([np.frombuffer(cells, np.float32) for _, cells in rows])
     of = np.array([lang for lang, _ in rows])
