@@ -228,6 +228,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     a shorter text is one shingle.  Two are linked when the shingles they share are at
     least ``percent`` percent of those that either has.  component_id is the smallest
     doc_id that links lead to.  A null or blank text has no shingles and no links.
+    Groups are returned, not links or their number: texts that are in one group already
+    aren't compared, so that a large group doesn't cost a comparison for each pair.
     Rows that repeat a doc_id are kept.  A null doc_id stays null and never names a group
     that has another one.
 
