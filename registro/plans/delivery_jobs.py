@@ -35,8 +35,10 @@ MERGED = ["empresa", "estabelecimento", "simples_mei"]
 def _open(spark: SparkSession, folder: str | None) -> Warehouse:
     """The caller's warehouse, whose published tables the job carries on from.
     Without one, a new warehouse for this run, which starts from the stored
-    tables: a trial that leaves the published ones alone."""
-    return Warehouse(spark, folder or os.path.join(default_warehouse(spark), "runs", uuid.uuid4().hex))
+    tables: a trial that leaves the published ones and the catalog alone."""
+    if folder:
+        return Warehouse(spark, folder)
+    return Warehouse(spark, os.path.join(default_warehouse(spark), "runs", uuid.uuid4().hex), in_catalog=False)
 
 
 def _current(wh: Warehouse, reg: Register, layout: str) -> DataFrame:
@@ -50,6 +52,7 @@ def _merge(wh: Warehouse, reg: Register, layout: str, delivery: str) -> dict:
     fingerprint = f"delivery:{table_fingerprint(wh.spark, table_path(reg.root, delivery))}"
     done = wh.finished(STAGE_DATABASE, layout, fingerprint)
     if done is not None:
+        wh.show(STAGE_DATABASE, layout)
         return done
     lines, keys = reg.table(delivery), LAYOUT_KEYS[layout]
     write_parquet(D.incomplete_key_rows(lines, layout), os.path.join(wh.base, "quarantine", layout, uuid.uuid4().hex))
@@ -97,6 +100,7 @@ def _record_history(wh: Warehouse, reg: Register, delivery: str) -> dict:
     fingerprint = f"delivery:{table_fingerprint(wh.spark, table_path(reg.root, delivery))}"
     done = wh.finished(HISTORY_DATABASE, HISTORY, fingerprint)
     if done is not None:
+        wh.show(HISTORY_DATABASE, HISTORY)
         return done
     if wh.manifest(HISTORY_DATABASE, HISTORY) is None:
         stored = D.version_history(D.status_versions(reg.estabelecimento))
@@ -143,6 +147,7 @@ def apply_monthly_deliveries(
         bridge = bridge_table(wh.read(TRUSTED_DATABASE, "dm_empresa"), _current(wh, reg, "cnae"))
         wh.publish(bridge, TRUSTED_DATABASE, "dm_cnpj_por_cnae", built_from)
     for name in ("dm_empresa", "dm_cnpj_por_cnae"):
+        wh.show(TRUSTED_DATABASE, name)
         rows.append((len(deliveries), name, None, None, wh.manifest(TRUSTED_DATABASE, name)["rows"]))
     return spark.createDataFrame(
         rows, "remessa int, tabela string, novos bigint, substituidos bigint, linhas bigint"

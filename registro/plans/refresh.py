@@ -38,9 +38,12 @@ REPORTS_DATABASE = "cadastro_reports"
 class Warehouse:
     """Versioned tables under one shared folder, registered in the catalog."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, in_catalog: bool = True):
+        """Without ``in_catalog`` the tables stay in their folder, and the session's
+        catalog keeps showing what it showed."""
         self.spark = spark
         self.base = base
+        self.in_catalog = in_catalog
         # Manifests this instance wrote, so a job does not read them back.
         self._written: dict[tuple[str, str], dict] = {}
 
@@ -70,7 +73,6 @@ class Warehouse:
         never shows a version that a resumed run would build again.
         ``details`` are kept in the manifest.  Earlier versions and manifests
         are left in place."""
-        ensure_database(self.spark, database)
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         version = os.path.join(self._dir(database, name), f"v-{stamp}")
         (
@@ -96,14 +98,15 @@ class Warehouse:
             .text(os.path.join(self._dir(database, name), "_manifests", f"m-{stamp}"))
         )
         self._written[(database, name)] = manifest
-        register_external(self.spark, database, name, version)
+        self.show(database, name)
         return saved
 
     def show(self, database: str, name: str) -> None:
         """Point the catalog at the latest finished version: a session may
         have ended before it did so, or keep no catalog between sessions."""
-        ensure_database(self.spark, database)
-        register_external(self.spark, database, name, self.manifest(database, name)["version"])
+        if self.in_catalog:
+            ensure_database(self.spark, database)
+            register_external(self.spark, database, name, self.manifest(database, name)["version"])
 
     def read(self, database: str, name: str) -> DataFrame:
         """The published version of a table (pinned to its folder)."""
