@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registro.llm.bpe import encode_and_decode
+from registro.llm.divergence import source_divergence
 from registro.llm.embedding_groups import similar_vectors
 from registro.llm.language import fit_languages, predict_languages
+from registro.llm.nearest import nearest_neighbours
 from registro.llm.packing import pack_documents
 from registro.llm.quality import judge_quality
 from registro.llm.secret_scan import RULES, create_ledger, secrets_by_path, update_ledger
@@ -80,3 +82,13 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Documents without the 13-word passages that an earlier one has."""
     found = remove_repeated_windows(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return source_divergence(read_table(spark, root, "documents"))
