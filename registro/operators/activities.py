@@ -84,7 +84,7 @@ def activity_cooccurrence_pairs(sites: DataFrame, minimo: int = 5) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the stage tables registered as views.
-_TOKENS_SQL = """
+TOKENS_SQL = """
 WITH t AS (
     SELECT cnpj_basico, cnpj_ordem, cnpj_dv, cnae_fiscal_principal AS codigo, true AS primario
     FROM estabelecimento WHERE cnae_fiscal_principal IS NOT NULL
@@ -97,17 +97,17 @@ WITH t AS (
 )
 """
 
-EXPLODE_ACTIVITY_CODES_SQL = _TOKENS_SQL + """
+EXPLODE_ACTIVITY_CODES_SQL = TOKENS_SQL + """
 SELECT cnpj_basico, cnpj_ordem, cnpj_dv, codigo, principal, codigo IN (SELECT codigo FROM cnae) AS conhecido FROM c
 """
 
-ACTIVITY_COOCCURRENCE_PAIRS_SQL = _TOKENS_SQL + """
+ACTIVITY_COOCCURRENCE_PAIRS_SQL = TOKENS_SQL + """
 SELECT a.codigo AS codigo_a, b.codigo AS codigo_b, count(*) AS sites
 FROM c a JOIN c b USING (cnpj_basico, cnpj_ordem, cnpj_dv)
 WHERE a.codigo < b.codigo GROUP BY 1, 2 HAVING count(*) >= 5
 """
 
-SECTOR_KEYWORD_SITES_SQL = _TOKENS_SQL + """
+SECTOR_KEYWORD_SITES_SQL = TOKENS_SQL + """
 SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv FROM c
 WHERE codigo IN (SELECT codigo FROM cnae WHERE contains(lower(strip_accents(descricao)), 'fabrica'))
 """

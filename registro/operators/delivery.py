@@ -56,21 +56,24 @@ def winning_rows(lines: DataFrame, layout: str) -> DataFrame:
     return latest_per_key(parsed_delivery(lines, layout).where(_complete(LAYOUT_KEYS[layout])), layout)
 
 
-def upsert(stored: DataFrame, winners: DataFrame, keys: list[str], broadcast_keys: int = 1_000_000) -> DataFrame:
-    """Stored rows whose key was not delivered (repeats kept) plus one
-    delivered row per key, in the stored layout.
+def by_delivered(stored: DataFrame, delivered: DataFrame, keys: list[str], how: str, broadcast_keys: int = 1_000_000) -> DataFrame:
+    """Stored rows whose key was delivered (``how`` 'left_semi') or wasn't ('left_anti').
 
     The keys of an ordinary delivery are few and are broadcast, so the stored
     rows stay where they are.  Beyond ``broadcast_keys`` of them the join is
     salted on heavy keys and spread by row position, since one key may be
     stored as a great many copies."""
-    columns = stored.columns
-    delivered = winners.select(*keys)
+    delivered = delivered.select(*keys)
     if has_at_most(delivered, broadcast_keys):
-        kept = stored.join(F.broadcast(delivered), keys, "left_anti")
-    else:
-        kept = salted_join(with_row_position(stored), delivered, keys, [ROW], how="left_anti")
-    return kept.select(*columns).unionByName(winners.select(*columns))
+        return stored.join(F.broadcast(delivered), keys, how).select(*stored.columns)
+    return salted_join(with_row_position(stored), delivered, keys, [ROW], how=how).select(*stored.columns)
+
+
+def upsert(stored: DataFrame, winners: DataFrame, keys: list[str], broadcast_keys: int = 1_000_000) -> DataFrame:
+    """Stored rows whose key was not delivered (repeats kept) plus one
+    delivered row per key, in the stored layout."""
+    kept = by_delivered(stored, winners, keys, "left_anti", broadcast_keys)
+    return kept.unionByName(winners.select(*stored.columns))
 
 
 def delivery_status_transitions(sites: DataFrame, lines: DataFrame) -> DataFrame:

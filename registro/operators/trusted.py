@@ -36,6 +36,8 @@ WIDE_COLUMNS = (
     + REGIME_COLUMNS
     + ["desc_cnae_principal", "ano_situacao_cadastral", "mes_situacao_cadastral"]
 )
+# The company of a wide row, also of one without a site, whose KEY is NULL.
+ROOT = "raiz"
 BRIDGE_COLUMNS = KEY + ["cnae", "desc_cnae"]
 
 
@@ -60,8 +62,10 @@ def wide_table(
     pais: DataFrame,
     salt_buckets: int = 64,
     heavy_root_rows: int = 100_000,
+    with_root: bool = False,
 ) -> DataFrame:
-    """Build the wide table (48 columns, in order).
+    """Build the wide table (48 columns, in order; ``with_root`` adds each row's company as
+    ``ROOT``).
 
     Plan: companies are joined to their regime options first, then to their
     sites; both joins are salted on heavy roots (a few national chains own a
@@ -107,17 +111,17 @@ def wide_table(
         spread_by=["cnpj_ordem", "cnpj_dv", ROW],
         buckets=salt_buckets,
         hot=heavy_keys(estabelecimento, ["cnpj_basico"], heavy_root_rows),
-    ).drop(ROW)
+    ).drop(ROW).withColumn(ROOT, F.col("cnpj_basico"))
 
     # The same count of rows for each root as above, so Spark runs it once.
     site_roots = heavy_keys(estabelecimento, ["cnpj_basico"], 1).select("cnpj_basico")
-    without_sites = companies.join(site_roots, "cnpj_basico", "left_anti").drop("cnpj_basico")
+    without_sites = companies.join(site_roots, "cnpj_basico", "left_anti").withColumnRenamed("cnpj_basico", ROOT)
     wide = with_sites.unionByName(without_sites, allowMissingColumns=True)
     return wide.select(
         *wide.columns,
         year(F.col("dt_situacao_cadastral")).alias("ano_situacao_cadastral"),
         month(F.col("dt_situacao_cadastral")).alias("mes_situacao_cadastral"),
-    ).select(*WIDE_COLUMNS)
+    ).select(*WIDE_COLUMNS, *([ROOT] if with_root else []))
 
 
 def code_tokens(principal, secundaria):

@@ -3,11 +3,15 @@ stage tables.  Each takes a session and the folder and returns a DataFrame."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from registro.operators import reports
+from registro.operators import capital, keyword_index, reports
 from registro.operators.trusted import bridge_table, site_activities, wide_table
-from registro.plans.refresh import TRUSTED_DATABASE, Warehouse, default_warehouse
+from registro.plans.refresh import REPORTS_DATABASE, TRUSTED_DATABASE, Warehouse, default_warehouse
+from registro.plans.snapshots import Snapshots
 from registro.sources.register import Register
 
 
@@ -89,3 +93,33 @@ def sector_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
 def active_industries_monthly_stock(spark: SparkSession, root: str) -> DataFrame:
     reg = Register(spark, root)
     return reports.active_industries_monthly_stock(wide_from_stage(reg), activities_from_stage(reg, distinct=False))
+
+
+def capital_cube(spark: SparkSession, root: str, database: str = REPORTS_DATABASE, warehouse: str | None = None) -> DataFrame:
+    """Counts, sums and means of share capital by start year, state, legal form and size
+    class, with all subtotals, saved as ``database.capital_cubo`` for dashboards."""
+    wh = Warehouse(spark, warehouse or default_warehouse(spark))
+    cells = capital.capital_cells(wide_from_stage(Register(spark, root)))
+    return wh.publish(capital.capital_cube(cells), database, "capital_cubo", f"stage:{root}")
+
+
+WORDS, BITMAPS, SITES = "palavras", "sites_por_codigo", "sites_numerados"
+
+
+def activity_keyword_index(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The words of the activity descriptions, with the codes and sites that each selects.
+    The index is saved in ``folder``, all its tables at once; see ``indexed_sites``."""
+    reg = Register(spark, root)
+    store = Snapshots(spark, folder or os.path.join(default_warehouse(spark), "activity_index", uuid.uuid4().hex))
+    layers = {WORDS: store.layer(WORDS, keyword_index.description_words(reg.cnae)), SITES: store.layer(SITES, keyword_index.numbered_sites(reg.estabelecimento))}
+    layers[BITMAPS] = store.layer(BITMAPS, keyword_index.code_bitmaps(spark.read.parquet(layers[SITES]["rows"])))
+    store.publish(layers, replace=True)
+    counts = keyword_index.keyword_counts(store.read(WORDS), store.read(BITMAPS))
+    return counts.select("palavra", "codigos", "sites", "principais")
+
+
+def indexed_sites(spark: SparkSession, folder: str, palavra: str) -> DataFrame:
+    """KEYs of the sites with an activity whose description has the word ``palavra``, by the
+    index saved in ``folder``."""
+    store = Snapshots(spark, folder)
+    return keyword_index.sites_of_word(store.read(WORDS), store.read(BITMAPS), store.read(SITES), palavra)
