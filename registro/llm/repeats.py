@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registro.llm.arrays import U64, column, flat, lists, run_bounds, texts
+from registro.llm.arrays import U64, column, run_bounds, texts
 from registro.llm.shared import Postings, bucket_count, shared_keys, text_bytes
+from registro.operators.skew import salted_join
 
-RANGES = "doc_id long, content long, starts array<long>, ends array<long>"
+RANGES = "doc_id long, content long, start long, end long"
 
 # The window minima of a text, piece by piece, each with the place of its first window.
 Minima = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]
@@ -32,13 +33,8 @@ def has_earlier(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def ranges_of(docs: np.ndarray, contents: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """One row for each document text, with the ranges to remove."""
-    order = np.lexsort((starts, contents, docs))
-    docs, contents = docs[order], contents[order]
-    bounds = np.flatnonzero(np.concatenate(([True], (docs[1:] != docs[:-1]) | (contents[1:] != contents[:-1]), [True]))) if len(docs) else np.zeros(1, int)
-    return pa.table(
-        {"doc_id": docs[bounds[:-1]], "content": contents[bounds[:-1]], "starts": lists(starts[order], bounds), "ends": lists(ends[order], bounds)}
-    )
+    """Ranges to remove from the texts of documents."""
+    return pa.table({name: x.astype(np.int64) for name, x in zip(("doc_id", "content", "start", "end"), (docs, contents, starts, ends))})
 
 
 def flagged_ranges(flags: np.ndarray, of: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,13 +53,23 @@ def with_content(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_content", F.hash("text").cast("long"))
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, _content) whose whole text an earlier document has."""
+    named = with_content(docs).select("doc_id", "_content", F.xxhash64("text").alias("_text"))
+    first = named.groupBy("_text", "_content").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
+    return salted_join(named, first, ["_text", "_content"], ["doc_id"]).where("doc_id > _first").select("doc_id", "_content")
+
+
 def candidates(docs: DataFrame, minima: Minima, per_byte: float) -> DataFrame:
-    """Documents (doc_id, text, _content) with the window minima that they share with
-    another one in ``keys``.  Equal windows have equal minima, so nothing else can
+    """Documents with their ``_content`` and, in ``_keys``, the window minima that they share
+    with another one.  Equal windows have equal minima, so nothing else can
     repeat.  ``per_byte`` is about how many minima a byte of text has.
 
-    All documents stay, so that the texts are shuffled as they are for ``cut_out``, and
-    Spark does it once for both."""
+    ``_copied`` has the _content of texts that repeat as a whole.  What they share with
+    later documents is also in the first of their copies, so nobody needs to look at them.
+
+    All documents stay, with all columns, so that they are shuffled as they are for
+    ``cut_out``, and Spark does it once for both."""
 
     def postings(batch: pa.RecordBatch) -> Iterator[Postings]:
         for doc, raw in zip(column(batch, "doc_id"), texts(batch)):
@@ -73,10 +79,12 @@ def candidates(docs: DataFrame, minima: Minima, per_byte: float) -> DataFrame:
                 yield keys, np.full(len(keys), doc), np.zeros(len(keys), np.int64)
 
     given = docs.where("doc_id is not null").select("doc_id", "text")
-    shared = shared_keys(given, postings, bucket_count(text_bytes(given) * per_byte))
-    keys = shared.groupBy("owner").agg(F.collect_list("key").alias("keys"))
-    joined = with_content(docs.select("doc_id", "text")).join(keys, F.col("doc_id") == F.col("owner"), "left").drop("owner")
-    return joined.withColumns({"doc_id": F.coalesce("doc_id", F.lit(0)), "keys": F.coalesce("keys", F.array().cast("array<bigint>"))})
+    shared = shared_keys(given, postings, bucket_count(text_bytes(given) * per_byte)).select("owner", "key", F.lit(None).cast("long").alias("_copy"))
+    marks = shared.union(_later_copies(given).select("doc_id", F.lit(None).cast("long"), "_content"))
+    marks = marks.groupBy(F.col("owner").alias("_owner")).agg(F.collect_list("key").alias("_keys"), F.collect_set("_copy").alias("_copied"))
+    joined = with_content(docs).join(marks, F.col("doc_id") == F.col("_owner"), "left").drop("_owner")
+    none = F.array().cast("array<bigint>")
+    return joined.withColumns({"doc_id": F.coalesce("doc_id", F.lit(0)), "_keys": F.coalesce("_keys", none), "_copied": F.coalesce("_copied", none)})
 
 
 def shared_runs(raw: np.ndarray, keys: np.ndarray, minima: Minima) -> Iterator[tuple[int, int, int]]:
@@ -100,11 +108,14 @@ def cut_out(docs: DataFrame, ranges: DataFrame, cut: Callable[[np.ndarray, np.nd
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, found = column(batch, "_content"), batch.column(batch.schema.get_field_index("_found"))
+            sizes = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            of, begin, end = (x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten())
+            last = np.cumsum(sizes)
             rows = []
             for i, raw in enumerate(texts(batch)):
-                parts = [x for x in found[i].as_py() or () if x["content"] == contents[i]]
-                starts = np.array([y for x in parts for y in x["starts"]], np.int64)
-                ends = np.array([y for x in parts for y in x["ends"]], np.int64)
+                mine = slice(last[i] - sizes[i], last[i])
+                same = of[mine] == contents[i]
+                starts, ends = begin[mine][same], end[mine][same]
                 order = np.argsort(starts, kind="stable")
                 starts, ends = starts[order], np.maximum.accumulate(ends[order])
                 new = np.concatenate(([True], starts[1:] > ends[:-1]))[: len(starts)]
@@ -116,6 +127,6 @@ def cut_out(docs: DataFrame, ranges: DataFrame, cut: Callable[[np.ndarray, np.nd
     from pyspark.sql.pandas.types import to_arrow_type
 
     types = [to_arrow_type(x.dataType) for x in added]
-    found = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("content", "starts", "ends")).alias("_found"))
+    found = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("content", "start", "end")).alias("_found"))
     marked = with_content(docs).join(found, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     return marked.mapInArrow(finish, StructType(docs.schema.fields + added.fields))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from registro.llm.arrays import PIECE, column, flat, lists, run_bounds, sliding_min, texts, window_hashes
+from registro.llm.arrays import PIECE, column, flat, run_bounds, sliding_min, texts, window_hashes
 from registro.llm.repeats import RANGES, candidates, cut_out, flagged_ranges, has_earlier, ranges_of, shared_runs
 from registro.llm.shared import bucket_count, text_bytes
 
@@ -26,8 +26,8 @@ WIDTH = 50
 # Bytes of the groups among which a window's minimum is found.
 GROUP = 16
 BYTES_IN_A_BUCKET = 8 << 20
-# Suffixes that a task sorts at a time.
-RUN = 50_000
+# Suffixes that a task sorts at a time, and bytes of them that it hashes at a time.
+RUN, SLICE = 50_000, 1 << 20
 
 RUNS = "bucket long, docs array<long>, contents array<int>, starts array<int>, lengths array<int>, common array<int>, rest binary"
 ADDED = (
@@ -113,18 +113,20 @@ def _decoded(row: dict) -> Iterator[tuple[int, bytes, Place]]:
 def _sorted_runs(width: int, group: int, buckets: int):
     """A task's suffixes, sorted and front-coded, a row for each bucket.  If a smaller
     document of the task has an equal suffix, all its windows repeat: it goes to any
-    bucket, without its bytes."""
+    bucket, without its bytes.  So does a text that repeats as a whole."""
     minima = _minima(width, group)
 
-    def rows(held: list[tuple[int, bytes, Place]]) -> pa.RecordBatch:
+    def rows(held: list[tuple[int, bytes, Place]], whole: list[tuple[int, Place]]) -> pa.RecordBatch:
         held.sort()
         out: dict[str, list] = {x: [] for x in ("bucket", "docs", "contents", "starts", "lengths", "common", "rest")}
         open_: dict[int, list] = {}
         known: dict[int, list] = {}
+        for length, place in whole:
+            known.setdefault(place[0] % buckets, []).append((length, place))
         before = None
         for bucket, suffix, place in held:
             if before and before[0] == suffix and before[1] < place[0]:
-                known.setdefault(place[0] % buckets, []).append((suffix, place))
+                known.setdefault(place[0] % buckets, []).append((len(suffix), place))
             else:
                 open_.setdefault(bucket, []).append((suffix, place))
                 before = suffix, place[0]
@@ -132,35 +134,61 @@ def _sorted_runs(width: int, group: int, buckets: int):
             for bucket, suffixes in found.items():
                 common, rest = _coded(suffixes) if coded else ([], None)
                 places = zip(*(place for _, place in suffixes))
-                for name, values in zip(out, (bucket, *map(list, places), [len(x) for x, _ in suffixes], common, rest)):
+                lengths = [len(x) if coded else x for x, _ in suffixes]
+                for name, values in zip(out, (bucket, *map(list, places), lengths, common, rest)):
                     out[name].append(values)
         kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 4, pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out.values(), kinds)], names=list(out))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, bytes, Place]] = []
+        whole: list[tuple[int, Place]] = []
         for batch in batches:
-            keys, sizes = flat(batch, "keys")
+            keys, sizes = flat(batch, "_keys")
             ends = np.cumsum(sizes)
+            copied = batch.column(batch.schema.get_field_index("_copied")).to_pylist()
             for i, (doc, content, raw) in enumerate(zip(column(batch, "doc_id").tolist(), column(batch, "_content").tolist(), texts(batch))):
+                if content in copied[i]:
+                    whole += [(len(raw), (doc, content, 0))] if len(raw) >= width else []
+                    continue
                 for key, first, windows in shared_runs(raw, keys[ends[i] - sizes[i] : ends[i]], minima):
                     held.append((key % buckets, raw[first : first + windows + width - 1].tobytes(), (doc, content, first)))
                 if len(held) >= RUN:
-                    yield rows(held)
-                    held = []
-        if held:
-            yield rows(held)
+                    yield rows(held, whole)
+                    held, whole = [], []
+        if held or whole:
+            yield rows(held, whole)
 
     return pack
 
 
+def _all_windows(suffixes: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, suffix and place of every window, worked out for a few suffixes at a time."""
+    lengths = np.array([len(x) for x in suffixes])
+    slices = np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE, prepend=-1))
+    found = []
+    for begin, end in zip(slices, np.append(slices[1:], len(suffixes))):
+        sizes = lengths[begin:end]
+        string = np.repeat(np.arange(end - begin), sizes)
+        at = np.arange(len(string)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        whole = np.flatnonzero(at <= sizes[string] - width)
+        hashes = window_hashes(np.frombuffer(b"".join(suffixes[begin:end]), np.uint8), width)[whole]
+        found.append((hashes, (string[whole] + begin).astype(np.int32), at[whole].astype(np.int32)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _repeated(width: int):
     def repeated(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        ranges = [(*place, place[2] + length) for row in rows if row["rest"] is None for *place, length in zip(row["docs"], row["contents"], row["starts"], row["lengths"])]
+        runs, ranges = [], []
+        for row in table.to_pylist():
+            if row["rest"] is None:
+                starts = np.array(row["starts"])
+                ranges.append((np.array(row["docs"]), np.array(row["contents"]), starts, starts + row["lengths"]))
+            else:
+                runs.append(_decoded(row))
         suffixes: list[bytes] = []
         of, places = [], []
-        for common, suffix, place in merge_runs([_decoded(row) for row in rows if row["rest"] is not None]):
+        for common, suffix, place in merge_runs(runs):
             if not suffixes or common < len(suffix) or len(suffix) != len(suffixes[-1]):
                 suffixes.append(suffix)
             of.append(len(suffixes) - 1)
@@ -172,20 +200,17 @@ def _repeated(width: int):
             first_doc = np.minimum.reduceat(docs, run_bounds(of)[:-1])
             # Equal suffixes: all but the smallest document's repeat as a whole.
             later = docs > first_doc[of]
-            ranges += zip(docs[later], contents[later], starts[later], (starts + lengths[of])[later])
+            ranges.append((docs[later], contents[later], starts[later], (starts + lengths[of])[later]))
             # The others may repeat in part: look at each window.
-            string = np.repeat(np.arange(len(suffixes)), lengths)
-            at = np.arange(len(string)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            whole = np.flatnonzero(at <= lengths[string] - width)
-            hashes = window_hashes(np.frombuffer(b"".join(suffixes), np.uint8), width)[whole]
-            found, start, end = flagged_ranges(has_earlier(hashes, first_doc[string[whole]]), string[whole], at[whole], width)
+            hashes, string, at = _all_windows(suffixes, width)
+            found, start, end = flagged_ranges(has_earlier(hashes, first_doc[string]), string, at, width)
             # A suffix's smallest document may hold it more than once.
             own = np.flatnonzero(~later)
             low, high = np.searchsorted(found, of[own]), np.searchsorted(found, of[own], side="right")
             holder = np.repeat(own, high - low)
             pick = np.arange(len(holder)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
-            ranges += zip(docs[holder], contents[holder], starts[holder] + start[pick], starts[holder] + end[pick])
-        return ranges_of(*np.array(ranges, np.int64).reshape(-1, 4).T)
+            ranges.append((docs[holder], contents[holder], starts[holder] + start[pick], starts[holder] + end[pick]))
+        return ranges_of(*map(np.concatenate, zip(*ranges)))
 
     return repeated
 

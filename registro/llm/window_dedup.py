@@ -39,21 +39,27 @@ def _minima(words: int, group: int):
 def _super_kmers(words: int, group: int, buckets: int):
     """Runs of windows with the same shared minimiser, each as one string.  If a smaller
     document of this batch has the same string, all windows of the run repeat: the row
-    says so without the string, and goes to any bucket."""
+    says so without the string, and goes to any bucket.  So does one row for a text that
+    repeats as a whole."""
     minima = _minima(words, group)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, smallest = [], {}
-            keys, sizes = flat(batch, "keys")
+            rows, smallest, whole = [], {}, []
+            keys, sizes = flat(batch, "_keys")
             ends = np.cumsum(sizes)
+            copied = batch.column(batch.schema.get_field_index("_copied")).to_pylist()
             for i, (doc, content, raw) in enumerate(zip(column(batch, "doc_id"), column(batch, "_content"), texts(batch))):
                 starts, stops = word_spans(raw)
+                if content in copied[i]:
+                    if len(starts) >= words:
+                        whole.append((doc % buckets, doc, content, 0, len(starts) - words + 1, None))
+                    continue
                 for key, first, windows in shared_runs(raw, keys[ends[i] - sizes[i] : ends[i]], minima):
                     string = b" ".join(raw[starts[first] : stops[first + windows + words - 2]].tobytes().split())
                     smallest[string] = min(doc, smallest.get(string, doc))
                     rows.append((key % buckets, doc, content, first, windows, string))
-            made = [row if row[1] == smallest[row[5]] else (row[1] % buckets, *row[1:5], None) for row in rows]
+            made = [row if row[1] == smallest[row[5]] else (row[1] % buckets, *row[1:5], None) for row in rows] + whole
             if made:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.int64() if i < 5 else pa.binary()) for i, x in enumerate(zip(*made))],
