@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from registro.llm.arrays import U64, lists, mix, ngram_hashes, texts, word_hashes
 from registro.llm.graph import connected_components
 from registro.llm.shared import Postings, bucket_count, shared_keys, text_bytes
+from registro.operators.skew import broadcast_if_small
 from registro.sources.storage import shared_folder, work_folder
 
 WORDS = 5
@@ -34,6 +35,8 @@ SETS_IN_A_BUCKET = 1_000_000
 POSTINGS_IN_A_TASK = 200_000
 # Bits of the filter that spares most texts a shuffle: 2 MB, whatever the corpus size.
 FILTER_BITS = 1 << 24
+# So many ids are sent to all tasks: 8 MB.  More are joined by a shuffle.
+IDS_TO_ALL = 1_000_000
 
 SCAN = "doc_id long, n_shingles long, shingle_set long, block int, counts binary"
 SETS = "shingle_set long, shingles array<long>, second array<int>, third array<int>"
@@ -139,26 +142,41 @@ def _whole_sets(levels, words: int, percent: int):
     return sets
 
 
-def _save_by_set(sets: DataFrame, buckets: int) -> DataFrame:
-    """Save the sets bucketed by their hash: joins on it then move pairs, not sets."""
+def _save_by_set(sets: DataFrame, buckets: int, name: str) -> DataFrame:
+    """Save the sets bucketed by their hash, as table ``name``: joins on it then move pairs,
+    not sets.  A task writes one bucket, as one file."""
     spark = sets.sparkSession
-    name = f"shingle_sets_{uuid.uuid4().hex}"
-    writer = sets.write.bucketBy(buckets, "shingle_set").option("path", work_folder(spark, name))
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = sets.repartition(buckets, "shingle_set").write.bucketBy(buckets, "shingle_set").option("path", work_folder(spark, name))
     writer.saveAsTable(name)
     return spark.table(name)
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids``.  A bitmap of hashed ids drops most
-    others where they are read; the join decides."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+def _marked(docs: DataFrame, ids: DataFrame, by: str) -> DataFrame:
+    """Adds ``_marked``, which is true for all rows whose ``by`` is in ``ids`` and few others:
+    a bitmap of hashed ids tells, so that most rows are decided where they are read."""
+    place = F.pmod(F.xxhash64(by), F.lit(FILTER_BITS))
     bits = ids.select(place.alias("_place")).groupBy(F.expr("bitmap_bucket_number(_place)").alias("_bucket"))
     bits = bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(_place))").alias("_bits"))
     byte = F.conv(F.hex(F.expr("substring(_bits, int(bitmap_bit_position(_place) div 8) + 1, 1)")), 16, 10).cast("int")
     is_set = F.expr("shiftright(_byte, int(bitmap_bit_position(_place) % 8)) % 2 = 1")
-    near = docs.withColumn("_place", place).withColumn("_bucket", F.expr("bitmap_bucket_number(_place)"))
-    near = near.join(F.broadcast(bits), "_bucket").withColumn("_byte", byte).where(is_set)
-    return near.select(docs.columns).join(ids, "doc_id", "left_semi")
+    placed = docs.withColumn("_place", place).withColumn("_bucket", F.expr("bitmap_bucket_number(_place)"))
+    found = placed.join(F.broadcast(bits), "_bucket", "left").withColumn("_byte", byte).withColumn("_marked", F.coalesce(is_set, F.lit(False)))
+    return found.select(*docs.columns, "_marked")
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``by`` is in ``ids``."""
+    near = _marked(docs, ids, by).where("_marked").drop("_marked")
+    return near.join(broadcast_if_small(ids, IDS_TO_ALL), by, "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``by`` isn't in ``ids``.  Rows that aren't marked stay where
+    they are read; if most stay, hardly any text is shuffled."""
+    marked = _marked(docs, ids, by)
+    near = marked.where("_marked").drop("_marked").join(ids, by, "left_anti")
+    return marked.where("not _marked").drop("_marked").unionByName(near)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -252,10 +270,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     waiting = _undecided(postings.withColumn("component", F.col("shingle_set")), percent)
     classes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
     one_of_each = classes.join(waiting.select("shingle_set").distinct(), "shingle_set", "left_semi")
-    wanted = _with_ids(docs, one_of_each.select("doc_id")).select("text")
-    sets = _save_by_set(wanted.mapInArrow(_whole_sets(levels, words, percent), SETS), 1 + int(expected) // SETS_IN_A_BUCKET)
-
-    components = _join_sets(waiting, sets, percent)
+    wanted = with_ids(docs, one_of_each.select("doc_id")).select("text")
+    name = f"shingle_sets_{uuid.uuid4().hex}"
+    sets = _save_by_set(wanted.mapInArrow(_whole_sets(levels, words, percent), SETS), 1 + int(expected) // SETS_IN_A_BUCKET, name)
+    try:
+        components = _join_sets(waiting, sets, percent)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
     if components is not None:
         classes = classes.join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
         classes = classes.withColumn("component", F.coalesce("component", "shingle_set"))
