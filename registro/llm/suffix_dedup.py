@@ -25,7 +25,8 @@ from registro.llm.shared import bucket_count, text_bytes
 WIDTH = 50
 # Bytes of the groups among which a window's minimum is found.
 GROUP = 16
-BYTES_IN_A_BUCKET = 8 << 20
+# What a task merges at a time; it holds many times as much in memory.
+BYTES_IN_A_BUCKET = 2 << 20
 # Suffixes that a task sorts at a time, and bytes of them that it hashes at a time.
 RUN, SLICE = 50_000, 1 << 20
 
