@@ -89,11 +89,14 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float =
     that stands for its component.  Vectors that are null, empty, all zero, or hold null or
     non-finite components have no links, nor do vectors of different lengths.  Every link
     is checked in double precision; a pair just at the threshold is found with probability
-    ``recall``.  Equal vectors are compared once, however many there are."""
+    ``recall``.  Equal vectors are compared once, however many there are.  Rows that repeat a
+    vec_id are all kept; a vector that only rows without a vec_id have isn't compared."""
     shared_folder(vectors.sparkSession)
     given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    sound = given.withColumn("_norm", F.sqrt(square)).where("_norm > 0 and _norm < double('infinity')")
+    usable = F.coalesce(F.expr("_norm > 0 and _norm < double('infinity')"), F.lit(False))
+    measured = given.withColumn("_norm", F.sqrt(square))
+    sound = measured.where(usable)
     sound = sound.withColumn("vector", F.expr("transform(embedding, x -> x / _norm)"))
     classes = sound.groupBy("embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
@@ -117,7 +120,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float =
     classes = classes.select("embedding", "copies", "links", F.coalesce("component", "id").alias("component"))
     named = sound.select("vec_id", "embedding").join(classes, "embedding", "left")
     named = named.select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
-    rest = given.join(sound.select("vec_id").distinct(), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long"), "vec_id")
+    rest = measured.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     every = named.union(rest)
     return every.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")

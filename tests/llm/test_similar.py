@@ -68,3 +68,9 @@ def test_vectors_as_by_comparing_all_pairs(spark):
         assert (row.n_links, row.component_id, row.kept) == (n, label[row.vec_id], label[row.vec_id] == row.vec_id)
     assert found.count() == len(rows)
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_every_row_of_vectors_stays_whatever_its_id(spark):
+    rows = [(None, [1.0, 0.0]), (2, [1.0, 0.0]), (2, None), (3, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, None)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).select("vec_id", "n_links", "component_id").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(None, 1, 2), (2, 1, 2), (2, 0, 2), (3, 0, 3), (None, 0, None), (None, 0, None)]))
