@@ -63,10 +63,14 @@ def wide_table(
     salt_buckets: int = 64,
     heavy_root_rows: int = 100_000,
     with_root: bool = False,
+    by_company: bool = False,
 ) -> DataFrame:
     """Build the wide table (48 columns, in order; ``with_root`` adds each row's company as
     ``ROOT``).
 
+    With ``by_company`` the three large tables are stored by company, without heavy
+    roots (see ``plans.company_buckets``), and are joined where they lie.
+
     Plan: companies are joined to their regime options first, then to their
     sites; both joins are salted on heavy roots (a few national chains own a
     large share of all sites, and a root's regime row may be repeated).  The
@@ -87,16 +91,15 @@ def wide_table(
         "natureza_juridica",
         "desc_natureza_juridica",
     )
+
+    def joined(large: DataFrame, small: DataFrame, source: DataFrame, spread_by: list[str], how: str) -> DataFrame:
+        if by_company:
+            return large.join(small, "cnpj_basico", how)
+        hot = heavy_keys(source, ["cnpj_basico"], heavy_root_rows)
+        return salted_join(large, small, ["cnpj_basico"], spread_by, how, salt_buckets, hot=hot)
+
     regimes = with_row_position(simples_mei).select("cnpj_basico", *REGIME_COLUMNS, ROW)
-    with_regimes = salted_join(
-        regimes,
-        companies,
-        keys=["cnpj_basico"],
-        spread_by=[ROW],
-        how="right",
-        buckets=salt_buckets,
-        hot=heavy_keys(simples_mei, ["cnpj_basico"], heavy_root_rows),
-    ).drop(ROW)
+    with_regimes = joined(regimes, companies, simples_mei, [ROW], "right").drop(ROW)
 
     # The row position spreads a heavy root's rows over the salt buckets even
     # when they are exact copies of one site.
@@ -104,14 +107,8 @@ def wide_table(
     sites = _describe(sites, municipio, "municipio", "desc_municipio")
     sites = _describe(sites, pais, "pais", "desc_pais")
     sites = _describe(sites, cnae, "cnae_fiscal_principal", "desc_cnae_principal")
-    with_sites = salted_join(
-        sites,
-        with_regimes,
-        keys=["cnpj_basico"],
-        spread_by=["cnpj_ordem", "cnpj_dv", ROW],
-        buckets=salt_buckets,
-        hot=heavy_keys(estabelecimento, ["cnpj_basico"], heavy_root_rows),
-    ).drop(ROW).withColumn(ROOT, F.col("cnpj_basico"))
+    with_sites = joined(sites, with_regimes, estabelecimento, ["cnpj_ordem", "cnpj_dv", ROW], "inner")
+    with_sites = with_sites.drop(ROW).withColumn(ROOT, F.col("cnpj_basico"))
 
     # The same count of rows for each root as above, so Spark runs it once.
     site_roots = heavy_keys(estabelecimento, ["cnpj_basico"], 1).select("cnpj_basico")
