@@ -11,27 +11,25 @@ read it:
 * ``start_site_merge``: apply delivered sites to the site table, the line with
   the greatest (arquivo, linha) winning whatever the arrival order.
 
-Each job writes its micro-batches through a ``BatchSink``: a batch goes to a
-new attempt folder and is then marked committed; a batch replayed after a
-restart is skipped if it was committed, and readers see committed attempts
-only.  Together with the stream checkpoint a restart neither loses nor
-repeats a line, and nothing written earlier is replaced.
+Each job adds its micro-batches to tables in snapshots (``plans.snapshots``): a batch is a
+new layer of each table, published for all of them in one step, and a batch replayed after a
+restart is skipped if it was published.  Together with the stream checkpoint a restart
+neither loses nor repeats a line.  Tables with many layers are folded into one, so readers
+open a bounded number of folders however long a stream runs.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registro.functions.dates import is_eight_digit, year_month
-from registro.operators.delivery import latest_per_key, upsert, winning_rows
+from registro.operators.delivery import by_delivered, upsert, winning_rows
+from registro.plans.snapshots import Snapshots
 from registro.schemas import KEY, LAYOUTS, layout_schema
 from registro.sources.delimited import parse_lines
-from registro.sources.storage import text_values
+from registro.sources.storage import shared_folder
 
 LINE_SCHEMA = "arquivo string, linha bigint, conteudo binary"
 
@@ -49,38 +47,22 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return writer.start()
 
 
-class BatchSink:
-    """Exactly-once output of micro-batches under one folder."""
-
-    def __init__(self, root: str):
-        self.root = root
+def _batches(spark: SparkSession, folder: str, batch_id: int) -> Snapshots | None:
+    """The tables that a stream adds to, or None if they have this batch already.  Batches
+    are numbered in order, so the last one tells."""
+    store = Snapshots(spark, folder)
+    done = store.latest["applied"]
+    return None if done and int(done[-1]) >= batch_id else store
 
-    def _markers(self, spark: SparkSession, batch_id: int | None = None) -> list[tuple[int, str]]:
-        path = os.path.join(self.root, "_committed")
-        if batch_id is not None:
-            path = os.path.join(path, f"batch={batch_id}")
-        return [(int(v.split(":")[0]), v.split(":")[1]) for v in text_values(spark, path)]
 
-    def write(self, spark: SparkSession, batch_id: int, frames: dict[str, DataFrame]) -> None:
-        if self._markers(spark, batch_id):
-            return
-        attempt = uuid.uuid4().hex
-        for name, df in frames.items():
-            df.write.mode("errorifexists").parquet(self._path(name, batch_id, attempt))
-        marker = os.path.join(self.root, "_committed", f"batch={batch_id}", f"attempt={attempt}")
-        spark.createDataFrame([(f"{batch_id}:{attempt}",)], "value string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(marker)
+def _add(store: Snapshots, batch_id: int, rows: dict[str, DataFrame]) -> None:
+    store.publish({name: store.layer(name, df) for name, df in rows.items()}, str(batch_id), most_applied=1)
 
-    def _path(self, name: str, batch_id: int, attempt: str) -> str:
-        return os.path.join(self.root, name, f"batch={batch_id}", f"attempt={attempt}")
 
-    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        committed = dict(sorted(self._markers(spark)))
-        paths = [self._path(name, b, a) for b, a in committed.items()]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
+def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A table that a stream adds to; empty before its first batch."""
+    store = Snapshots(spark, folder)
+    return store.read(name) if name in store.latest["tables"] else spark.createDataFrame([], schema)
 
 
 def _layout_ddl(layout: str) -> str:
@@ -92,13 +74,14 @@ def start_ingest(
     spark: SparkSession, source: str, stage_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Parse every arriving line by its layout and append the rows, with
-    their origin, to that layout's stage folder under ``stage_root``."""
-    sink = BatchSink(stage_root)
+    their origin, to that layout's stage table under ``stage_root``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if (store := _batches(spark, stage_root, batch_id)) is None:
+            return
         batch.persist()
         try:
-            sink.write(spark, batch_id, {layout: parse_lines(batch, layout) for layout in LAYOUTS})
+            _add(store, batch_id, {layout: parse_lines(batch, layout) for layout in LAYOUTS})
         finally:
             batch.unpersist()
 
@@ -108,7 +91,7 @@ def start_ingest(
 def read_ingested(spark: SparkSession, stage_root: str, layout: str) -> DataFrame:
     """Rows a streaming ingest has appended for a layout: origin and the
     layout's columns."""
-    return BatchSink(stage_root).read(spark, layout, _layout_ddl(layout))
+    return _read(spark, stage_root, layout, _layout_ddl(layout))
 
 
 def closure_events(lines: DataFrame) -> DataFrame:
@@ -135,53 +118,63 @@ def start_closure_counts(
         .agg(F.count(F.lit(1)).alias("fechamentos"))
     )
 
-    sink = BatchSink(output)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write(spark, batch_id, {"contagens": batch.withColumn("_batch", F.lit(batch_id))})
+        if store := _batches(spark, output, batch_id):
+            _add(store, batch_id, {"contagens": batch.withColumn("_batch", F.lit(batch_id).cast("long"))})
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
 
 
 def read_closure_counts(spark: SparkSession, output: str) -> DataFrame:
     """Latest count per (uf, ano_mes) over all emitted batches."""
-    updates = BatchSink(output).read(
-        spark, "contagens", "uf string, ano_mes string, fechamentos bigint, _batch bigint"
-    )
+    updates = _read(spark, output, "contagens", "uf string, ano_mes string, fechamentos bigint, _batch bigint")
     return updates.groupBy("uf", "ano_mes").agg(
         F.max_by("fechamentos", "_batch").cast("bigint").alias("fechamentos")
     )
 
 
+SITES, ORIGINS = "estabelecimento", "origens"
+
+
+def _newer(winners: DataFrame, merged: DataFrame) -> DataFrame:
+    """Winners that come after the line that their KEY was merged from, if it was."""
+    last = merged.groupBy(*KEY).agg(F.max(F.struct("arquivo", "linha")).alias("_last"))
+    found = winners.join(last, KEY, "left").where("_last is null or struct(arquivo, linha) > _last")
+    return found.select(winners.columns)
+
+
 def start_site_merge(
-    spark: SparkSession, source: str, overlay: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, stored: str, folder: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert delivered sites, batch by batch, into an overlay of the site
-    table.
-
-    Each micro-batch writes the winning row per KEY among its own lines as
-    one committed batch (a committed batch replayed after a restart is
-    skipped).  Keeping
-    the line with the greatest (arquivo, linha) is associative and repeatable,
-    so the overlay's current rows are the winners over all batch folders,
-    whatever order the lines arrived in; ``merged_sites`` applies them.
-    """
+    """Upsert delivered sites, batch by batch, into a site table that starts
+    as the Parquet table ``stored`` and is published in ``folder``.
 
-    sink = BatchSink(overlay)
+    A batch writes the rows of the companies that it touches, and no others.
+    The line that each KEY was merged from is kept, so that the one with the
+    greatest (arquivo, linha) wins whatever order lines arrive in.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write(spark, batch_id, {"vencedores": winning_rows(batch, "estabelecimento")})
+        if (store := _batches(spark, folder, batch_id)) is None:
+            return
+        shared_folder(spark)
+        if not store.latest["tables"]:
+            store.publish({SITES: {"rows": stored, "by": "cnpj_basico", "replaces": None}})
+        winners = winning_rows(batch, SITES)
+        if ORIGINS in store.latest["tables"]:
+            winners = _newer(winners, store.read(ORIGINS))
+        winners = winners.checkpoint()
+        touched = winners.select("cnpj_basico").distinct().checkpoint()
+        sites = by_delivered(store.read(SITES), touched, ["cnpj_basico"], "left_semi")
+        layers = {
+            SITES: store.layer(SITES, upsert(sites, winners, KEY), "cnpj_basico", touched),
+            ORIGINS: store.layer(ORIGINS, winners.select(*KEY, "arquivo", "linha")),
+        }
+        store.publish(layers, str(batch_id), most_applied=1)
 
     return _start(line_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def overlay_rows(spark: SparkSession, overlay: str) -> DataFrame:
-    """Current overlay: the winning delivered row per KEY over all batches."""
-    deltas = BatchSink(overlay).read(spark, "vencedores", _layout_ddl("estabelecimento"))
-    return latest_per_key(deltas, "estabelecimento")
-
-
-def merged_sites(spark: SparkSession, stored: DataFrame, overlay: str) -> DataFrame:
-    """The site table: stored rows of KEYs never delivered, plus the latest
-    overlay row of every delivered KEY."""
-    return upsert(stored, overlay_rows(spark, overlay), KEY)
+def merged_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The site table as the last batch left it."""
+    return Snapshots(spark, folder).read(SITES)

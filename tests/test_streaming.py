@@ -39,19 +39,21 @@ def test_stream_closure_counts_match_batch(spark, medium, tmp_path):
 
 
 def test_stream_site_merge_matches_batch_merge(spark, medium, tmp_path):
-    lines, out = _run_in_two_parts(spark, medium, tmp_path, S.start_site_merge)
-    stored = spark.read.parquet(os.path.join(medium, "estabelecimento.parquet"))
+    path = os.path.join(medium, "estabelecimento.parquet")
+    start = lambda spark, source, out, checkpoint: S.start_site_merge(spark, source, path, out, checkpoint)
+    lines, out = _run_in_two_parts(spark, medium, tmp_path, start)
+    stored = spark.read.parquet(path)
     batch = D.upsert(stored, D.winning_rows(lines, "estabelecimento"), KEY)
-    assert _same(S.merged_sites(spark, stored, out), batch)
-
-
-def test_batch_sink_skips_a_replayed_committed_batch(spark, tmp_path):
-    sink = S.BatchSink(str(tmp_path / "out"))
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    sink.write(spark, 0, {"t": first})
-    # The same batch id again, as after a restart that replays the batch.
-    sink.write(spark, 0, {"t": spark.createDataFrame([(9, "z")], "k int, v string")})
-    sink.write(spark, 1, {"t": spark.createDataFrame([(3, "c")], "k int, v string")})
-    rows = sorted(tuple(r) for r in sink.read(spark, "t", "k int, v string").collect())
-    assert rows == [(1, "a"), (2, "b"), (3, "c")]
-    assert S.BatchSink(str(tmp_path / "none")).read(spark, "t", "k int, v string").count() == 0
+    assert _same(S.merged_sites(spark, out), batch)
+
+
+def test_a_replayed_batch_is_skipped_and_readers_open_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("registro.plans.snapshots.MOST_LAYERS", 3)
+    folder, schema = str(tmp_path / "out"), "k int, v string"
+    assert S._read(spark, folder, "t", schema).count() == 0
+    for batch_id in (0, 1, 1, 0, 2, 3, 4):
+        # After a restart a batch may come again, here with other rows, which would show.
+        if store := S._batches(spark, folder, batch_id):
+            S._add(store, batch_id, {"t": spark.createDataFrame([(batch_id, "x")], schema)})
+    assert sorted(x.k for x in S._read(spark, folder, "t", schema).collect()) == [0, 1, 2, 3, 4]
+    assert len(S.Snapshots(spark, folder).latest["tables"]["t"]) <= 3
