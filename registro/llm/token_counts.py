@@ -3,6 +3,7 @@
 Each document keeps a tree over short segments of its text: every node has the
 characters and tokens below it.  An edit encodes the segments it touches, and their
 neighbours as long as a word might reach across, then updates the sums above them.
+Segments that have grown are cut again, so later edits there stay cheap too.
 """
 
 from __future__ import annotations
@@ -81,6 +82,22 @@ class TokenTree:
             self.tokens[node] += more_tokens
             node //= 2
 
+    def _put(self, first: int, last: int, parts: list[str], tokens: list[int]) -> None:
+        """Put new segments in the place of those from ``first`` to ``last``.  If they are more,
+        the sums are laid out anew, which encodes nothing."""
+        missing = last - first + 1 - len(parts)
+        if missing >= 0:
+            for leaf, (text, n) in enumerate(zip(parts + [""] * missing, tokens + [0] * missing), first):
+                if text or self.parts[leaf]:
+                    self._set(leaf, text, n)
+            return
+        held = self.tokens[self.size :].tolist()
+        leaves = zip(self.parts[:first] + parts + self.parts[last + 1 :], held[:first] + tokens + held[last + 1 :])
+        self.parts, held = map(list, zip(*((text, n) for text, n in leaves if text)))
+        self.chars, self.tokens = sums([*map(len, self.parts), 0]), sums([*held, 0])
+        self.size = len(self.chars) // 2
+        self.parts += [""] * (self.size - len(self.parts))
+
     def replace(self, start: int, stop: int, inserted: str, count: Callable[[str], int]) -> int:
         """Replace the characters from ``start`` to ``stop``; returns how many were encoded."""
         total = int(self.chars[1])
@@ -97,10 +114,8 @@ class TokenTree:
         while last < self.size - 1 and not starts_word(text, self.parts[last + 1]):
             last += 1
             text += self.parts[last]
-        for leaf in range(first + 1, last + 1):
-            if self.parts[leaf]:
-                self._set(leaf, "", 0)
-        self._set(first, text, count(text))
+        parts = segments(text) if len(text) > 2 * SEGMENT else [text]
+        self._put(first, last, parts, [count(x) for x in parts])
         return len(text)
 
 

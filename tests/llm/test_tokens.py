@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from registro.llm.bpe import codec, encode_and_decode
 from registro.llm.packing import pack_documents, plan, reduce_counts
-from registro.llm.token_counts import TokenTree, keep_token_trees, recount_after_edits, segments, sums
+from registro.llm.token_counts import SEGMENT, TokenTree, keep_token_trees, recount_after_edits, segments, sums
 from registro.llm.token_ids import TOKENIZER_FILE, encoder
 from tests.llm.texts import SCHEMA, by_id, made_up_rows
 
@@ -56,6 +56,16 @@ def test_edited_trees_count_as_new_ones(text, edits):
         text = text[:first] + inserted + text[max(first, start + length) :]
         assert "".join(tree.parts) == text
         assert tree.tokens[1] == count(text) and tree.chars[1] == len(text)
+        assert all(len(x) <= 2 * SEGMENT or segments(x) == [x] for x in tree.parts)
+
+
+def test_edits_stay_cheap_after_a_long_insertion():
+    parts = segments("some words here " * 200)
+    tree = TokenTree("".join(parts), sums([*map(len, parts), 0]), sums([*map(count, parts), 0]))
+    tree.replace(1000, 1000, "other words " * 10_000, count)
+    for place in (900, 50_000, 121_000):
+        assert tree.replace(place, place + 1, "x", count) <= 4 * SEGMENT
+    assert tree.tokens[1] == count("".join(tree.parts))
 
 
 def test_edits_over_a_table(spark):
