@@ -23,6 +23,8 @@ from registro.llm.arrays import texts
 CELLS = 2048
 # Labelled texts that a model is fitted on at most; prediction always reads whole texts.
 SAMPLE = 4000
+# Each language's texts are ranked in this many parts.
+PARTS = 64
 UNKNOWN = "und"
 ADDED = StructType().add("lang_pred", StringType()).add("score", DoubleType())
 LETTER = regex.compile(r"\p{L}")
@@ -107,10 +109,12 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel |
     if not languages:
         return None
     labelled = labelled.withColumn("_hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
     # Copies count once, or a large group of them would take the place of other texts.
-    wanted = labelled.select("lang", "_hash").distinct().withColumn("_place", place)
-    wanted = wanted.where(F.col("_place") <= max(1, sample // len(languages))).drop("_place")
+    wanted = labelled.select("lang", "_hash").distinct()
+    # Each part of a language finds its own smallest hashes first, so no task ranks them all.
+    for group in (["lang", F.pmod("_hash", F.lit(PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("_hash"))
+        wanted = wanted.withColumn("_place", place).where(F.col("_place") <= max(1, sample // len(languages))).drop("_place")
     chosen = labelled.join(F.broadcast(wanted), ["lang", "_hash"]).groupBy("lang", "_hash").agg(F.min("text").alias("text"))
     rows = sorted((lang, bytes(cells)) for lang, cells in chosen.mapInArrow(_features, "lang string, cells binary").collect())
     x = np.array([np.frombuffer(cells, np.float32) for _, cells in rows])
