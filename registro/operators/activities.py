@@ -10,8 +10,8 @@ from registro.functions.text import fold_accents, normalise_literal
 from registro.schemas import KEY
 
 
-def _tokens(sites: DataFrame) -> DataFrame:
-    """(KEY, codigo, is_primary) for every code token of every row.  Secondary
+def code_rows(sites: DataFrame, by: list[str] = KEY) -> DataFrame:
+    """(``by``, codigo, primario) for every code token of every row.  Secondary
     tokens are trimmed and must be plain digits; '0111301' reads as 111301."""
     secondary = F.transform(
         F.split(F.col("cnae_fiscal_secundaria"), ","),
@@ -23,16 +23,16 @@ def _tokens(sites: DataFrame) -> DataFrame:
     primary = F.array(F.struct(F.col("cnae_fiscal_principal").alias("codigo"), F.lit(True).alias("primario")))
     every = F.concat(primary, F.coalesce(secondary, F.array().cast("array<struct<codigo:bigint,primario:boolean>>")))
     return (
-        sites.select(*KEY, F.explode(every).alias("t"))
+        sites.select(*by, F.explode(every).alias("t"))
         .where(F.col("t.codigo").isNotNull())
-        .select(*KEY, F.col("t.codigo").alias("codigo"), F.col("t.primario").alias("primario"))
+        .select(*by, F.col("t.codigo").alias("codigo"), F.col("t.primario").alias("primario"))
     )
 
 
 def site_codes(sites: DataFrame) -> DataFrame:
     """One row per distinct (KEY, codigo); ``principal`` when the code is the
     primary code on some row of the KEY."""
-    return _tokens(sites).groupBy(*KEY, "codigo").agg(F.max("primario").alias("principal"))
+    return code_rows(sites).groupBy(*KEY, "codigo").agg(F.max("primario").alias("principal"))
 
 
 def explode_activity_codes(sites: DataFrame, cnae: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def sector_keyword_sites(sites: DataFrame, cnae: DataFrame, keywords: list[str]
         c = folded.contains(t)
         cond = c if cond is None else cond | c
     sector = cnae.where(cond).select(F.col("codigo").alias("_code")).distinct()
-    codes = _tokens(sites).select(*KEY, "codigo")
+    codes = code_rows(sites).select(*KEY, "codigo")
     return codes.join(sector, codes["codigo"] == sector["_code"], "left_semi").select(*KEY).distinct()
 
 

@@ -136,8 +136,13 @@ def apply_to_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
 # A field is either quoted (with "" for a quote inside) or plain text without
 # quotes or separators; a clean line is such fields joined by ';'.
 # Possessive, so that a long field needs no stack; \A and \z are the ends of the text, not of a line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^;"]*+'
-_CLEAN_LINE = rf"\A(?:{_FIELD})(?:;(?:{_FIELD}))*+\z"
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^;"]*+'
+CLEAN_LINE = rf"\A(?:{FIELD})(?:;(?:{FIELD}))*+\z"
+
+
+def raw_fields(text: Column) -> Column:
+    """The fields of a clean line, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(rf";({FIELD})"), F.lit(1))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -153,9 +158,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *[x for name in LAYOUTS for x in (F.lit(name), F.array(*[F.lit(i) for i in integer_positions(name)]))]
     )
     rows = lines.select("arquivo", "linha", "conteudo", text.alias("_t"), layout.alias("_layout"))
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(";"), F.col("_t")), F.lit(rf";({_FIELD})"), F.lit(1))
     values = F.transform(
-        raw_fields,
+        raw_fields(F.col("_t")),
         lambda f: F.when(
             f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'(?s)\A"(.*)"\z', 1), '""', '"')
         ).otherwise(f),
@@ -167,7 +171,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & ~F.element_at(F.col("_v"), i + 1).rlike(r"\A[0-9]+\z"),
     )
     motivo = (
-        F.when(~F.col("_t").rlike(_CLEAN_LINE), F.lit("aspas"))
+        F.when(~F.col("_t").rlike(CLEAN_LINE), F.lit("aspas"))
         .when(F.size("_v") != F.element_at(field_counts, F.col("_layout")), F.lit("campos"))
         .when(bad_number, F.lit("numero"))
     )

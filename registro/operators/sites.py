@@ -281,23 +281,24 @@ def openings_by_legal_form_year(sites: DataFrame, empresa: DataFrame, natureza_j
     return grouped.join(names, "natureza_juridica", "left").select("ano", "natureza_juridica", "descricao", "aberturas")
 
 
-def time_to_closure_by_division(sites: DataFrame) -> DataFrame:
+def site_lives(sites: DataFrame) -> DataFrame:
+    """One row per KEY: ``fechado`` (some row closed), the last real day of its closed
+    rows, the first real day it started on, and its smallest primary activity code."""
     closed_at = F.when(
         (F.col("situacao_cadastral") == CLOSED) & is_real_day(F.col("dt_situacao_cadastral")),
         F.col("dt_situacao_cadastral"),
     )
     started_at = F.when(is_real_day(F.col("dt_inicio_atividade")), F.col("dt_inicio_atividade"))
-    per_key = (
-        sites.groupBy(*KEY)
-        .agg(
-            _flag(F.col("situacao_cadastral") == CLOSED).alias("fechado"),
-            F.max(closed_at).alias("fim"),
-            F.min(started_at).alias("inicio"),
-            F.min("cnae_fiscal_principal").alias("codigo"),
-        )
-        .where("fechado")
+    return sites.groupBy(*KEY).agg(
+        _flag(F.col("situacao_cadastral") == CLOSED).alias("fechado"),
+        F.max(closed_at).alias("fim"),
+        F.min(started_at).alias("inicio"),
+        F.min("cnae_fiscal_principal").alias("codigo"),
     )
-    durations = per_key.select(
+
+
+def time_to_closure_by_division(sites: DataFrame) -> DataFrame:
+    durations = site_lives(sites).where("fechado").select(
         division(F.col("codigo")).alias("divisao"),
         F.datediff(to_day(F.col("fim")), to_day(F.col("inicio"))).alias("dias"),
     ).where(F.col("dias") >= 0)
@@ -445,7 +446,7 @@ WITH k AS (
 )
 """
 _EIGHT = "BETWEEN 10000101 AND 99991231"
-_DIVISION_SQL = (
+DIVISION_SQL = (
     "substr(CASE WHEN length(CAST({c} AS VARCHAR)) >= 7 THEN CAST({c} AS VARCHAR) "
     "ELSE lpad(CAST({c} AS VARCHAR), 7, '0') END, 1, 2)"
 )
@@ -489,7 +490,7 @@ FROM c QUALIFY posicao <= 10
 
 SECTOR_SHARE_BY_UF_SQL = _STATUS_CTE + f"""
 , c AS (
-    SELECT e.uf, {_DIVISION_SQL.format(c='e.cnae_fiscal_principal')} AS divisao, count(DISTINCT {_K}) AS sites
+    SELECT e.uf, {DIVISION_SQL.format(c='e.cnae_fiscal_principal')} AS divisao, count(DISTINCT {_K}) AS sites
     FROM e WHERE e.ativo AND e.uf IS NOT NULL GROUP BY 1, 2
 ), t AS (
     SELECT e.uf, count(DISTINCT {_K}) AS total FROM e WHERE e.ativo AND e.uf IS NOT NULL GROUP BY 1
@@ -597,7 +598,7 @@ WITH k AS (
     FROM estabelecimento GROUP BY 1, 2, 3
     HAVING bool_or(situacao_cadastral = 8)
 ), d AS (
-    SELECT {_DIVISION_SQL.format(c='codigo')} AS divisao,
+    SELECT {DIVISION_SQL.format(c='codigo')} AS divisao,
            date_diff('day', {day_sql('inicio')}, {day_sql('fim')}) AS dias
     FROM k
 )

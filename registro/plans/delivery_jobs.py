@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from registro.operators import changes as C
 from registro.operators import delivery as D
 from registro.operators.companies import company_documents
 from registro.operators.delivery import ORIGIN
+from registro.operators.extracts import extract_lines
+from registro.operators.recovery import recovered_sites
 from registro.operators.trusted import bridge_table, wide_table
 from registro.plans.refresh import (
     STAGE_DATABASE,
@@ -228,3 +231,36 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, warehouse: str |
     in_parallel(load, list(LAYOUTS))
     return quarantined.select(*ORIGIN, "motivo")
 
+
+
+def recover_damaged_sites(
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    deliveries: tuple[str, ...] = ("remessa_linha", "remessa_seguinte"),
+) -> DataFrame:
+    """Site records that ingestion loses, put together again from the lines of each delivery
+    and published as ``estabelecimento_recuperado``, ready for merging."""
+    reg = Register(spark, root)
+    found = [
+        recovered_sites(reg.table(delivery)).select(F.lit(number).alias("remessa"), "*")
+        for number, delivery in enumerate(deliveries, 1)
+    ]
+    wh = Warehouse(spark, warehouse or default_warehouse(spark))
+    return wh.publish(reduce(DataFrame.union, found), STAGE_DATABASE, "estabelecimento_recuperado", f"stage:{root}")
+
+
+def state_extracts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write an extract of the register for every state, as raw delivery files in
+    ``<folder>/uf=<state>/tabela=<layout>``; returns the rows of each table in each."""
+    folder = folder or os.path.join(default_warehouse(spark), "extracts", uuid.uuid4().hex)
+    reg = Register(spark, root)
+    # Files of even size: large states are split, small ones stay together.
+    lines = extract_lines(reg.stage()).hint("rebalance", "uf", "tabela")
+    lines.write.mode("errorifexists").partitionBy("uf", "tabela").text(folder)
+    written = spark.read.schema("value string, uf string, tabela string").option("lineSep", "\n").text(folder)
+    # A state without a name has the folder that Spark keeps for empty values.
+    counts = written.groupBy(F.coalesce("uf", F.lit("")).alias("uf"), "tabela").agg(F.count(F.lit(1)).alias("_n"))
+    states = reg.estabelecimento.where(F.col("uf").isNotNull()).select("uf").distinct()
+    tables = states.select("uf", F.explode(F.array(*map(F.lit, LAYOUTS))).alias("tabela"))
+    return tables.join(counts, ["uf", "tabela"], "left").select("uf", "tabela", F.coalesce("_n", F.lit(0)).alias("linhas"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registro.operators import lifetimes
 from registro.operators import sites as S
 from registro.sources.register import Register
 
@@ -94,3 +95,11 @@ def special_status_by_year(spark: SparkSession, root: str) -> DataFrame:
 def regime_share_by_uf(spark: SparkSession, root: str) -> DataFrame:
     r = Register(spark, root)
     return S.regime_share_by_uf(r.estabelecimento, r.simples_mei)
+
+
+def site_survival_curves(spark: SparkSession, root: str, corte: int = 20210831) -> DataFrame:
+    return lifetimes.site_survival_curves(Register(spark, root).estabelecimento, corte)
+
+
+def registration_bursts(spark: SparkSession, root: str, janela: int = 30) -> DataFrame:
+    return lifetimes.registration_bursts(Register(spark, root).estabelecimento, janela)

@@ -1,5 +1,6 @@
 import pytest
 
+from registro.operators import lifetimes
 from registro.operators import sites as S
 from registro.plans import site_jobs
 from tests.oracle import assert_same_rows, duck
@@ -25,6 +26,8 @@ CASES = [
     ("closure_reasons_by_year", S.CLOSURE_REASONS_BY_YEAR_SQL),
     ("special_status_by_year", S.SPECIAL_STATUS_BY_YEAR_SQL),
     ("regime_share_by_uf", S.REGIME_SHARE_BY_UF_SQL),
+    ("site_survival_curves", lifetimes.SITE_SURVIVAL_CURVES_SQL),
+    ("registration_bursts", lifetimes.REGISTRATION_BURSTS_SQL),
 ]
 
 
