@@ -2,7 +2,7 @@
 
     python -m registro ingest <layout> <raw_root> [--database D] [--warehouse W]
     python -m registro refresh <raw_root> [--resume] [--warehouse W]
-    python -m registro model <dm_empresa|dm_cnpj_por_cnae> [--stage-database S] [--database D]
+    python -m registro model <dm_empresa|dm_cnpj_por_cnae|report_...> [--rebuild] [--stage-database S] [--database D]
     python -m registro reports <stage_root> [--warehouse W]
 
 Each command prints the row counts of the tables it wrote.
@@ -32,8 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     full.add_argument("--resume", action="store_true")
     full.add_argument("--warehouse")
 
-    model = sub.add_parser("model", help="build one trusted model from the stage tables in the catalog")
+    model = sub.add_parser("model", help="bring one trusted table or report up to date with the stage tables in the catalog")
     model.add_argument("name")
+    model.add_argument("--rebuild", action="store_true", help="build it even if its inputs have not changed")
     model.add_argument("--stage-database", default=refresh.STAGE_DATABASE)
     model.add_argument("--database", default=refresh.TRUSTED_DATABASE)
     model.add_argument("--warehouse")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         refresh.snapshot_refresh(spark, args.raw_root, warehouse=args.warehouse, resume=args.resume).show(20, False)
     elif args.command == "model":
-        saved = refresh.materialize(spark, args.name, args.stage_database, args.database, args.warehouse)
+        saved = refresh.materialize(spark, args.name, args.stage_database, args.database, args.warehouse, rebuild=args.rebuild)
         print(f"{args.name}\t{saved.count()}")
     else:
         refresh.run_all_reports(spark, args.stage_root, warehouse=args.warehouse).show(20, False)

@@ -16,7 +16,9 @@ import json
 import os
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -280,11 +282,10 @@ def resume_refresh(spark: SparkSession, raw_root: str, warehouse: str | None = N
     return snapshot_refresh(spark, raw_root, warehouse=warehouse, resume=True, **kw)
 
 
-def _stage_fingerprint(spark: SparkSession, database: str) -> str:
-    files = []
-    for x in LAYOUTS:
-        files.append(",".join(sorted(spark.table(f"`{database}`.`{x}`").inputFiles())))
-    return _digest(database, *files)
+def _stage_version(spark: SparkSession, database: str, name: str) -> str:
+    """What tells the present files of a stage table in the catalog from others."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`")
+    return table_fingerprint(spark, described.where("col_name = 'Location'").first()["data_type"])
 
 
 def register_stage(spark: SparkSession, root: str, database: str = FOLDER_DATABASE) -> None:
@@ -295,19 +296,25 @@ def register_stage(spark: SparkSession, root: str, database: str = FOLDER_DATABA
         register_external(spark, database, name, os.path.join(root, f"{name}.parquet"))
 
 
-def _model_dm_empresa(spark: SparkSession, stage_database: str, wh: Warehouse, trusted_database: str) -> DataFrame:
-    t = {x: spark.table(f"`{stage_database}`.`{x}`") for x in LAYOUTS}
-    return wide_table(
-        t["empresa"], t["estabelecimento"], t["simples_mei"], t["cnae"], t["municipio"], t["natureza_juridica"], t["pais"]
-    )
-
+@dataclass(frozen=True)
+class Model:
+    """A published table: the stage tables and models it is built from, and how."""
 
-def _model_dm_cnpj_por_cnae(spark: SparkSession, stage_database: str, wh: Warehouse, trusted_database: str) -> DataFrame:
-    return bridge_table(wh.read(trusted_database, "dm_empresa"), spark.table(f"`{stage_database}`.`cnae`"))
+    inputs: tuple[str, ...]
+    build: Callable[..., DataFrame]
 
 
-# Trusted models by name; the bridge reads the wide table as saved.
-MODELS = {"dm_empresa": _model_dm_empresa, "dm_cnpj_por_cnae": _model_dm_cnpj_por_cnae}
+TRUSTED = ("dm_empresa", "dm_cnpj_por_cnae")
+MODELS = {
+    "dm_empresa": Model(tuple(LAYOUTS), lambda *stage: wide_table(**dict(zip(LAYOUTS, stage)))),
+    "dm_cnpj_por_cnae": Model(("dm_empresa", "cnae"), bridge_table),
+    "report_active_industries": Model(TRUSTED, reports.active_industries),
+    "report_closed_commerce": Model(TRUSTED, reports.closed_commerce),
+    "report_new_registrations": Model(TRUSTED[:1], reports.new_registrations),
+    "report_higher_education_openings": Model(TRUSTED, reports.higher_education_openings),
+    "report_capital_by_activity": Model(TRUSTED, reports.capital_by_activity),
+    "report_capital_by_legal_form": Model(TRUSTED[:1], reports.capital_by_legal_form),
+}
 
 
 def materialize(
@@ -316,16 +323,41 @@ def materialize(
     stage_database: str = STAGE_DATABASE,
     trusted_database: str = TRUSTED_DATABASE,
     warehouse: str | None = None,
+    reports_database: str = REPORTS_DATABASE,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Build one trusted model by name from the stage tables in the catalog
-    and publish it under that name; unknown names are refused first."""
+    """Bring one model up to date with the stage tables in the catalog and return it.
+
+    Each model's manifest says which versions of its inputs it was built from.  A model
+    whose inputs have changed since is built anew, after those among its inputs that have
+    changed too; all others are kept.  ``rebuild`` builds the named model in any case,
+    as is needed when its definition has changed.  Unknown names are refused first."""
     if name not in MODELS:
         raise ValueError(f"unknown model {name!r}; expected one of {sorted(MODELS)}")
-    check_identifier(stage_database, "database name")
-    check_identifier(trusted_database, "database name")
+    for database in (stage_database, trusted_database, reports_database):
+        check_identifier(database, "database name")
     wh = Warehouse(spark, warehouse or default_warehouse(spark))
-    fp = _digest(name, _stage_fingerprint(spark, stage_database))
-    return wh.publish(MODELS[name](spark, stage_database, wh, trusted_database), trusted_database, name, fp)
+    stage = list(LAYOUTS)
+    versions = dict(zip(stage, in_parallel(lambda x: _stage_version(spark, stage_database, x), stage)))
+    tables = {x: spark.table(f"`{stage_database}`.`{x}`") for x in stage}
+
+    def update(model: str) -> None:
+        inputs = MODELS[model].inputs
+        for x in inputs:
+            if x not in versions:
+                update(x)
+        versions[model] = _digest(model, *(versions[x] for x in inputs))
+        database = trusted_database if model in TRUSTED else reports_database
+        last = wh.manifest(database, model)
+        if last is None or last["fingerprint"] != versions[model] or (rebuild and model == name):
+            built_from = {"inputs": {x: versions[x] for x in inputs}}
+            wh.publish(MODELS[model].build(*(tables[x] for x in inputs)), database, model, versions[model], built_from)
+        else:
+            wh.show(database, model)
+        tables[model] = wh.read(database, model)
+
+    update(name)
+    return tables[name]
 
 
 def trusted_refresh(
@@ -340,12 +372,12 @@ def trusted_refresh(
     saved wide table; returns both row counts."""
     base = warehouse or default_warehouse(spark)
     register_stage(spark, root, stage_database)
-    for name in ("dm_empresa", "dm_cnpj_por_cnae"):
-        materialize(spark, name, stage_database, database, base)
+    for name in TRUSTED:
+        materialize(spark, name, stage_database, database, base, rebuild=True)
     wh = Warehouse(spark, base)
     return _counts(
         spark,
-        [(name, wh.manifest(database, name)["rows"]) for name in ("dm_empresa", "dm_cnpj_por_cnae")],
+        [(name, wh.manifest(database, name)["rows"]) for name in TRUSTED],
     )
 
 
@@ -374,20 +406,12 @@ def run_all_reports(
     base = warehouse or default_warehouse(spark)
     trusted_refresh(spark, root, trusted_database, base)
     wh = Warehouse(spark, base)
-    wide = wh.read(trusted_database, "dm_empresa")
-    bridge = wh.read(trusted_database, "dm_cnpj_por_cnae")
-    builders = {
-        "report_active_industries": lambda: reports.active_industries(wide, bridge),
-        "report_closed_commerce": lambda: reports.closed_commerce(wide, bridge),
-        "report_new_registrations": lambda: reports.new_registrations(wide),
-        "report_higher_education_openings": lambda: reports.higher_education_openings(wide, bridge),
-        "report_capital_by_activity": lambda: reports.capital_by_activity(wide, bridge),
-        "report_capital_by_legal_form": lambda: reports.capital_by_legal_form(wide),
-    }
+    trusted = {name: wh.read(trusted_database, name) for name in TRUSTED}
     summary = []
     fp = wh.manifest(trusted_database, "dm_empresa")["fingerprint"]
     for name, measure in REPORTS:
-        saved = wh.publish(builders[name](), reports_database, name, fp)
+        model = MODELS[name]
+        saved = wh.publish(model.build(*(trusted[x] for x in model.inputs)), reports_database, name, fp)
         totals = saved.agg(F.count(F.lit(1)), F.sum(measure) if measure else F.lit(None).cast("bigint")).first()
         summary.append((name, totals[0], totals[1]))
     return spark.createDataFrame(summary, "relatorio string, linhas bigint, total bigint")

@@ -110,6 +110,30 @@ def test_materialize_by_name_from_catalog(spark, refreshed, tmp_path):
     assert spark.table("golden_stage.empresa").count() == 5
 
 
+def test_models_follow_their_inputs(spark, refreshed, tmp_path):
+    _, first, _ = refreshed
+    stage, wh = refresh.Warehouse(spark, str(tmp_path / "stage")), str(tmp_path / "wh")
+    for name in refresh.LAYOUTS:
+        stage.publish(refresh.Warehouse(spark, first).read(refresh.STAGE_DATABASE, name), "followed_stage", name, "first")
+
+    def versions_after(name: str) -> dict:
+        refresh.materialize(spark, name, "followed_stage", "followed", wh, "followed_reports")
+        folders = [("followed", x) for x in refresh.TRUSTED] + [("followed_reports", "report_active_industries")]
+        return {x: m and m["version"] for db, x in folders for m in [refresh.Warehouse(spark, wh).manifest(db, x)]}
+
+    before = versions_after("report_active_industries")
+    assert None not in before.values() and versions_after("report_active_industries") == before
+
+    cnae = stage.read("followed_stage", "cnae")
+    stage.publish(cnae.where("codigo <> 111301"), "followed_stage", "cnae", "second")
+    after = versions_after("dm_cnpj_por_cnae")
+    assert [x for x in after if after[x] != before[x]] == list(refresh.TRUSTED)
+    assert spark.table("followed.dm_cnpj_por_cnae").where("cnae = '111301'").count() == 0
+    assert spark.table("followed.dm_empresa").where("desc_cnae_principal = 'Cultivo de arroz'").count() == 0
+    latest = versions_after("report_active_industries")
+    assert [x for x in latest if latest[x] != after[x]] == ["report_active_industries"]
+
+
 def test_command_line_refresh_and_model(spark, tmp_path, capsys):
     from registro.__main__ import main
 
