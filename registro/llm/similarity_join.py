@@ -142,12 +142,14 @@ def _whole_sets(levels, words: int, percent: int):
     return sets
 
 
-def _save_by_set(sets: DataFrame, buckets: int, name: str) -> DataFrame:
-    """Save the sets bucketed by their hash, as table ``name``: joins on it then move pairs,
-    not sets.  A task writes one bucket, as one file."""
-    spark = sets.sparkSession
+def _save_by_set(wanted: DataFrame, to_sets, buckets: int, name: str) -> DataFrame:
+    """Save the sets of ``wanted`` (text, shingle_set) bucketed by their hash, as table
+    ``name``: joins on it then move pairs, not sets.  Texts are several times smaller than
+    their sets, so they are what is shuffled.  A task writes one bucket, as one file."""
+    spark = wanted.sparkSession
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = sets.repartition(buckets, "shingle_set").write.bucketBy(buckets, "shingle_set").option("path", work_folder(spark, name))
+    sets = wanted.repartition(buckets, "shingle_set").select("text").mapInArrow(to_sets, SETS)
+    writer = sets.write.bucketBy(buckets, "shingle_set").option("path", work_folder(spark, name))
     writer.saveAsTable(name)
     return spark.table(name)
 
@@ -166,9 +168,9 @@ def _marked(docs: DataFrame, ids: DataFrame, by: str) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose ``by`` is in ``ids``."""
+    """Rows of ``docs`` whose ``by`` is in ``ids``, which holds each once, with its other columns."""
     near = _marked(docs, ids, by).where("_marked").drop("_marked")
-    return near.join(broadcast_if_small(ids, IDS_TO_ALL), by, "left_semi")
+    return near.join(broadcast_if_small(ids, IDS_TO_ALL), by)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
@@ -270,9 +272,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     waiting = _undecided(postings.withColumn("component", F.col("shingle_set")), percent)
     classes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
     one_of_each = classes.join(waiting.select("shingle_set").distinct(), "shingle_set", "left_semi")
-    wanted = with_ids(docs, one_of_each.select("doc_id")).select("text")
+    one_of_each = one_of_each.groupBy("doc_id").agg(F.min("shingle_set").alias("shingle_set"))
+    wanted = with_ids(docs, one_of_each).select("text", "shingle_set")
     name = f"shingle_sets_{uuid.uuid4().hex}"
-    sets = _save_by_set(wanted.mapInArrow(_whole_sets(levels, words, percent), SETS), 1 + int(expected) // SETS_IN_A_BUCKET, name)
+    sets = _save_by_set(wanted, _whole_sets(levels, words, percent), 1 + int(expected) // SETS_IN_A_BUCKET, name)
     try:
         components = _join_sets(waiting, sets, percent)
     finally:
