@@ -33,6 +33,8 @@ BYTES_PER_WORD = 6
 # Shingles of the first order's prefixes for each bucket of saved sets.
 SETS_IN_A_BUCKET = 1_000_000
 POSTINGS_IN_A_TASK = 200_000
+# Shingles that a task hands back to Spark at a time: 4 MB.
+SHINGLES_AT_ONCE = 500_000
 # Bits of the filter that spares most texts a shuffle: 2 MB, whatever the corpus size.
 FILTER_BITS = 1 << 24
 # So many ids are sent to all tasks: 8 MB.  More are joined by a shuffle.
@@ -55,12 +57,12 @@ def _set_hash(shingles: np.ndarray) -> np.ndarray:
 
 
 def _scan(words: int, cells: int):
-    """Each document's set as one hash, and how often each cell's shingles occur."""
+    """Each document's set as one hash, and how many sets have a shingle in each cell."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(cells, np.int32), set()
         for batch in batches:
-            ids, sizes, sets, hit = batch.column(0), [], [], []
+            ids, sizes, sets = batch.column(0), [], []
             for raw in texts(batch):
                 shingles = shingle_hashes(raw, words)
                 found = int(_set_hash(shingles)[0])
@@ -68,10 +70,7 @@ def _scan(words: int, cells: int):
                 sets.append(found)
                 if found not in seen:
                     seen.add(found)
-                    hit.append((shingles % U64(cells)).astype(np.int32))
-            if hit:
-                at, n = np.unique(np.concatenate(hit), return_counts=True)
-                counts[at] += n.astype(np.int32)
+                    counts[(shingles % U64(cells)).astype(np.int32)] += 1
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
@@ -130,14 +129,24 @@ def _prefix_postings(levels, words: int, percent: int):
 
 
 def _whole_sets(levels, words: int, percent: int):
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        columns = [[x.view(np.int64) for x in found]]
+        columns += [[_prefix(x, levels.value, order, percent).astype(np.uint32).view(np.int32) for x in found] for order in (1, 2)]
+        arrays = [lists(np.concatenate(x), np.cumsum([0, *map(len, x)])) for x in columns]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([_set_hash(x) for x in found])), *arrays], names=["shingle_set", "shingles", "second", "third"])
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            found = [x for x in (shingle_hashes(raw, words) for raw in texts(batch)) if len(x)]
-            if found:
-                columns = [[x.view(np.int64) for x in found]]
-                columns += [[_prefix(x, levels.value, order, percent).astype(np.uint32).view(np.int32) for x in found] for order in (1, 2)]
-                packed = [lists(np.concatenate(x), np.cumsum([0, *map(len, x)])) for x in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([_set_hash(x) for x in found])), *packed], names=["shingle_set", "shingles", "second", "third"])
+            for raw in texts(batch):
+                if len(shingles := shingle_hashes(raw, words)):
+                    found.append(shingles)
+                    size += len(shingles)
+                if size >= SHINGLES_AT_ONCE:
+                    yield packed(found)
+                    found, size = [], 0
+        if found:
+            yield packed(found)
 
     return sets
 
