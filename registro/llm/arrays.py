@@ -3,12 +3,14 @@ of a text as 64-bit hashes, and list columns built without Python loops."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15)
 BASE_INVERSE = U64(pow(int(BASE), -1, 1 << 64))
@@ -133,6 +135,17 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[np.ndarray]:
         yield data[offsets[i] : offsets[i + 1]] if ok else data[:0]
 
 
+def frugal(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``step`` for ``mapInArrow``; when a task is through, its Python worker gives unused
+    memory back, since it may sit idle beside stages that run in the JVM."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def column(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """A numeric column without nulls as numpy."""
     found = batch.column(name)

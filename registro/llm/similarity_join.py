@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registro.llm.arrays import U64, lists, mix, ngram_hashes, texts, word_hashes
+from registro.llm.arrays import U64, frugal, lists, mix, ngram_hashes, texts, word_hashes
 from registro.llm.graph import connected_components
 from registro.llm.shared import Postings, bucket_count, shared_keys, text_bytes
 from registro.operators.skew import broadcast_if_small
@@ -157,7 +157,7 @@ def _save_by_set(wanted: DataFrame, to_sets, buckets: int, name: str) -> DataFra
     their sets, so they are what is shuffled.  A task writes one bucket, as one file."""
     spark = wanted.sparkSession
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    sets = wanted.repartition(buckets, "shingle_set").select("text").mapInArrow(to_sets, SETS)
+    sets = wanted.repartition(buckets, "shingle_set").select("text").mapInArrow(frugal(to_sets), SETS)
     writer = sets.write.bucketBy(buckets, "shingle_set").option("path", work_folder(spark, name))
     writer.saveAsTable(name)
     return spark.table(name)
@@ -268,7 +268,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     n_words = text_bytes(docs) / BYTES_PER_WORD
     cells = min(MOST_CELLS, max(BLOCK, 1 << int(n_words / 4).bit_length()))
-    scanned = docs.mapInArrow(_scan(words, cells), SCAN).checkpoint()
+    scanned = docs.mapInArrow(frugal(_scan(words, cells)), SCAN).checkpoint()
     rows = scanned.where("block is null").select("doc_id", "n_shingles", "shingle_set")
     levels = spark.sparkContext.broadcast(_popularity(scanned, cells))
 
