@@ -68,19 +68,20 @@ class Warehouse:
         return max(same, key=lambda m: m["written_at"], default=None)
 
     def publish(
-        self, df: DataFrame, database: str, name: str, fingerprint: str, details: dict | None = None
+        self, df: DataFrame, database: str, name: str, fingerprint: str, details: dict | None = None, rows_in_a_file: int = 0
     ) -> DataFrame:
         """Write ``df`` as a new version, add its manifest (without it the
         version is unfinished), then point the catalog at it, so the catalog
         never shows a version that a resumed run would build again.
-        ``details`` are kept in the manifest.  Earlier versions and manifests
-        are left in place."""
+        ``details`` are kept in the manifest.  With ``rows_in_a_file``, no file
+        holds more rows.  Earlier versions and manifests are left in place."""
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         version = os.path.join(self._dir(database, name), f"v-{stamp}")
         (
             df.write.mode("errorifexists")
             .format("parquet")
             .option("parquet.block.size", ROW_GROUP_BYTES)
+            .option("maxRecordsPerFile", rows_in_a_file)
             .save(version)
         )
         saved = self.spark.read.parquet(version)

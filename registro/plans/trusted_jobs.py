@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registro.operators import capital, keyword_index, reports
+from registro.operators import capital, keyword_index, layout, reports
 from registro.operators.trusted import bridge_table, site_activities, wide_table
 from registro.plans.refresh import REPORTS_DATABASE, TRUSTED_DATABASE, Warehouse, default_warehouse
 from registro.plans.snapshots import Snapshots
@@ -46,6 +46,29 @@ def build_dm_empresa(
     return wh.publish(wide, database, "dm_empresa", f"stage:{root}")
 
 
+PERIOD_COLUMNS = ["dt_inicio_atividade", "dt_situacao_cadastral", "municipio"]
+
+
+def build_dm_empresa_por_periodo(
+    spark: SparkSession, root: str, database: str = TRUSTED_DATABASE, warehouse: str | None = None, rows_in_a_file: int = 1_000_000
+) -> DataFrame:
+    """Publish the wide table a second time, laid out by start date, status date and
+    municipality together, as ``database.dm_empresa_por_periodo``.  It has the same rows, and
+    reports over a few months or one place skip most of its files."""
+    base = warehouse or default_warehouse(spark)
+    wide = build_dm_empresa(spark, root, database, base)
+    return Warehouse(spark, base).publish(
+        layout.clustered(wide, PERIOD_COLUMNS), database, "dm_empresa_por_periodo", f"stage:{root}", rows_in_a_file=rows_in_a_file
+    )
+
+
+def period_files(spark: SparkSession, root: str) -> DataFrame:
+    """How many files of ``dm_empresa_por_periodo`` a report over each month reads, to tell
+    whether the layout still serves the reports or files are too large."""
+    stored = build_dm_empresa_por_periodo(spark, root)
+    return layout.files_by_month(stored, PERIOD_COLUMNS[:2])
+
+
 def build_dm_cnpj_por_cnae(
     spark: SparkSession, root: str, database: str = TRUSTED_DATABASE, warehouse: str | None = None
 ) -> DataFrame:
