@@ -217,15 +217,18 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, warehouse: str |
     lines = Register(spark, root).remessa_linha
     shared_folder(spark)
     bad_path = work_folder(spark, "quarantine", "lines", uuid.uuid4().hex)
-    # Each line is classified once; both the quarantine and the load read that.
-    classified = D.classify_lines(lines).checkpoint()
+    # Each line is classified once and saved by layout, so that a layout's load reads its own lines.
+    sorted_path = work_folder(spark, "quarantine", "classified", uuid.uuid4().hex)
+    by_layout = D.classify_lines(lines).withColumn("tabela", D.layout_of(F.col("arquivo")))
+    by_layout.write.mode("errorifexists").partitionBy("tabela").parquet(sorted_path)
+    classified = spark.read.schema(by_layout.schema).parquet(sorted_path)
     write_parquet(classified.where(F.col("motivo").isNotNull()).select(*ORIGIN, "motivo", "conteudo"), bad_path)
     quarantined = spark.read.parquet(bad_path)
-    good = classified.where(F.col("motivo").isNull()).select(*ORIGIN, "conteudo")
     wh = Warehouse(spark, warehouse or default_warehouse(spark))
     run = uuid.uuid4().hex
 
     def load(layout: str) -> None:
+        good = classified.where((F.col("tabela") == layout) & F.col("motivo").isNull()).select(*ORIGIN, "conteudo")
         wh.publish(D.parsed_delivery(good, layout).drop(*ORIGIN), f"{STAGE_DATABASE}_limpo", layout, run)
 
     in_parallel(load, list(LAYOUTS))

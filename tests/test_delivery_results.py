@@ -6,9 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from registro.functions.money import parse_money
+from registro.operators import delivery
 from registro.operators.delivery import winning_rows
 from registro.plans import delivery_jobs, trusted_jobs
-from registro.schemas import KEY
+from registro.plans.refresh import STAGE_DATABASE, Warehouse
+from registro.schemas import KEY, LAYOUTS
 from registro.sources.register import Register
 
 
@@ -67,3 +69,12 @@ def test_sites_of_a_sector_by_start_month_and_state(spark, small):
     )
     found = {(x.ano_mes, x.uf): x.qtde for x in trusted_jobs.sector_cohort_counts(spark, small).collect()}
     assert found == want and found
+
+
+def test_clean_lines_are_loaded_by_layout(spark, odd, tmp_path):
+    delivery_jobs.quarantine_malformed_lines(spark, odd, str(tmp_path)).collect()
+    clean = delivery.classify_lines(Register(spark, odd).remessa_linha).where("motivo is null").drop("motivo")
+    stored = Warehouse(spark, str(tmp_path))
+    for layout in LAYOUTS:
+        expected = delivery.parsed_delivery(clean, layout).drop(*delivery.ORIGIN)
+        assert Counter(map(tuple, stored.read(f"{STAGE_DATABASE}_limpo", layout).collect())) == Counter(map(tuple, expected.collect()))
