@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from registro.llm.arrays import U64, frugal, lists, mix, ngram_hashes, texts, word_hashes
 from registro.llm.graph import connected_components
 from registro.llm.shared import Postings, bucket_count, shared_keys, text_bytes
-from registro.operators.skew import broadcast_if_small
+from registro.operators.skew import broadcast_if_small, marked
 from registro.sources.storage import shared_folder, work_folder
 
 WORDS = 5
@@ -35,8 +35,6 @@ SETS_IN_A_BUCKET = 1_000_000
 POSTINGS_IN_A_TASK = 200_000
 # Shingles that a task hands back to Spark at a time: 4 MB.
 SHINGLES_AT_ONCE = 500_000
-# Bits of the filter that spares most texts a shuffle: 2 MB, whatever the corpus size.
-FILTER_BITS = 1 << 24
 # So many ids are sent to all tasks: 8 MB.  More are joined by a shuffle.
 IDS_TO_ALL = 1_000_000
 
@@ -163,31 +161,18 @@ def _save_by_set(wanted: DataFrame, to_sets, buckets: int, name: str) -> DataFra
     return spark.table(name)
 
 
-def _marked(docs: DataFrame, ids: DataFrame, by: str) -> DataFrame:
-    """Adds ``_marked``, which is true for all rows whose ``by`` is in ``ids`` and few others:
-    a bitmap of hashed ids tells, so that most rows are decided where they are read."""
-    place = F.pmod(F.xxhash64(by), F.lit(FILTER_BITS))
-    bits = ids.select(place.alias("_place")).groupBy(F.expr("bitmap_bucket_number(_place)").alias("_bucket"))
-    bits = bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(_place))").alias("_bits"))
-    byte = F.conv(F.hex(F.expr("substring(_bits, int(bitmap_bit_position(_place) div 8) + 1, 1)")), 16, 10).cast("int")
-    is_set = F.expr("shiftright(_byte, int(bitmap_bit_position(_place) % 8)) % 2 = 1")
-    placed = docs.withColumn("_place", place).withColumn("_bucket", F.expr("bitmap_bucket_number(_place)"))
-    found = placed.join(F.broadcast(bits), "_bucket", "left").withColumn("_byte", byte).withColumn("_marked", F.coalesce(is_set, F.lit(False)))
-    return found.select(*docs.columns, "_marked")
-
-
 def with_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose ``by`` is in ``ids``, which holds each once, with its other columns."""
-    near = _marked(docs, ids, by).where("_marked").drop("_marked")
+    near = marked(docs, ids, by).where("_marked").drop("_marked")
     return near.join(broadcast_if_small(ids, IDS_TO_ALL), by)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose ``by`` isn't in ``ids``.  Rows that aren't marked stay where
     they are read; if most stay, hardly any text is shuffled."""
-    marked = _marked(docs, ids, by)
-    near = marked.where("_marked").drop("_marked").join(ids, by, "left_anti")
-    return marked.where("not _marked").drop("_marked").unionByName(near)
+    found = marked(docs, ids, by)
+    near = found.where("_marked").drop("_marked").join(ids, by, "left_anti")
+    return found.where("not _marked").drop("_marked").unionByName(near)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

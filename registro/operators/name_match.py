@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registro.functions.text import normalise
-from registro.operators.skew import has_at_most, salted_join
+from registro.operators.skew import has_at_most, marked, salted_join
 from registro.sources.storage import shared_folder
 
 
@@ -19,14 +19,15 @@ def _with_forms(names: DataFrame, name: str) -> DataFrame:
     return exploded.withColumn("_form", F.xxhash64(F.when(at == 0, whole).otherwise(shorter))).drop("_at")
 
 
-def match_names(entries: DataFrame, empresa: DataFrame, spread_by: list[str], broadcast_forms: int = 2_000_000) -> DataFrame:
+def match_names(entries: DataFrame, empresa: DataFrame, spread_by: list[str], broadcast_forms: int = 100_000) -> DataFrame:
     """Adds to ``entries`` (nome, already normalised, ...) how many companies have that name or
     one that differs by one character (candidatas), the smallest distance among them
     (distancia, 0 or 1) and the smallest root at it (cnpj_basico); 0 and NULLs without any.
 
     Equal names are compared once.  The list's forms are broadcast if they are at most
-    ``broadcast_forms``, and companies then stay where they are.  ``spread_by`` are columns
-    that tell entries of one name apart."""
+    ``broadcast_forms``, and companies then stay where they are; with a longer list, only
+    companies that seem to have one of its forms move.  ``spread_by`` are columns that tell
+    entries of one name apart."""
     shared_folder(entries.sparkSession)
     companies = (
         empresa.select(normalise(F.col("razao_social")).alias("_name"), "cnpj_basico")
@@ -35,16 +36,21 @@ def match_names(entries: DataFrame, empresa: DataFrame, spread_by: list[str], br
         .agg(F.count_distinct("cnpj_basico").alias("_companies"), F.min("cnpj_basico").alias("_root"))
     )
     forms = _with_forms(entries.select("nome").where(F.col("nome").isNotNull()).distinct(), "nome").checkpoint()
-    forms = F.broadcast(forms) if has_at_most(forms, broadcast_forms) else forms
+    written = _with_forms(companies, "_name")
+    if has_at_most(forms, broadcast_forms):
+        forms = F.broadcast(forms)
+    else:
+        written = marked(written, forms, "_form").where("_marked").drop("_marked")
+        forms = forms.hint("merge")
     pairs = (
-        _with_forms(companies, "_name").join(forms, "_form")
+        written.join(forms, "_form")
         .withColumn("_distance", F.levenshtein("nome", "_name"))
         .where(F.col("_distance") <= 1)
         .select("nome", "_name", "_distance", "_companies", "_root")
         .distinct()
     )
     found = pairs.groupBy("nome").agg(F.sum("_companies").alias("_n"), F.min(F.struct("_distance", "_root")).alias("_best"))
-    return salted_join(entries, found, ["nome"], spread_by, how="left").select(
+    return salted_join(entries, found, ["nome"], spread_by, how="left", shuffled=True).select(
         *entries.columns,
         F.coalesce("_n", F.lit(0)).alias("candidatas"),
         F.col("_best._distance").alias("distancia"),

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from registro.sources.storage import shared_folder
 
+# Bits of the filter in ``marked``: 2 MB, whatever the number of ids.
+FILTER_BITS = 1 << 24
+
 _SALT = "_salt"
 _HOT = "_hot"
 _MET = "_met"
@@ -34,6 +37,19 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def marked(docs: DataFrame, ids: DataFrame, by: str) -> DataFrame:
+    """Adds ``_marked``, which is true for all rows whose ``by`` is in ``ids`` and few others:
+    a bitmap of hashed ids tells, so that most rows are decided where they are read."""
+    place = F.pmod(F.xxhash64(by), F.lit(FILTER_BITS))
+    bits = ids.select(place.alias("_place")).groupBy(F.expr("bitmap_bucket_number(_place)").alias("_bucket"))
+    bits = bits.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(_place))").alias("_bits"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, int(bitmap_bit_position(_place) div 8) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, int(bitmap_bit_position(_place) % 8)) % 2 = 1")
+    placed = docs.withColumn("_place", place).withColumn("_bucket", F.expr("bitmap_bucket_number(_place)"))
+    found = placed.join(F.broadcast(bits), "_bucket", "left").withColumn("_byte", byte).withColumn("_marked", F.coalesce(is_set, F.lit(False)))
+    return found.select(*docs.columns, "_marked")
+
+
 ROW = "_row"
 
 
@@ -66,6 +82,7 @@ def salted_join(
     buckets: int = 64,
     min_rows: int = 100_000,
     hot: DataFrame | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Equi-join ``large`` with ``small`` on ``keys``, splitting heavy keys.
 
@@ -79,6 +96,8 @@ def salted_join(
     ``large`` by definition, so its copies that met none are dropped and only
     other keys' unmatched rows stay.  ``hot`` may carry a heavy-key list
     computed once for several joins; it must come from ``large``'s own rows.
+    ``shuffled`` keeps ``small`` off the driver: Spark broadcasts what it takes for small,
+    but doesn't count the rows that an ``explode`` before it has made.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "right"):
         raise ValueError("salted_join supports inner, left, left_semi, left_anti and right joins")
@@ -104,4 +123,5 @@ def salted_join(
     salted_small = salted_small.drop(_HOT)
     if how in ("left_semi", "left_anti"):
         salted_small = salted_small.select(*keys, _SALT)
+    salted_small = salted_small.hint("merge") if shuffled else salted_small
     return salted_large.join(salted_small, keys + [_SALT], how).drop(_SALT)

@@ -112,6 +112,15 @@ def test_names_match_with_one_edit(spark, broadcast_forms):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_the_forms_of_a_long_list_are_not_broadcast(spark):
+    entries = spark.createDataFrame([("f", 1, "padaria ana")], "arquivo string, linha long, nome string")
+    companies = spark.createDataFrame([(7, "PADARIA ANNA")], "cnpj_basico long, razao_social string")
+    found = match_names(entries, companies, ["arquivo", "linha"], broadcast_forms=0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_form" in plan and "BroadcastHashJoin [_form" not in plan
+    assert found.first()[3:] == (1, 1, 7)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_state_extracts_hold_what_a_state_needs(spark, data_dir, folder, tmp_path):
     root, out = os.path.join(data_dir, folder), str(tmp_path / "out")
