@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from registro.operators import graph, learning, sampling
 from registro.schemas import KEY
+from registro.sources.storage import shared_folder
 
 
 def test_components_against_union_find(spark, small):
@@ -41,6 +42,16 @@ def test_components_against_union_find(spark, small):
     assert got == expected and got
 
 
+def test_links_made_by_explode_are_not_broadcast(spark):
+    edges = spark.range(6).select(F.explode(F.array(F.col("id"), F.col("id") + 1)).alias("shared"), F.col("id").alias("member"))
+    shared_folder(spark)
+    held = graph._held_by_several(edges)
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [shared" in plan
+    assert {tuple(x) for x in held.collect()} == {(x, y) for x in range(5) for y in (x, x + 1)}
+    assert {r.label for r in graph.linked_members(edges).collect()} == {0}
+
+
 def test_stratified_sample_sizes_and_membership(spark, small):
     sites = spark.read.parquet(os.path.join(small, "estabelecimento.parquet"))
     sample = sampling.stratified_site_sample(sites, n=7).collect()
