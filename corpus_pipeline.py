@@ -17,6 +17,9 @@ from registro.llm.suffix_dedup import remove_repeated_strings
 from registro.sources.register import read_table
 from registro.sources.storage import new_run_folder, write_parquet
 
+# A language found with this score counts more than the one that a text came with.
+SURE = 0.9
+
 
 def _with_others(docs: DataFrame) -> DataFrame:
     """``docs`` as doc_id, text and all other columns in one, which no operator touches."""
@@ -32,16 +35,18 @@ def _restored(packed: DataFrame, docs: DataFrame, **changed: Column) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops texts without a language: null ones and those without a letter.
+    """Drops texts without a language (null ones and those without a letter) and gives the others theirs.
 
-    A missing lang is predicted from the texts that have one.  If none has, there is no
-    model to predict with, and it stays null."""
+    Each text is read by a model of the texts that have a lang.  What it finds fills a missing
+    lang, and replaces one that the text clearly isn't written in.  If no text has one, there is
+    no model, and lang stays null."""
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(docs)
     if model is None:
         return written
-    found = predict_languages(_with_others(written.where("lang is null")), model)
-    return written.where("lang is not null").union(_restored(found, docs, lang=F.nullif("lang_pred", F.lit(UNKNOWN))))
+    given, found = F.col("_others")["lang"], F.nullif("lang_pred", F.lit(UNKNOWN))
+    lang = F.when(given.isNull() | (F.col("score") >= SURE), found).otherwise(given)
+    return _restored(predict_languages(_with_others(written), model), docs, lang=lang)
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -86,8 +91,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Packs the documents into sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """Packs the documents into sequences of 2048 tokens, each in one language."""
+    return pack_documents(docs, by="lang")
 
 
 STAGES = [

@@ -25,7 +25,7 @@ END_OF_TEXT = 0
 # Documents among which places are numbered in one go.
 NUMBERED = 50_000
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, kind string"
 
 # So many sequences, each with these pieces: ((length, how many), ...).
 Filled = tuple[int, tuple[tuple[int, int], ...]]
@@ -123,10 +123,10 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE) -> list[Filled]:
     return done + best_fit(rest, capacity)
 
 
-def _places(plan_: list[Filled]) -> list[tuple[int, int, int, int, int, int]]:
-    """For each length, which sequences and offsets its pieces take, in the order they are numbered:
-    (length, first number, number after the last, first sequence, pieces in each, offset)."""
-    rows, given, sequence = [], Counter(), 0
+def _places(plan_: list[Filled], sequence: int = 0) -> tuple[list[tuple[int, int, int, int, int, int]], int]:
+    """For each length, which sequences (from ``sequence`` on) and offsets its pieces take, in the order they are numbered:
+    (length, first number, number after the last, first sequence, pieces in each, offset); and the next free sequence."""
+    rows, given = [], Counter()
     for times, held in plan_:
         offset = 0
         for length, each in held:
@@ -134,11 +134,11 @@ def _places(plan_: list[Filled]) -> list[tuple[int, int, int, int, int, int]]:
             given[length] += times * each
             offset += length * each
         sequence += times
-    return rows
+    return rows, sequence
 
 
-def token_pieces(docs: DataFrame, capacity: int = SEQUENCE, tokenizer: str | None = None) -> DataFrame:
-    """Rows (doc_id, piece, start, length, ids_crc32): the token ids of each text and an
+def token_pieces(docs: DataFrame, capacity: int = SEQUENCE, tokenizer: str | None = None, by: str | None = None) -> DataFrame:
+    """Rows (doc_id, piece, start, length, ids_crc32, kind): the token ids of each text and an
     end mark, cut into pieces of ``capacity`` where there are more.  The first piece takes what is over."""
     definition = read_tokenizer(docs.sparkSession, tokenizer)
 
@@ -146,43 +146,50 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE, tokenizer: str | Non
         known = encoder(definition.value)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0), batch.column(1)):
+            for doc, text, kind in zip(*batch.columns):
                 ids = memoryview(known.encode(text.as_py() or "") + END_OF_TEXT.to_bytes(4, "little"))
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc.as_py(), i, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
+                    rows.append((doc.as_py(), i, start, end - start, zlib.crc32(ids[4 * start : 4 * end]), kind.as_py()))
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=PIECES.replace(",", "").split()[::2])
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(x, of) for x, of in zip(zip(*rows), types)], names=PIECES.replace(",", "").split()[::2])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    kind = F.coalesce(F.col(by).cast("string"), F.lit("")) if by else F.lit("")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), kind.alias("kind")).mapInArrow(run, PIECES)
 
 
-def pack_documents(docs: DataFrame, capacity: int = SEQUENCE, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = SEQUENCE, tokenizer: str | None = None, by: str | None = None) -> DataFrame:
     """Rows (doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece of ``docs`` (doc_id, text).
 
     A null text is empty and still has its end mark.  Rows that repeat a doc_id, or have
-    none, are packed like all others.  Offsets in a sequence leave no gap."""
+    none, are packed like all others.  Offsets in a sequence leave no gap.  With ``by``, a
+    column of few values such as a language, no sequence holds documents of two of them."""
     shared_folder(docs.sparkSession)
-    pieces = token_pieces(docs, capacity, tokenizer).checkpoint()
+    pieces = token_pieces(docs, capacity, tokenizer, by).checkpoint()
     # Equal lengths are numbered by block, so that a very common one isn't numbered in one task.
     blocks = 1 + pieces.count() // NUMBERED
     pieces = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))
     pieces = pieces.withColumn("_block", F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(F.col("_block")))
-    counted = pieces.groupBy("length", "_block").agg(F.count("*").alias("_n")).checkpoint()
-    # At most ``capacity`` rows, whatever the corpus.
-    lengths = {length: n for length, n in counted.groupBy("length").agg(F.sum("_n")).collect()}
-    places = _places(plan(lengths, capacity))
-    shape = "length long, _from long, _to long, _first long, _each long, _offset long"
+    counted = pieces.groupBy("kind", "length", "_block").agg(F.count("*").alias("_n")).checkpoint()
+    # At most ``capacity`` rows for each kind, whatever the corpus.
+    lengths: dict[str, dict[int, int]] = {}
+    for kind, length, n in counted.groupBy("kind", "length").agg(F.sum("_n")).collect():
+        lengths.setdefault(kind, {})[length] = n
+    places, sequence = [], 0
+    for kind in sorted(lengths):
+        found, sequence = _places(plan(lengths[kind], capacity), sequence)
+        places += [(kind, *place) for place in found]
+    shape = "kind string, length long, _from long, _to long, _first long, _each long, _offset long"
     places = docs.sparkSession.createDataFrame(places, shape)
 
-    before = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("kind", "length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     counted = counted.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy("length", "_block").orderBy("doc_id", "piece", "start", "ids_crc32")
-    numbered = pieces.withColumn("_number", F.row_number().over(within) - 1).join(counted, ["length", "_block"])
+    within = Window.partitionBy("kind", "length", "_block").orderBy("doc_id", "piece", "start", "ids_crc32")
+    numbered = pieces.withColumn("_number", F.row_number().over(within) - 1).join(counted, ["kind", "length", "_block"])
     numbered = numbered.withColumn("_number", F.col("_number") + F.col("_before"))
-    placed = numbered.join(F.broadcast(places), "length").where("_number >= _from and _number < _to")
+    placed = numbered.join(F.broadcast(places), ["kind", "length"]).where("_number >= _from and _number < _to")
     inside = F.col("_number") - F.col("_from")
     return placed.select(
         "doc_id", "piece", "start", "length", "ids_crc32",

@@ -16,6 +16,19 @@ def test_stages_keep_columns_with_any_name(spark):
     assert docs.first().text.endswith(" [secret]")
 
 
+def test_sequences_hold_one_language_as_found_in_the_texts(spark):
+    """Made-up texts, one of them with the wrong language."""
+    words = {"en": "the house and the garden with this", "fr": "une maison est dans le jardin avec"}
+    rows = [(i, f"{words[lang]} {i}", lang) for i, lang in enumerate(["en", "fr"] * 20)]
+    rows += [(40, f"{words['fr']} 40", "en"), (41, f"{words['en']} 41", None)]
+    docs = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    lang = by_id(docs, "lang")
+    assert lang == {doc: ("en" if "house" in text else "fr",) for doc, text, _ in rows}
+    packed = by_id(corpus_pipeline.pack(spark, docs, ""), "sequence_id")
+    assert len(set(packed.values())) == 2
+    assert len({(lang[doc], packed[doc]) for doc in lang}) == 2
+
+
 def test_stages_on_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES:
