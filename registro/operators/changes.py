@@ -11,10 +11,13 @@ from registro.functions.money import parse_money
 from registro.functions.text import squash_spaces
 from registro.operators.delivery import winning_rows
 from registro.operators.reports import CLOSED
+from registro.operators.skew import ROW, with_row_position
 from registro.schemas import KEY, LAYOUTS
 from registro.sources.delimited import parse_lines
 
 TOTAL = "decimal(38,2)"
+# Rows whose values one task counts at a time; nearly all may differ.
+ROWS_IN_A_TASK = 250_000
 
 
 def site_relocations(sites: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,11 +76,17 @@ def capital_changes_by_legal_form(empresa: DataFrame, natureza_juridica: DataFra
     )
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` in so many parts that none is large, however large files are."""
+    parts = 1 + rows.count() // ROWS_IN_A_TASK
+    return with_row_position(rows).repartition(parts, ROW).drop(ROW) if parts > 1 else rows
+
+
 def _values(rows: DataFrame, layout: str, delivered: int) -> DataFrame:
     """One row for each column value, counted before anything is shuffled."""
     cells = [F.struct(F.lit(f.name).alias("coluna"), F.col(f.name).cast("string").alias("valor")) for f in LAYOUTS[layout].fields]
     return (
-        rows.select(F.explode(F.array(*cells)).alias("c"))
+        _dealt(rows).select(F.explode(F.array(*cells)).alias("c"))
         .select(F.lit(layout).alias("tabela"), "c.coluna", "c.valor")
         .groupBy("tabela", "coluna", "valor")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -190,3 +190,16 @@ def test_monthly_deliveries_carry_on_and_are_applied_once(spark, root, tmp_path)
     again = {(r.remessa, r.tabela): tuple(r)[2:] for r in delivery_jobs.apply_monthly_deliveries(spark, root, folder).collect()}
     assert again == result and before == dict.fromkeys(delivery_jobs.MERGED, 2)
     assert {name: len(wh.manifests(refresh.STAGE_DATABASE, name)) for name in delivery_jobs.MERGED} == before
+
+
+def test_values_are_counted_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "ROWS_IN_A_TASK", 100)
+    # One file, copies included.
+    spark.range(1000).select((F.col("id") % 3).alias("codigo"), F.lit("x").alias("descricao")).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    dealt = changes._dealt(rows)
+    sizes = [x["count"] for x in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 250
+    profile = changes.column_profile({"pais": rows}, spark.createDataFrame([], "arquivo string, linha long, conteudo binary"))
+    found = {x.coluna: (x.linhas, x.nulos, x.distintos) for x in profile.collect()}
+    assert found == {"codigo": (1000, 0, 3), "descricao": (1000, 0, 1)}
