@@ -3,6 +3,7 @@ of a text as 64-bit hashes, and list columns built without Python loops."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -142,6 +143,9 @@ def frugal(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         yield from step(batches)
         pa.default_memory_pool().release_unused()
+        # Arrow's pool doesn't hold numpy's arrays.  Where the C library can't do this, they stay.
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
 
     return run
 

@@ -3,15 +3,16 @@
 Two texts of similarity ``s`` must share one of their first few shingles when
 both list them in the same order, whatever that order is.  The join uses several
 orders, each with rarely seen shingles first and ties broken by another hash.
-The first order proposes pairs, the others have to confirm them, and only then
-are whole sets compared.
+The first order proposes pairs.  Most of them are ruled out by a short signature of
+each set, so that only texts with a likely near copy are read again for their whole
+sets.  The other orders have to confirm these pairs before their sets are compared.
 """
 
 from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,10 @@ SHINGLES_AT_ONCE = 500_000
 # So many ids are sent to all tasks: 8 MB.  More are joined by a shuffle.
 IDS_TO_ALL = 1_000_000
 
-SCAN = "doc_id long, n_shingles long, shingle_set long, block int, counts binary"
+# 64-bit parts of a set's signature.  It tells sets of up to about 2,000 shingles apart.
+SIGNATURE_PARTS = 16
+
+SCAN = "doc_id long, n_shingles long, shingle_set long, signature array<long>, block int, counts binary"
 SETS = "shingle_set long, shingles array<long>, second array<int>, third array<int>"
 
 
@@ -54,32 +58,43 @@ def _set_hash(shingles: np.ndarray) -> np.ndarray:
     return mix(np.add.reduce(mix(shingles + U64(7)), dtype=U64, keepdims=True) + U64(len(shingles))).view(np.int64)
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of some cells is odd, as bits.  A shingle that
+    only one of two sets has changes one bit, so they differ in at least as many shingles as bits."""
+    held = np.bincount((mix(shingles + U64(11)) % U64(64 * SIGNATURE_PARTS)).astype(np.int64), minlength=64 * SIGNATURE_PARTS)
+    return np.packbits((held & 1).astype(bool)).view(np.int64)
+
+
 def _scan(words: int, cells: int):
-    """Each document's set as one hash, and how many sets have a shingle in each cell."""
+    """Each document's set as one hash and its signature, and how many sets have a shingle
+    in each cell (255 stands for more)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen = np.zeros(cells, np.int32), set()
+        counts, seen = np.zeros(cells, np.uint8), set()
         for batch in batches:
-            ids, sizes, sets = batch.column(0), [], []
+            ids, sizes, sets, signatures = batch.column(0), [], [], [np.zeros(0, np.int64)]
             for raw in texts(batch):
                 shingles = shingle_hashes(raw, words)
                 found = int(_set_hash(shingles)[0])
                 sizes.append(len(shingles))
                 sets.append(found)
+                signatures.append(_signature(shingles))
                 if found not in seen:
                     seen.add(found)
-                    counts[(shingles % U64(cells)).astype(np.int32)] += 1
+                    at = (shingles % U64(cells)).astype(np.int32)
+                    counts[at] += counts[at] < 255
             n = len(sizes)
+            signed = lists(np.concatenate(signatures), np.arange(n + 1) * SIGNATURE_PARTS)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                names=["doc_id", "n_shingles", "shingle_set", "block", "counts"],
+                [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), signed, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names=["doc_id", "n_shingles", "shingle_set", "signature", "block", "counts"],
             )
         if seen:
             blocks = [zlib.compress(x.tobytes(), 1) for x in counts.reshape(-1, BLOCK)]
             n, none = len(blocks), pa.nulls(len(blocks), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(range(n), pa.int32()), pa.array(blocks, pa.binary())],
-                names=["doc_id", "n_shingles", "shingle_set", "block", "counts"],
+                [none, none, none, pa.nulls(n, pa.list_(pa.int64())), pa.array(range(n), pa.int32()), pa.array(blocks, pa.binary())],
+                names=["doc_id", "n_shingles", "shingle_set", "signature", "block", "counts"],
             )
 
     return scan
@@ -91,7 +106,7 @@ def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         block = batch.column(0)[:1]
         for counts in batch.column(1):
-            total += np.frombuffer(zlib.decompress(counts.as_py()), np.int32)
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
     # Half powers of two tell common from rare.
     level = np.floor(2 * np.log2(total + 1)).astype(np.uint8)
     yield pa.RecordBatch.from_arrays([block, pa.array([level.tobytes()], pa.binary())], names=["block", "levels"])
@@ -175,6 +190,14 @@ def without_ids(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFram
     return found.where("not _marked").drop("_marked").unionByName(near)
 
 
+def _likely(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose signatures allow that they are similar enough.  No similar pair is lost."""
+    side = lambda x: signed.select(F.col("shingle_set").alias(x), F.col("n_shingles").alias(f"{x}_n"), F.col("signature").alias(f"{x}_signature"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a")
+    apart = sum(F.bit_count(F.col("a_signature")[i].bitwiseXOR(F.col("b_signature")[i])) for i in range(SIGNATURE_PARTS))
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that agree in the other orders, and then in their whole sets."""
     right = sets.select(*(F.col(x).alias(f"b_{x}") for x in sets.columns))
@@ -200,9 +223,10 @@ def _undecided(waiting: DataFrame, percent: int) -> DataFrame:
     return left.coalesce(1 + left.count() // POSTINGS_IN_A_TASK)
 
 
-def _join_sets(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _join_sets(waiting: DataFrame, signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """Components (id, component) of the sets that are similar enough.
 
+    ``signed`` has the signature of each, and ``sets_of`` gets some of them whole.
     ``waiting`` has key, shingle_set, n (set size), pos (place in the order) and component.
     Each round compares a few sets of every key, those with the fewest rare
     shingles, with all others there, and takes them out.  Sets that are linked by
@@ -225,9 +249,12 @@ def _join_sets(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame |
             .select(F.col("a_shingle_set").alias("a"), F.col("shingle_set").alias("b"))
             .distinct()
         )
-        found = _confirmed(pairs, sets, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        components = connected_components(links).checkpoint()
+        likely = _likely(pairs, signed, percent).checkpoint()
+        if links is None or not likely.isEmpty():
+            either = likely.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
+            found = _confirmed(likely, sets_of(either), percent)
+            links = (found if links is None else links.union(found)).checkpoint()
+            components = connected_components(links).checkpoint()
         rest = marked.where("_chosen is null").select("key", "shingle_set", "n", "pos")
         rest = rest.join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
         waiting = _undecided(rest.withColumn("component", F.coalesce("component", "shingle_set")), percent)
@@ -254,7 +281,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     n_words = text_bytes(docs) / BYTES_PER_WORD
     cells = min(MOST_CELLS, max(BLOCK, 1 << int(n_words / 4).bit_length()))
     scanned = docs.mapInArrow(frugal(_scan(words, cells)), SCAN).checkpoint()
-    rows = scanned.where("block is null").select("doc_id", "n_shingles", "shingle_set")
+    rows = scanned.where("block is null").select("doc_id", "n_shingles", "shingle_set", "signature")
     levels = spark.sparkContext.broadcast(_popularity(scanned, cells))
 
     expected = n_words * (100 - percent) / 100
@@ -264,16 +291,22 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         .distinct()
     )
     waiting = _undecided(postings.withColumn("component", F.col("shingle_set")), percent)
-    classes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
-    one_of_each = classes.join(waiting.select("shingle_set").distinct(), "shingle_set", "left_semi")
-    one_of_each = one_of_each.groupBy("doc_id").agg(F.min("shingle_set").alias("shingle_set"))
-    wanted = with_ids(docs, one_of_each).select("text", "shingle_set")
-    name = f"shingle_sets_{uuid.uuid4().hex}"
-    sets = _save_by_set(wanted, _whole_sets(levels, words, percent), 1 + int(expected) // SETS_IN_A_BUCKET, name)
+    classes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"), *(F.first(x).alias(x) for x in ("n_shingles", "signature")))
+    signed = classes.join(waiting.select("shingle_set").distinct(), "shingle_set", "left_semi").checkpoint()
+    classes = classes.select("shingle_set", "doc_id")
+    saved = []
+
+    def sets_of(some: DataFrame) -> DataFrame:
+        one_of_each = signed.join(some, "shingle_set", "left_semi").groupBy("doc_id").agg(F.min("shingle_set").alias("shingle_set"))
+        saved.append(f"shingle_sets_{uuid.uuid4().hex}")
+        wanted = with_ids(docs, one_of_each.checkpoint()).select("text", "shingle_set")
+        return _save_by_set(wanted, _whole_sets(levels, words, percent), 1 + int(expected) // SETS_IN_A_BUCKET, saved[-1])
+
     try:
-        components = _join_sets(waiting, sets, percent)
+        components = _join_sets(waiting, signed, sets_of, percent)
     finally:
-        spark.sql(f"DROP TABLE {name}")
+        for name in saved:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
     if components is not None:
         classes = classes.join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
         classes = classes.withColumn("component", F.coalesce("component", "shingle_set"))

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from registro.llm import graph
+from registro.llm import graph, similarity_join
 from registro.llm.embedding_groups import similar_vectors
 from registro.llm.graph import connected_components
 from registro.llm.similarity_join import similar_documents
@@ -37,6 +37,27 @@ def test_similar_documents_as_by_comparing_all_pairs(spark):
     assert found == {doc: (len(sets[doc]), label[doc]) for doc in sets}
 
 
+def test_only_texts_with_a_likely_near_copy_are_saved_as_sets(spark, monkeypatch):
+    # Made-up texts: all share a passage, but only two are near copies.
+    saved, save = [], similarity_join._save_by_set
+    monkeypatch.setattr(similarity_join, "_save_by_set", lambda wanted, *more: saved.extend(x.text for x in wanted.collect()) or save(wanted, *more))
+    passage = " ".join(f"common{i}" for i in range(60))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(60))) for i in range(12)]
+    rows.append((12, rows[3][1] + " more"))
+    found = by_id(similar_documents(spark.createDataFrame(rows, "doc_id long, text string")), "component_id")
+    assert found == {i: (3 if i == 12 else i,) for i in range(13)}
+    assert set(saved) == {rows[3][1], rows[12][1]}
+
+
+def test_signatures_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(5)
+    for size in (1, 9, 200, 5000):
+        a, b = (np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64)) for _ in "ab")
+        b = np.unique(np.concatenate([a[: size - size // 10], b[: size // 10]]))
+        bits = np.unpackbits((similarity_join._signature(a) ^ similarity_join._signature(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     blank = spark.createDataFrame([(1, None), (2, ""), (None, "a")], "doc_id long, text string")
