@@ -213,9 +213,10 @@ def _undecided(waiting: DataFrame, percent: int) -> DataFrame:
     """Postings of keys that hold sets of several components, without the sets that are
     too large or too late in the order for any other one there: n - pos bounds what two
     sets share, if this key is the first that they share."""
-    keys = waiting.groupBy("key").agg(F.min("n").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    of_key = Window.partitionBy("key")
     left = (
-        waiting.join(keys.where("_low <> _high"), "key")
+        waiting.withColumns({"_n": F.min("n").over(of_key), "_low": F.min("component").over(of_key), "_high": F.max("component").over(of_key)})
+        .where("_low <> _high")
         .where((100 + percent) * (F.col("n") - F.col("pos")) >= percent * (F.col("n") + F.col("_n")))
         .drop("_n", "_low", "_high")
         .checkpoint()
@@ -236,15 +237,16 @@ def _join_sets(waiting: DataFrame, signed: DataFrame, sets_of: Callable[[DataFra
     links = components = None
     pivots = 1
     while not waiting.isEmpty():
-        place = F.row_number().over(Window.partitionBy("key").orderBy("pos", "shingle_set"))
-        chosen = waiting.withColumn("_place", place).where(F.col("_place") <= pivots).drop("_place")
-        chosen = chosen.select("key", *(F.col(x).alias(f"a_{x}") for x in ("shingle_set", "n", "pos", "component"))).checkpoint()
-        is_chosen = chosen.select("key", F.col("a_shingle_set").alias("shingle_set"), F.lit(True).alias("_chosen"))
-        marked = waiting.join(is_chosen, ["key", "shingle_set"], "left")
+        by_key = Window.partitionBy("key")
+        place = F.row_number().over(by_key.orderBy("pos", "shingle_set"))
+        chosen = waiting.withColumn("_place", place).where(F.col("_place") <= pivots).withColumn("_last", F.max(F.struct("pos", "shingle_set")).over(by_key))
+        chosen = chosen.select("key", "_last", *(F.col(x).alias(f"a_{x}") for x in ("shingle_set", "n", "pos", "component"))).checkpoint()
+        # The chosen sets are the first of their key, so the last of them tells which the others are.
+        is_other = F.struct("pos", "shingle_set") > F.col("_last")
         may_share = F.least(F.col("n") - F.col("pos"), F.col("a_n") - F.col("a_pos"))
         pairs = (
-            marked.join(chosen, "key")
-            .where("component <> a_component and (_chosen is null or shingle_set > a_shingle_set)")
+            waiting.join(chosen, "key")
+            .where((F.col("component") != F.col("a_component")) & (is_other | (F.col("shingle_set") > F.col("a_shingle_set"))))
             .where((100 + percent) * may_share >= percent * (F.col("n") + F.col("a_n")))
             .select(F.col("a_shingle_set").alias("a"), F.col("shingle_set").alias("b"))
             .distinct()
@@ -255,8 +257,8 @@ def _join_sets(waiting: DataFrame, signed: DataFrame, sets_of: Callable[[DataFra
             found = _confirmed(likely, sets_of(either), percent)
             links = (found if links is None else links.union(found)).checkpoint()
             components = connected_components(links).checkpoint()
-        rest = marked.where("_chosen is null").select("key", "shingle_set", "n", "pos")
-        rest = rest.join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left")
+        rest = waiting.drop("component").join(components.withColumnRenamed("id", "shingle_set"), "shingle_set", "left").repartition("key")
+        rest = rest.join(chosen.groupBy("key").agg(F.first("_last").alias("_last")), "key").where(is_other).drop("_last")
         waiting = _undecided(rest.withColumn("component", F.coalesce("component", "shingle_set")), percent)
         pivots = min(pivots * 8, 512)
     return components
@@ -286,8 +288,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     expected = n_words * (100 - percent) / 100
     live = shared_keys(docs, _prefix_postings(levels, words, percent), bucket_count(expected))
+    # Dealt out by key before copies are dropped, since all that follows goes by key.
     postings = (
         live.select("key", F.col("owner").alias("shingle_set"), F.shiftright("note", 32).alias("n"), F.col("note").bitwiseAND(0xFFFFFFFF).alias("pos"))
+        .repartition("key")
         .distinct()
     )
     waiting = _undecided(postings.withColumn("component", F.col("shingle_set")), percent)

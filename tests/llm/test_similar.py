@@ -58,6 +58,20 @@ def test_signatures_never_rule_out_a_similar_pair():
         assert bits <= len(np.setxor1d(a, b))
 
 
+def test_postings_are_dealt_out_by_key_once(spark, monkeypatch):
+    rows = [(1, 10, 5, 0, 10), (1, 11, 5, 0, 11), (1, 12, 50, 0, 12), (2, 10, 5, 1, 10), (2, 13, 5, 1, 10)]
+    waiting = spark.createDataFrame(rows, "key long, shingle_set long, n long, pos long, component long")
+    plans, checkpoint = [], type(waiting).checkpoint
+
+    def planned(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(waiting), "checkpoint", planned)
+    assert sorted(map(tuple, similarity_join._undecided(waiting, 80).collect())) == rows[:3]
+    assert plans[0].count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     blank = spark.createDataFrame([(1, None), (2, ""), (None, "a")], "doc_id long, text string")
