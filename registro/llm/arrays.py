@@ -136,16 +136,32 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[np.ndarray]:
         yield data[offsets[i] : offsets[i + 1]] if ok else data[:0]
 
 
+def give_memory_back() -> None:
+    """Return what this Python worker has freed to the system, since it may sit idle beside
+    stages that run in the JVM."""
+    pa.default_memory_pool().release_unused()
+    # Arrow's pool doesn't hold numpy's arrays.  Where the C library can't do this, they stay.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def frugal(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """``step`` for ``mapInArrow``; when a task is through, its Python worker gives unused
-    memory back, since it may sit idle beside stages that run in the JVM."""
+    """``step`` for ``mapInArrow``; its worker gives memory back when a task is through."""
 
     def run(batches: Batches) -> Batches:
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
-        # Arrow's pool doesn't hold numpy's arrays.  Where the C library can't do this, they stay.
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        give_memory_back()
+
+    return run
+
+
+def frugal_groups(step: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``step`` for ``applyInArrow``; its worker gives memory back after each group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found = step(table)
+        give_memory_back()
+        return found
 
     return run
 

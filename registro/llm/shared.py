@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registro.llm.arrays import U64, column, flat, frugal, lists, mix, run_bounds
+from registro.llm.arrays import U64, column, flat, frugal, frugal_groups, lists, mix, run_bounds
 
-# Postings that a task gathers before it packs them, and that a bucket holds on average.
-PACK = 1_000_000
+# Postings that a task gathers before it packs them, which takes up to 300 bytes for each,
+# and that a bucket holds on average.
+PACK = 250_000
 BUCKET_POSTINGS = 1_000_000
 
 PACKED = "bucket int, known boolean, keys array<long>, owners array<long>, notes array<long>"
@@ -99,4 +100,4 @@ def shared_keys(docs: DataFrame, postings: Callable[[pa.RecordBatch], Iterator[P
         if size:
             yield _pack(tuple(map(np.concatenate, zip(*held))), buckets)
 
-    return docs.mapInArrow(frugal(pack), PACKED).groupBy("bucket").applyInArrow(_shared_in_bucket, SHARED)
+    return docs.mapInArrow(frugal(pack), PACKED).groupBy("bucket").applyInArrow(frugal_groups(_shared_in_bucket), SHARED)

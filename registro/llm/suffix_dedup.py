@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from registro.llm.arrays import PIECE, column, flat, run_bounds, sliding_min, texts, window_hashes
+from registro.llm.arrays import PIECE, column, flat, frugal, frugal_groups, run_bounds, sliding_min, texts, window_hashes
 from registro.llm.repeats import RANGES, candidates, cut_out, flagged_ranges, has_earlier, ranges_of, shared_runs
 from registro.llm.shared import bucket_count, text_bytes
 
@@ -245,6 +245,6 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH, whole_character
     docs = docs.drop(*ADDED.names).withColumn("doc_id", F.col("doc_id").cast("long"))
     buckets = bucket_count(text_bytes(docs), BYTES_IN_A_BUCKET)
     found = candidates(docs, _minima(width, GROUP), 2 / (width - GROUP + 2))
-    runs = found.mapInArrow(_sorted_runs(width, GROUP, buckets), RUNS)
-    ranges = runs.groupBy("bucket").applyInArrow(_repeated(width), RANGES)
+    runs = found.mapInArrow(frugal(_sorted_runs(width, GROUP, buckets)), RUNS)
+    ranges = runs.groupBy("bucket").applyInArrow(frugal_groups(_repeated(width)), RANGES)
     return cut_out(docs, ranges, _keep_bytes(whole_characters), ADDED)

@@ -1,7 +1,10 @@
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
+from registro.llm import shared
 from registro.llm.suffix_dedup import _coded, _decoded, merge_runs, remove_repeated_strings
 from registro.llm.window_dedup import remove_repeated_windows
 from tests.llm.texts import SCHEMA, by_id, made_up_rows
@@ -74,3 +77,15 @@ def test_merged_runs_are_sorted_and_know_common_prefixes():
     for (_, before, _), (common, after, _) in zip(merged, merged[1:]):
         same = next((i for i, (x, y) in enumerate(zip(before, after)) if x != y), min(len(before), len(after)))
         assert common == same
+
+
+def test_packing_postings_takes_little_memory():
+    rng = np.random.default_rng(3)
+    postings = rng.integers(-(1 << 62), 1 << 62, shared.PACK), np.arange(shared.PACK) // 100, np.zeros(shared.PACK, np.int64)
+    # What the first call imports doesn't count.
+    shared._pack(tuple(x[:100] for x in postings), 24)
+    tracemalloc.start()
+    packed = shared._pack(postings, 24)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packed.num_rows == 24 and peak < 40 << 20
