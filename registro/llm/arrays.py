@@ -20,6 +20,8 @@ SEPARATORS = b" \t\n\x0b\x0c\r"
 
 # Bytes of a long text that are hashed at a time.
 PIECE = 1 << 21
+# Bytes of rows that a step on batches gets at a time.
+PART = 1 << 20
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SEPARATORS)] = False
@@ -145,11 +147,21 @@ def give_memory_back() -> None:
         trim(0)
 
 
+def _parts(batches: Batches) -> Batches:
+    """The same rows in batches of about ``PART`` bytes; a longer row is one by itself."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART // max(1, batch.nbytes))
+        for at in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(at, rows)
+
+
 def frugal(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """``step`` for ``mapInArrow``; its worker gives memory back when a task is through."""
+    """``step`` for ``mapInArrow``.  It gets a small part of Spark's batches at a time, so that
+    what it makes of them stays small too, here and where Spark reads it.  Its worker gives
+    memory back when a task is through."""
 
     def run(batches: Batches) -> Batches:
-        yield from step(batches)
+        yield from step(_parts(batches))
         give_memory_back()
 
     return run

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registro.llm.arrays import U64, column, run_bounds, texts
+from registro.llm.arrays import U64, column, frugal, run_bounds, texts
 from registro.llm.shared import Postings, bucket_count, shared_keys, text_bytes
 from registro.operators.skew import salted_join
 
@@ -129,4 +129,4 @@ def cut_out(docs: DataFrame, ranges: DataFrame, cut: Callable[[np.ndarray, np.nd
     types = [to_arrow_type(x.dataType) for x in added]
     found = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("content", "start", "end")).alias("_found"))
     marked = with_content(docs).join(found, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    return marked.mapInArrow(finish, StructType(docs.schema.fields + added.fields))
+    return marked.mapInArrow(frugal(finish), StructType(docs.schema.fields + added.fields))

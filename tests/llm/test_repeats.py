@@ -2,9 +2,10 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from registro.llm import shared
+from registro.llm import arrays, shared
 from registro.llm.suffix_dedup import _coded, _decoded, merge_runs, remove_repeated_strings
 from registro.llm.window_dedup import remove_repeated_windows
 from tests.llm.texts import SCHEMA, by_id, made_up_rows
@@ -89,3 +90,18 @@ def test_packing_postings_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert packed.num_rows == 24 and peak < 40 << 20
+
+
+def test_steps_get_small_parts_of_large_batches():
+    texts = [f"{i} " * 400 for i in range(5_000)] + ["long " * 500_000, None]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    sizes = []
+
+    def step(batches):
+        for part in batches:
+            sizes.append((part.num_rows, part.nbytes))
+            yield part
+
+    parts = list(arrays.frugal(step)([batch]))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert all(rows == 1 or size < 4 << 20 for rows, size in sizes)
