Check digits: arithmetic small enough to be compiled

Symptom: cnpj_check_digit_validation spends nearly all its time on arithmetic, and more for each row as the site table grows.
Evidence: The first digit's sum was repeated inside the second's and again in the filter. Spark made one method of 40,960 bytes from it, which the JVM only interprets; it compiles methods of up to 8,000.
Fix: Each digit is taken by whole division, and a check digit's formula and the filter name their input once. The method now has 7,260 bytes.
Effect: at 1 GB of input CPU 791 -> 107 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 69 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4507 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 131 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 786 -> 115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 67 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,12 +14,13 @@ SECOND_DIGIT_WEIGHTS = [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
 def _digit(value: Column, position: int, width: int) -> Column:
     """Digit ``position`` (0 = most significant) of ``value`` written with
     ``width`` digits, zero-padded."""
-    return F.pmod(F.floor(value / F.lit(10 ** (width - 1 - position))), F.lit(10))
+    return F.call_function("div", value, F.lit(10 ** (width - 1 - position))) % 10
 
 
 def _check(total: Column) -> Column:
-    r = F.pmod(total, F.lit(11))
-    return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
+    """11 less the remainder, with 0 for remainders 0 and 1.  Written so that ``total``
+    stands in it once: the second digit's total holds the first digit's."""
+    return (11 - total % 11) % 11 % 10
 
 
 def expected_check_digits(cnpj_basico: Column, cnpj_ordem: Column, cnpj_dv: Column | None = None) -> Column:

@@ -83,9 +83,8 @@ def invalid_dates_report(sites: DataFrame, corte: int = SNAPSHOT_CUTOFF) -> Data
 def cnpj_check_digit_validation(sites: DataFrame) -> DataFrame:
     keys = sites.select(*KEY).distinct()
     expected = expected_check_digits(F.col("cnpj_basico"), F.col("cnpj_ordem"), F.col("cnpj_dv"))
-    return keys.select(*KEY, expected.alias("dv_esperado")).where(
-        F.col("dv_esperado").isNull() | (F.col("dv_esperado") != F.col("cnpj_dv"))
-    )
+    wrong = F.coalesce(F.col("dv_esperado") != F.col("cnpj_dv"), F.lit(True))
+    return keys.select(*KEY, expected.alias("dv_esperado")).where(wrong)
 
 
 def matriz_filial_consistency(sites: DataFrame) -> DataFrame:

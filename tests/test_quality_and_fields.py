@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 
 from registro.operators import activities as A
@@ -5,6 +8,7 @@ from registro.operators import companies as C
 from registro.operators import quality as Q
 from registro.plans import quality_jobs
 from tests.oracle import assert_same_rows, duck
+from tests.test_plans import plan_of
 
 CASES = [
     ("parse_capital", C.PARSE_CAPITAL_SQL),
@@ -35,3 +39,18 @@ def test_quality_queries_match_sql(spark, data_dir, folder, name, sql):
     n = assert_same_rows(getattr(quality_jobs, name)(spark, root), duck(root), sql)
     if folder == "sf0.01":
         assert n > 0
+
+
+def test_check_digits_are_compiled(spark, small):
+    """The JVM only interprets generated methods of more than 8000 bytes."""
+    found = quality_jobs.cnpj_check_digit_validation(spark, small)
+    found.collect()
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(found, "codegen"))
+    assert sizes and max(map(int, sizes)) <= 8000
+
+
+def test_check_digits_of_odd_keys(spark):
+    """Parts that are missing, negative or too long have no expected digits and are listed once."""
+    rows = [(11222333, 1, 81), (11222333, 1, 80), (11222333, 1, 80), (11222333, 1, None), (None, 1, 1), (1, None, 1), (100000000, 1, 1), (1, 10000, 1), (-1, 1, 1), (1, -1, 1), (1, 1, -1)]
+    found = Q.cnpj_check_digit_validation(spark.createDataFrame(rows, "cnpj_basico long, cnpj_ordem long, cnpj_dv long"))
+    assert Counter(map(tuple, found.collect())) == Counter([(11222333, 1, 80, 81), *((*row, None) for row in rows[3:])])
