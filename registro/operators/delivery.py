@@ -124,9 +124,8 @@ def apply_to_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
     touched sites, the new versions are appended and the intervals are
     recomputed, which closes the version that was current before.
     """
-    touched = delivered.select(*KEY).distinct()
-    untouched = history.join(touched, KEY, "left_anti")
-    old_versions = history.join(touched, KEY, "left_semi").select(
+    untouched = by_delivered(history, delivered, KEY, "left_anti")
+    old_versions = by_delivered(history, delivered, KEY, "left_semi").select(
         *KEY, "situacao_cadastral", F.col("valido_de").alias("dt_situacao_cadastral")
     )
     versions = old_versions.unionByName(status_versions(delivered)).distinct()

@@ -62,7 +62,7 @@ def _merge(wh: Warehouse, reg: Register, layout: str, delivery: str) -> dict:
     stored = _current(wh, reg, layout)
     shared_folder(wh.spark)
     winners = D.winning_rows(lines, layout).checkpoint()
-    replaced = stored.select(*keys).distinct().join(winners.select(*keys), keys, "left_semi").count()
+    replaced = D.by_delivered(stored.select(*keys), winners, keys, "left_semi").distinct().count()
     counts = {"new": winners.count() - replaced, "replaced": replaced}
     wh.publish(D.upsert(stored, winners, keys), STAGE_DATABASE, layout, fingerprint, counts)
     return wh.manifest(STAGE_DATABASE, layout)
@@ -108,7 +108,8 @@ def _record_history(wh: Warehouse, reg: Register, delivery: str) -> dict:
     if wh.manifest(HISTORY_DATABASE, HISTORY) is None:
         stored = D.version_history(D.status_versions(reg.estabelecimento))
         wh.publish(stored, HISTORY_DATABASE, HISTORY, "stored sites")
-    delivered = D.winning_rows(reg.table(delivery), "estabelecimento")
+    shared_folder(wh.spark)
+    delivered = D.winning_rows(reg.table(delivery), "estabelecimento").checkpoint()
     history = D.apply_to_history(wh.read(HISTORY_DATABASE, HISTORY), delivered)
     wh.publish(history, HISTORY_DATABASE, HISTORY, fingerprint)
     return wh.manifest(HISTORY_DATABASE, HISTORY)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from registro.operators import delivery as D
 from registro.schemas import KEY
 from registro.sources.delimited import parse_lines, read_delimited
+from tests.test_plans import plan_of
 
 # Raw lines made up for the test: accents, quoted separators and quotes,
 # bad numbers, short and long rows, a backslash, a line broken inside quotes.
@@ -128,6 +129,42 @@ def test_status_history_incremental_equals_full(spark):
     assert rows[(30, None)].valido_ate == 20190101
 
 
+def test_delivered_sites_alone_are_shuffled_for_the_history(spark, tmp_path):
+    site = "cnpj_basico long, cnpj_ordem long, cnpj_dv long, situacao_cadastral int, dt_situacao_cadastral long"
+    # Repeated versions, a site without a full KEY and one that isn't delivered.
+    stored = [(1, 1, 1, 2, 20200101), (1, 1, 1, 2, 20200101), (None, 1, 1, 2, None), (2, 1, 1, None, 20200101)]
+    D.version_history(D.status_versions(spark.createDataFrame(stored, site))).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    delivered = spark.createDataFrame([(1, 1, 1, 8, 20210101), (3, 1, 1, 2, None)], site)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = D.apply_to_history(history, delivered)
+    plan = plan_of(found)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 1, 1, 2, 20200101, 20210101, False), (1, 1, 1, 8, 20210101, None, True), (3, 1, 1, 2, None, None, True),
+        (None, 1, 1, 2, None, None, True), (2, 1, 1, None, 20200101, None, True),
+    ], key=str)
+
+
+def test_published_rows_are_counted_while_they_are_written(spark, tmp_path, monkeypatch):
+    from registro.plans.refresh import STAGE_DATABASE, Warehouse
+
+    wh = Warehouse(spark, str(tmp_path), in_catalog=False)
+    rows = {"some": spark.range(1000).repartition(7), "none": spark.range(0), "left": spark.range(9).where("id > 10")}
+
+    def read_again(self):
+        raise AssertionError("a published table is read again")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows["some"]), "count", read_again)
+        for name, df in rows.items():
+            wh.publish(df, STAGE_DATABASE, name, "x")
+    assert {name: wh.manifest(STAGE_DATABASE, name)["rows"] for name in rows} == {"some": 1000, "none": 0, "left": 0}
+    assert wh.read(STAGE_DATABASE, "some").count() == 1000
+
+
 def test_quarantine_job_splits_every_line_once(spark, medium, tmp_path):
     from registro.plans import delivery_jobs
     from registro.plans.refresh import STAGE_DATABASE, Warehouse
